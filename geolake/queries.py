@@ -160,3 +160,85 @@ def save_query_results(spark: SparkSession, sf_dir: str) -> DataFrame:
 def region_counts_by_release(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Features inside the default region per dataset and release."""
     return reports.region_counts_by_release([(d, read_feature_table(spark, sf_dir, d)) for d in DEFAULT_DATASETS])
+
+
+# ------------------------------------------------------------------ catalog
+
+
+def _listing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from geolake.sources.listing import read_listing
+
+    return read_listing(spark, f"{sf_dir.rstrip('/')}/storage_objects.parquet")
+
+
+def _catalog_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir.rstrip('/')}/catalog_columns.parquet")
+
+
+def discover_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Datasets of the default release found in the listing; conflict-free ones are registered."""
+    from geolake.plans import catalog
+
+    report = catalog.discover_datasets(_listing(spark, sf_dir)).cache()
+    catalog.register_discovered(spark, report, _new_database("crawl"), scratch_path(spark, "storage"))
+    return report
+
+
+def crawl_raw_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each published extract under ``canada/raw/`` as its own table; tables are registered."""
+    from geolake.plans import catalog
+
+    crawl = catalog.crawl_raw_extracts(_listing(spark, sf_dir)).cache()
+    catalog.register_crawled(spark, crawl, _new_database("crawl"), scratch_path(spark, "storage"))
+    return crawl
+
+
+def merge_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Schemas of crawled catalog tables after adding the newly seen columns of the default release."""
+    from geolake.plans import catalog
+
+    return catalog.merge_new_columns(_listing(spark, sf_dir), _catalog_columns(spark, sf_dir))
+
+
+def report_vanished_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crawled tables whose source objects are no longer listed."""
+    from geolake.plans import catalog
+
+    return catalog.report_vanished_sources(_listing(spark, sf_dir), _catalog_columns(spark, sf_dir))
+
+
+def register_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Theme and type partitions of the default release, with files and bytes."""
+    from geolake.plans import catalog
+
+    return catalog.release_partitions(_listing(spark, sf_dir))
+
+
+def schema_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Columns whose type differs between data files of one folder."""
+    from geolake.plans import catalog
+
+    return catalog.schema_conflicts(_listing(spark, sf_dir))
+
+
+def release_file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Data files of every release by theme and type."""
+    from geolake.plans import catalog
+
+    return catalog.release_file_inventory(_listing(spark, sf_dir))
+
+
+def stale_staging_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract files in ``canada/raw/`` that the current extract run does not produce."""
+    from geolake.plans import catalog
+
+    return catalog.stale_staging_files(_listing(spark, sf_dir))
+
+
+def incremental_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Folders changed since the last crawl (2025-01-24 03:00 UTC)."""
+    from datetime import datetime, timezone
+
+    from geolake.plans import catalog
+
+    return catalog.incremental_crawl(_listing(spark, sf_dir), datetime(2025, 1, 24, 3, 0, tzinfo=timezone.utc))
