@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geolake.model import ADMINS, BUILDINGS, DEFAULT_DATASETS, DEFAULT_REGION, DEFAULT_RELEASE, PLACES, Dataset
 from geolake.plans import extract as extract_plans
@@ -117,7 +118,7 @@ def bbox_overlap_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Places of every release whose box strictly overlaps the default region."""
     from geolake.operators.bbox import filter_region
 
-    return filter_region(read_feature_table(spark, sf_dir, PLACES), DEFAULT_REGION)
+    return _release_last(filter_region(read_feature_table(spark, sf_dir, PLACES), DEFAULT_REGION))
 
 
 # ------------------------------------------------------------------ loaded tables
@@ -242,3 +243,185 @@ def incremental_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
     from geolake.plans import catalog
 
     return catalog.incremental_crawl(_listing(spark, sf_dir), datetime(2025, 1, 24, 3, 0, tzinfo=timezone.utc))
+
+
+# ------------------------------------------------------------------ feature quality and geometry
+
+
+def _features(spark: SparkSession, sf_dir: str) -> list[tuple[Dataset, DataFrame]]:
+    return [(d, read_feature_table(spark, sf_dir, d)) for d in DEFAULT_DATASETS]
+
+
+def _release_last(df: DataFrame) -> DataFrame:
+    return df.select(*[c for c in df.columns if c != "release"], "release")
+
+
+def dedupe_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buildings reduced to one row per release and id, keeping the highest version."""
+    from geolake.operators.quality import latest_version
+
+    return _release_last(latest_version(read_feature_table(spark, sf_dir, BUILDINGS)))
+
+
+def validate_feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every building row marked valid or quarantined with its first failing check.
+
+    Valid rows and quarantined rows are also written to separate outputs.
+    """
+    from geolake.operators.quality import validate_rows
+    from geolake.sinks import write_parquet
+
+    checked = validate_rows(read_feature_table(spark, sf_dir, BUILDINGS))
+    out = scratch_path(spark, "validated")
+    write_parquet(checked.where(F.col("status") == "valid").drop("status", "reason"), f"{out}/clean")
+    write_parquet(checked.where(F.col("status") == "quarantined").drop("status"), f"{out}/quarantine")
+    clean = spark.read.parquet(f"{out}/clean").select("id", "release", F.lit("valid").alias("status"), F.lit(None).cast("string").alias("reason"))
+    held = spark.read.parquet(f"{out}/quarantine").select("id", "release", F.lit("quarantined").alias("status"), "reason")
+    return clean.unionByName(held)
+
+
+def decode_geometry(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Administrative boundary geometries decoded into type, dimension and coordinates."""
+    from geolake.plans.geometry_reports import decoded
+
+    return decoded(read_feature_table(spark, sf_dir, ADMINS))
+
+
+def geometry_to_wkt(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every place's geometry as well-known text."""
+    from geolake.plans.geometry_reports import with_wkt
+
+    return with_wkt(read_feature_table(spark, sf_dir, PLACES))
+
+
+def geometry_type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per dataset and geometry type, showing malformed and missing geometries."""
+    from geolake.plans.geometry_reports import geometry_type_counts as counts
+
+    return counts(_features(spark, sf_dir))
+
+
+def bbox_geometry_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features whose stored box does not enclose their geometry."""
+    from geolake.plans.geometry_reports import bbox_geometry_mismatch as mismatch
+
+    return mismatch(_features(spark, sf_dir))
+
+
+def building_footprint_area(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ground area in square metres of every building footprint."""
+    from geolake.plans.geometry_reports import footprint_area
+
+    return footprint_area(read_feature_table(spark, sf_dir, BUILDINGS))
+
+
+def export_places_flat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of the default release as flat rows with WKT geometry, written as zstd Parquet."""
+    from geolake.plans.geometry_reports import flat_places
+    from geolake.sinks import write_parquet
+
+    places = read_feature_table(spark, sf_dir, PLACES).where(F.col("release") == DEFAULT_RELEASE)
+    out = scratch_path(spark, "places-flat")
+    write_parquet(flat_places(places), out)
+    return spark.read.parquet(out)
+
+
+def release_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features added, removed or changed between the previous and the default release."""
+    from geolake.model import PREVIOUS_RELEASE
+    from geolake.operators.quality import latest_version, release_diff as diff
+
+    frames = []
+    for dataset, df in _features(spark, sf_dir):
+        latest = latest_version(df)
+        old = latest.where(F.col("release") == PREVIOUS_RELEASE)
+        new = latest.where(F.col("release") == DEFAULT_RELEASE)
+        frames.append(diff(old, new).withColumn("theme", F.lit(dataset.theme)))
+    return reports.union_all(frames).select("theme", "id", "change", "old_version", "new_version")
+
+
+def late_source_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features whose source records were updated after their release date."""
+    from geolake.plans import analytics
+
+    return analytics.late_source_updates(_features(spark, sf_dir))
+
+
+def source_dataset_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features and source entries per contributing dataset, per theme."""
+    from geolake.plans import analytics
+
+    return analytics.source_dataset_counts(_features(spark, sf_dir))
+
+
+# ------------------------------------------------------------------ analytics
+
+
+def category_counts_in_region(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct places per primary category inside the default region."""
+    from geolake.plans import analytics
+
+    return analytics.category_counts(read_feature_table(spark, sf_dir, PLACES))
+
+
+def top_categories_in_region(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten categories with most distinct places inside the default region."""
+    from geolake.plans import analytics
+
+    return analytics.top_categories(read_feature_table(spark, sf_dir, PLACES))
+
+
+def building_class_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buildings inside the default region per class: count, measured heights and floors."""
+    from geolake.plans import analytics
+
+    return analytics.building_class_summary(read_feature_table(spark, sf_dir, BUILDINGS))
+
+
+def grid_cell_density(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features per 0.1-degree cell inside the default region, per dataset."""
+    from geolake.plans import analytics
+
+    return analytics.grid_cell_density(_features(spark, sf_dir))
+
+
+def top_dense_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty 0.1-degree cells holding most buildings inside the default region."""
+    from geolake.plans import analytics
+
+    return analytics.top_dense_cells(read_feature_table(spark, sf_dir, BUILDINGS))
+
+
+def place_name_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of the default release whose name contains "cafe", ignoring case, accents and spacing."""
+    from geolake.plans import analytics
+
+    return analytics.place_name_search(read_feature_table(spark, sf_dir, PLACES), "Café")
+
+
+def places_by_locality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct places per country, region and locality of their first address."""
+    from geolake.plans import analytics
+
+    return analytics.places_by_locality(read_feature_table(spark, sf_dir, PLACES))
+
+
+def approx_distinct_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct feature ids per dataset and release."""
+    from geolake.plans import analytics
+
+    return analytics.approx_distinct_ids(_features(spark, sf_dir))
+
+
+def building_height_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of building heights inside the default region."""
+    from geolake.plans import analytics
+
+    return analytics.height_quantiles(read_feature_table(spark, sf_dir, BUILDINGS))
+
+
+def sample_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A repeatable 1% Bernoulli sample of building rows."""
+    from geolake.plans import analytics
+
+    return _release_last(analytics.sample_rows(read_feature_table(spark, sf_dir, BUILDINGS), 0.01, seed=42))
