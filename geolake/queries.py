@@ -425,3 +425,158 @@ def sample_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     from geolake.plans import analytics
 
     return _release_last(analytics.sample_rows(read_feature_table(spark, sf_dir, BUILDINGS), 0.01, seed=42))
+
+
+# ------------------------------------------------------------------ tables, merges and regions
+
+
+def ingestion_stamp(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every administrative boundary row with one ingestion time."""
+    from geolake.operators.stamp import stamp_ingestion
+
+    return stamp_ingestion(_release_last(read_feature_table(spark, sf_dir, ADMINS)))
+
+
+def list_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tables of a new database after loading the extracts and crawling their published copies."""
+    from geolake.model import publish_uri
+    from geolake.plans.load import register_external_table
+
+    work = scratch_path(spark, "catalog")
+    database = _new_database()
+    published = extract_plans.extract_and_publish(spark, _source(sf_dir), f"{work}/staging", f"{work}/bucket", "canada/raw")
+    rows = published.collect()
+    load_plans.load_tables(
+        spark,
+        [(Dataset(r["theme"], r["type"]), r["local_path"]) for r in rows],
+        database,
+        database_location=f"{work}/warehouse",
+    )
+    for r in rows:
+        register_external_table(spark, database, f"raw_{r['theme']}_{r['type']}", r["uri"])
+    return load_plans.list_tables(spark, database)
+
+
+def upsert_features_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A buildings table of the previous release after merging the default release by id."""
+    from geolake.model import PREVIOUS_RELEASE
+    from geolake.operators.quality import latest_version
+    from geolake.plans.merge import merge_into_table
+
+    work = scratch_path(spark, "merge")
+    database = _new_database()
+    load_plans.create_database(spark, database, f"{work}/warehouse")
+    latest = latest_version(read_feature_table(spark, sf_dir, BUILDINGS))
+    old = _release_last(latest.where(F.col("release") == PREVIOUS_RELEASE))
+    new = _release_last(latest.where(F.col("release") == DEFAULT_RELEASE))
+    load_plans.replace_table(spark, old, database, BUILDINGS.name)
+    merge_into_table(spark, database, BUILDINGS.name, new)
+    return read_table(spark, database, BUILDINGS.name)
+
+
+def _regions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir.rstrip('/')}/extract_regions.parquet")
+
+
+def extract_by_named_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buildings of the default release in every valid named region, tagged with the region."""
+    import logging
+
+    from geolake.operators.regions import features_in_regions, split_regions
+
+    regions = _regions(spark, sf_dir)
+    valid, rejected = split_regions(regions)
+    for row in rejected.select("region_id", "name", "reason").collect():
+        logging.getLogger(__name__).warning("region %s (%s) rejected: %s", row["region_id"], row["name"], row["reason"])
+    buildings = read_feature_table(spark, sf_dir, BUILDINGS).where(F.col("release") == DEFAULT_RELEASE)
+    pairs = features_in_regions(buildings.select("id", "version", "class", "bbox"), valid)
+    return pairs.select(F.col("region_id").cast("bigint"), "name", "id", "version", "class")
+
+
+def region_box_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Feature rows of the default release per valid named region and dataset, zeros included."""
+    from geolake.operators.regions import region_counts
+
+    regions = _regions(spark, sf_dir)
+    frames = [
+        region_counts(df.where(F.col("release") == DEFAULT_RELEASE), regions, dataset.theme)
+        for dataset, df in _features(spark, sf_dir)
+    ]
+    return reports.union_all(frames).select(F.col("region_id").cast("bigint"), "theme", "cnt")
+
+
+def duplicate_place_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of distinct places with the same normalised name within 100 metres."""
+    from geolake.functions.text import normalized
+    from geolake.operators.proximity import near_pairs
+    from geolake.operators.quality import latest_version
+
+    places = read_feature_table(spark, sf_dir, PLACES).where(F.col("release") == DEFAULT_RELEASE)
+    latest = latest_version(places.select("release", "id", "version", "names", "bbox"))
+    points = latest.select(
+        "id",
+        normalized(F.col("names.primary")).alias("key"),
+        F.col("bbox.xmin").cast("double").alias("lon"),
+        F.col("bbox.ymin").cast("double").alias("lat"),
+    ).where(F.col("key").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.isnan("lon") & ~F.isnan("lat"))
+    pairs = near_pairs(points, 100.0)
+    return pairs.select("id_a", "id_b", F.col("key").alias("name"), "distance_m")
+
+
+def connect_boundary_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Administrative boundary lines joined into chains through shared end points."""
+    from geolake.functions.geometry import line_endpoints
+    from geolake.operators.components import connected_components
+
+    admins = read_feature_table(spark, sf_dir, ADMINS).where(F.col("release") == DEFAULT_RELEASE)
+    ends = admins.select("id", F.explode(line_endpoints("geometry")).alias("p")).select(
+        "id", F.struct(F.col("p")[0].alias("x"), F.col("p")[1].alias("y")).alias("point")
+    )
+    # Each id is linked to the smallest id sharing an end point: a star per point, not all pairs.
+    hub = ends.groupBy("point").agg(F.min("id").alias("hub"))
+    edges = ends.join(hub, "point").select(F.col("id").alias("u"), F.col("hub").alias("v")).where(F.col("u") != F.col("v"))
+    labels = connected_components(admins.select(F.col("id").alias("node")), edges)
+    return labels.select(F.col("node").alias("id"), F.col("component").alias("chain_id"))
+
+
+def cluster_place_hotspots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Spatial clusters of places inside the default region: centre and size of each."""
+    from geolake.plans.learning import place_hotspots
+
+    return place_hotspots(read_feature_table(spark, sf_dir, PLACES))
+
+
+def impute_building_height(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted heights for buildings of the default release that lack a usable one."""
+    from geolake.plans.learning import impute_building_height as impute
+
+    return impute(read_feature_table(spark, sf_dir, BUILDINGS))
+
+
+def place_category_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted primary categories for named places of the default release without one."""
+    from geolake.plans.learning import place_category_classifier as classify
+
+    return classify(read_feature_table(spark, sf_dir, PLACES))
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def stream_extract_buildings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buildings of the default release inside the region, extracted by a file stream."""
+    from geolake.streaming.jobs import single_file_pattern, stream_extract
+
+    path = f"{sf_dir.rstrip('/')}/{BUILDINGS.name}.parquet"
+    work = scratch_path(spark, "stream-extract")
+    schema = spark.read.parquet(path).schema
+    return stream_extract(spark, single_file_pattern(path), schema, f"{work}/out", f"{work}/checkpoint")
+
+
+def stream_count_by_theme(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running row counts per dataset inside the region over the three feature streams."""
+    from geolake.streaming.jobs import default_sources
+    from geolake.streaming.jobs import stream_count_by_theme as count_stream
+
+    work = scratch_path(spark, "stream-count")
+    return count_stream(spark, default_sources(spark, sf_dir), f"{work}/out", f"{work}/checkpoint")
