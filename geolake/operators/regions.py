@@ -130,3 +130,34 @@ def region_counts(
         valid.join(counts, "region_id", "left")
         .select("region_id", F.lit(theme).alias("theme"), F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt"))
     )
+
+
+# Reference SQL (DuckDB): buildings of the default release in every valid named region.
+EXTRACT_BY_NAMED_REGIONS_SQL = """
+SELECT r.region_id, r.name, b.id, b.version, b.class
+FROM buildings_building b JOIN extract_regions r
+  ON b.bbox.xmin < CAST(r.max_lon AS FLOAT) AND b.bbox.xmax > CAST(r.min_lon AS FLOAT)
+ AND b.bbox.ymin < CAST(r.max_lat AS FLOAT) AND b.bbox.ymax > CAST(r.min_lat AS FLOAT)
+WHERE b.release = '2025-01-22.0'
+  AND r.min_lon IS NOT NULL AND r.min_lat IS NOT NULL AND r.max_lon IS NOT NULL AND r.max_lat IS NOT NULL
+  AND NOT isnan(r.min_lon) AND NOT isnan(r.min_lat) AND NOT isnan(r.max_lon) AND NOT isnan(r.max_lat)
+  AND r.min_lon <= r.max_lon AND r.min_lat <= r.max_lat
+"""
+
+REGION_BOX_COUNTS_SQL = """
+WITH r AS (
+  SELECT * FROM extract_regions
+  WHERE min_lon IS NOT NULL AND min_lat IS NOT NULL AND max_lon IS NOT NULL AND max_lat IS NOT NULL
+    AND NOT isnan(min_lon) AND NOT isnan(min_lat) AND NOT isnan(max_lon) AND NOT isnan(max_lat)
+    AND min_lon <= max_lon AND min_lat <= max_lat
+), f AS (
+  SELECT 'places' AS theme, bbox FROM places_place WHERE release = '2025-01-22.0'
+  UNION ALL SELECT 'buildings', bbox FROM buildings_building WHERE release = '2025-01-22.0'
+  UNION ALL SELECT 'admins', bbox FROM admins_administrative_boundary WHERE release = '2025-01-22.0'
+), t AS (SELECT DISTINCT theme FROM (VALUES ('places'), ('buildings'), ('admins')) v(theme))
+SELECT r.region_id, t.theme,
+  (SELECT count(*) FROM f WHERE f.theme = t.theme
+     AND f.bbox.xmin < CAST(r.max_lon AS FLOAT) AND f.bbox.xmax > CAST(r.min_lon AS FLOAT)
+     AND f.bbox.ymin < CAST(r.max_lat AS FLOAT) AND f.bbox.ymax > CAST(r.min_lat AS FLOAT)) AS cnt
+FROM r, t
+"""

@@ -183,3 +183,66 @@ def source_dataset_counts(features: Sequence[tuple[Dataset, DataFrame]], release
             .withColumn("theme", F.lit(dataset.theme))
         )
     return union_all(frames).select("theme", "dataset", "features", "entries")
+
+
+# Reference SQL (DuckDB) over the flat feature tables, for the default release and region.
+IN_REGION_SQL = """
+  release = '2025-01-22.0'
+  AND bbox.xmin < CAST(-52.6 AS FLOAT) AND bbox.xmax > CAST(-141.0 AS FLOAT)
+  AND bbox.ymin < CAST(83.1 AS FLOAT) AND bbox.ymax > CAST(41.7 AS FLOAT)
+"""
+
+CATEGORY_COUNTS_SQL = """
+SELECT lower(trim(categories."primary")) AS category, count(DISTINCT id) AS places
+FROM places_place WHERE """ + IN_REGION_SQL + """
+GROUP BY 1
+"""
+
+TOP_CATEGORIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY places DESC, category) AS INTEGER) AS rank, category, places
+FROM (""" + CATEGORY_COUNTS_SQL + """) WHERE category IS NOT NULL
+ORDER BY places DESC, category LIMIT 10
+"""
+
+GRID_CELL_DENSITY_SQL = """
+SELECT theme, floor(cx * 10)::BIGINT AS cell_x, floor(cy * 10)::BIGINT AS cell_y, count(*) AS cnt
+FROM (
+  SELECT theme, (bbox.xmin::DOUBLE + bbox.xmax::DOUBLE) / 2 AS cx, (bbox.ymin::DOUBLE + bbox.ymax::DOUBLE) / 2 AS cy
+  FROM (
+    SELECT 'places' AS theme, release, bbox FROM places_place
+    UNION ALL SELECT 'buildings', release, bbox FROM buildings_building
+    UNION ALL SELECT 'admins', release, bbox FROM admins_administrative_boundary
+  ) WHERE """ + IN_REGION_SQL + """
+) WHERE NOT isnan(cx) AND NOT isnan(cy)
+GROUP BY ALL
+"""
+
+TOP_DENSE_CELLS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, cell_x, cell_y) AS INTEGER) AS rank, cell_x, cell_y, cnt
+FROM (SELECT cell_x, cell_y, cnt FROM (""" + GRID_CELL_DENSITY_SQL + """) WHERE theme = 'buildings')
+ORDER BY cnt DESC, cell_x, cell_y LIMIT 20
+"""
+
+PLACES_BY_LOCALITY_SQL = """
+SELECT addresses[1].country AS country, addresses[1].region AS region,
+       lower(trim(addresses[1].locality)) AS locality, count(DISTINCT id) AS places
+FROM places_place WHERE release = '2025-01-22.0' AND len(addresses) > 0
+GROUP BY ALL
+"""
+
+SOURCE_DATASET_COUNTS_SQL = """
+WITH rows AS (
+  SELECT theme, list_transform(sources, lambda s: s.dataset) AS names FROM (
+    SELECT 'places' AS theme, release, sources FROM places_place
+    UNION ALL SELECT 'buildings', release, sources FROM buildings_building
+    UNION ALL SELECT 'admins', release, sources FROM admins_administrative_boundary
+  ) WHERE release = '2025-01-22.0'
+), cited AS (
+  SELECT theme, d AS dataset, len(list_filter(names, lambda x: x IS NOT DISTINCT FROM d)) AS entries
+  FROM rows, unnest(list_distinct(names) || CASE WHEN list_contains(names, NULL) THEN [NULL] ELSE [] END) AS u(d)
+  WHERE len(names) > 0
+  UNION ALL
+  SELECT theme, NULL, 0 FROM rows WHERE names IS NULL OR len(names) = 0
+)
+SELECT theme, dataset, count(*) AS features, sum(entries)::BIGINT AS entries FROM cited GROUP BY ALL
+"""

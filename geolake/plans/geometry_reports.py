@@ -81,3 +81,15 @@ def flat_places(places: DataFrame) -> DataFrame:
         "confidence",
         geometry_to_wkt("geometry").alias("wkt_geom"),
     )
+
+
+# Reference SQL (DuckDB, whose core WKB reader and WKT writer use the same text format).
+GEOMETRY_TO_WKT_SQL = """
+SELECT id, release, try(ST_AsText(ST_GeomFromWKB(geometry))) AS wkt_geom FROM places_place
+"""
+
+EXPORT_PLACES_FLAT_SQL = """
+SELECT id, names."primary" AS name, categories."primary" AS category, confidence,
+       try(ST_AsText(ST_GeomFromWKB(geometry))) AS wkt_geom
+FROM places_place WHERE release = '2025-01-22.0'
+"""

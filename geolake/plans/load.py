@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +76,7 @@ def replace_table(
             .createOrReplace()
         )
         return f"{database}.{table}", int(observation.get["rows"])
-    version = f"v-{datetime.utcnow():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = f"v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     location = f"{database_location(spark, database)}/{table}/{version}"
     max_records = int(target_file_bytes / bytes_per_row) if bytes_per_row else None
     rows = write_parquet(df, location, max_records_per_file=max_records)
