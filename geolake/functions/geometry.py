@@ -73,7 +73,8 @@ def _extent(geometry: pd.Series) -> pd.DataFrame:
 
 @F.pandas_udf(T.DoubleType())
 def _area(geometry: pd.Series) -> pd.Series:
-    return pd.Series(pd.array([None if b is None else wkb.polygon_area(b) for b in geometry], dtype="Float64"))
+    areas = wkb.polygon_areas(list(geometry))
+    return pd.Series(pd.array(areas, dtype="Float64")).mask(pd.isna(areas))
 
 
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))

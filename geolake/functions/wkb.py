@@ -348,6 +348,51 @@ def ring_area(ring: np.ndarray) -> float:
     return abs(float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y))) / 2
 
 
+def polygon_areas(buffers) -> np.ndarray:
+    """Areas of many geometries at once; NaN where a value is not a Polygon or MultiPolygon.
+
+    Rings of the whole batch are concatenated and measured with array operations
+    (one shoelace sum per ring via ``np.add.reduceat``), so the per-row Python
+    work is only the parse.
+    """
+    n = len(buffers)
+    out = np.full(n, np.nan)
+    owners, signs, rings = [], [], []
+    for i, buf in enumerate(buffers):
+        geom = None if buf is None else try_parse(buf)
+        if geom is None or geom.kind not in (3, 6):
+            continue
+        out[i] = 0.0
+        for poly in [geom.data] if geom.kind == 3 else [p.data for p in geom.data]:
+            for index, ring in enumerate(poly):
+                pts = ring[:, :2]
+                if pts.shape[0] >= 3:
+                    owners.append(i)
+                    signs.append(1.0 if index == 0 else -1.0)
+                    rings.append(pts)
+    if not rings:
+        return out
+    sizes = np.fromiter((r.shape[0] for r in rings), dtype=np.int64, count=len(rings))
+    pts = np.concatenate(rings)
+    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    ring_of = np.repeat(np.arange(len(rings)), sizes)
+    lon = np.radians(pts[:, 0])
+    lat = np.radians(pts[:, 1])
+    # Longitudes relative to each ring's first vertex, wrapped to (-pi, pi].
+    dlon = lon - lon[starts][ring_of]
+    dlon = (dlon + np.pi) % (2 * np.pi) - np.pi
+    q = _authalic_q(lat)
+    x = WGS84_A * dlon
+    y = WGS84_A * (q - q[starts][ring_of]) / 2
+    nxt = np.arange(pts.shape[0]) + 1
+    nxt[starts + sizes - 1] = starts
+    terms = x * y[nxt] - x[nxt] * y
+    terms[np.isnan(terms)] = 0.0
+    ring_areas = np.abs(np.add.reduceat(terms, starts)) / 2
+    np.add.at(out, np.asarray(owners), np.asarray(signs) * ring_areas)
+    return out
+
+
 def polygon_area(buf) -> float | None:
     """Area of a Polygon or MultiPolygon (outer rings minus holes); None otherwise."""
     geom = try_parse(buf)

@@ -273,11 +273,9 @@ def validate_feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     checked = validate_rows(read_feature_table(spark, sf_dir, BUILDINGS))
     out = scratch_path(spark, "validated")
-    write_parquet(checked.where(F.col("status") == "valid").drop("status", "reason"), f"{out}/clean")
-    write_parquet(checked.where(F.col("status") == "quarantined").drop("status"), f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").select("id", "release", F.lit("valid").alias("status"), F.lit(None).cast("string").alias("reason"))
-    held = spark.read.parquet(f"{out}/quarantine").select("id", "release", F.lit("quarantined").alias("status"), "reason")
-    return clean.unionByName(held)
+    # One pass writes both outputs: status=valid holds the clean rows, status=quarantined the rest.
+    write_parquet(checked, out, partition_by=["status"])
+    return spark.read.parquet(out).select("id", "release", "status", "reason")
 
 
 def decode_geometry(spark: SparkSession, sf_dir: str) -> DataFrame:
