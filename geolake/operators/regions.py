@@ -5,10 +5,13 @@ not scale with either side. Both sides are mapped onto a coarse grid instead:
 each side is exploded into the grid cells its box covers (clamped to the world),
 the two are equi-joined on the cell, the exact overlap test is applied, and each
 pair is kept only in the one cell holding the low corner of the overlap, so a
-pair is never emitted twice and needs no later distinct. Regions are few and
-small, so Catalyst normally broadcasts the exploded region side by its size
-estimate; beyond that threshold the same plan runs as a sort-merge join and AQE
-splits hot cells (such as a dense city) across tasks.
+pair is never emitted twice and needs no later distinct. The exploded region
+side is counted first (regions are a small dimension table, so this is cheap):
+it is broadcast only when it holds at most ``broadcast_cells`` rows; beyond
+that bound the same plan runs as a sort-merge join and AQE splits hot cells
+(such as a dense city) across tasks. The count matters because the optimizer's
+size estimate does not include the explode fan-out (one world-sized region is
+65,000 one-degree cells).
 
 The exact test is the one used everywhere else: strict overlap with bounds cast
 to the box field type, NULL failing and NaN ordered above every number, and no
@@ -69,6 +72,7 @@ def features_in_regions(
     regions: DataFrame,
     cell_degrees: float = 1.0,
     region_columns: tuple[str, ...] = ("region_id", "name"),
+    broadcast_cells: int = 2_000_000,
 ) -> DataFrame:
     """Every (feature row, valid region) pair whose boxes strictly overlap.
 
@@ -110,7 +114,9 @@ def features_in_regions(
         .withColumn("_cx", F.explode(F.sequence(_cell(F.col("_rx0"), cell_degrees, -180.0, 180.0), _cell(as_field("_r_max_lon"), cell_degrees, -180.0, 180.0))))
         .withColumn("_cy", F.explode(F.sequence(_cell(F.col("_ry0"), cell_degrees, -90.0, 90.0), _cell(as_field("_r_max_lat"), cell_degrees, -90.0, 90.0))))
     )
-    joined = feats.join(regs, ["_cx", "_cy"])
+    cells = regs.count()
+    build = F.broadcast(regs) if cells <= broadcast_cells else regs.hint("merge")
+    joined = feats.join(build, ["_cx", "_cy"])
     exact = region_column_condition(features.schema, prefix="_r_")
     # Keep each pair only in the cell of the overlap's low corner.
     ref_x = _cell(F.greatest(F.col("_rx0"), F.col("_fx")), cell_degrees, -180.0, 180.0)
@@ -120,10 +126,10 @@ def features_in_regions(
 
 
 def region_counts(
-    features: DataFrame, regions: DataFrame, theme: str, cell_degrees: float = 1.0
+    features: DataFrame, regions: DataFrame, theme: str, cell_degrees: float = 1.0, broadcast_cells: int = 2_000_000
 ) -> DataFrame:
     """Feature rows per valid region for one dataset, zero counts included."""
-    pairs = features_in_regions(features.select("bbox"), regions, cell_degrees, ("region_id",))
+    pairs = features_in_regions(features.select("bbox"), regions, cell_degrees, ("region_id",), broadcast_cells)
     counts = pairs.groupBy("region_id").agg(F.count(F.lit(1)).alias("cnt"))
     valid = regions.where(region_is_valid()).select("region_id").distinct()
     return (

@@ -100,7 +100,8 @@ def place_name_search(places: DataFrame, query: str, release: str = DEFAULT_RELE
     if not needle:
         raise ValueError("search text is empty after normalisation")
     named = places.where(F.col("release") == release).select("id", F.col("names.primary").alias("name")).where(F.col("name").isNotNull())
-    return named.distinct().where(normalized("name").contains(needle))
+    # Match first, then drop repeats: only matching rows are shuffled.
+    return named.where(normalized("name").contains(needle)).distinct()
 
 
 def places_by_locality(places: DataFrame, release: str = DEFAULT_RELEASE) -> DataFrame:

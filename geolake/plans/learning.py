@@ -139,7 +139,7 @@ def _category_pipeline():
             RegexTokenizer(inputCol="name_norm", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=False),
             NGram(n=2, inputCol="words", outputCol="bigrams"),
             SQLTransformer(statement="SELECT *, concat(words, bigrams) AS tokens FROM __THIS__"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16),
             NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=0.5, modelType="multinomial"),
         ]
     )

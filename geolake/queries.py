@@ -19,7 +19,7 @@ from geolake.model import ADMINS, BUILDINGS, DEFAULT_DATASETS, DEFAULT_REGION, D
 from geolake.plans import extract as extract_plans
 from geolake.plans import load as load_plans
 from geolake.plans import reports
-from geolake.session import scratch_path
+from geolake.session import checkpoint_root, scratch_path
 from geolake.sources.features import read_feature_table, read_table
 
 
@@ -331,9 +331,10 @@ def release_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     frames = []
     for dataset, df in _features(spark, sf_dir):
-        latest = latest_version(df)
-        old = latest.where(F.col("release") == PREVIOUS_RELEASE)
-        new = latest.where(F.col("release") == DEFAULT_RELEASE)
+        # Deduping each release on id alone leaves both sides hash-partitioned by id,
+        # so the full outer join on id needs no further shuffle.
+        old = latest_version(df.where(F.col("release") == PREVIOUS_RELEASE), keys=("id",))
+        new = latest_version(df.where(F.col("release") == DEFAULT_RELEASE), keys=("id",))
         frames.append(diff(old, new).withColumn("theme", F.lit(dataset.theme)))
     return reports.union_all(frames).select("theme", "id", "change", "old_version", "new_version")
 
@@ -464,9 +465,9 @@ def upsert_features_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = scratch_path(spark, "merge")
     database = _new_database()
     load_plans.create_database(spark, database, f"{work}/warehouse")
-    latest = latest_version(read_feature_table(spark, sf_dir, BUILDINGS))
-    old = _release_last(latest.where(F.col("release") == PREVIOUS_RELEASE))
-    new = _release_last(latest.where(F.col("release") == DEFAULT_RELEASE))
+    table = read_feature_table(spark, sf_dir, BUILDINGS)
+    old = _release_last(latest_version(table.where(F.col("release") == PREVIOUS_RELEASE), keys=("id",)))
+    new = _release_last(latest_version(table.where(F.col("release") == DEFAULT_RELEASE), keys=("id",)))
     load_plans.replace_table(spark, old, database, BUILDINGS.name)
     merge_into_table(spark, database, BUILDINGS.name, new)
     return read_table(spark, database, BUILDINGS.name)
@@ -517,7 +518,9 @@ def duplicate_place_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("bbox.xmin").cast("double").alias("lon"),
         F.col("bbox.ymin").cast("double").alias("lat"),
     ).where(F.col("key").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.isnan("lon") & ~F.isnan("lat"))
-    pairs = near_pairs(points, 100.0)
+    # Both sides of the pair join read these points; materialise them once.
+    checkpoint_root(spark)
+    pairs = near_pairs(points.checkpoint(), 100.0)
     return pairs.select("id_a", "id_b", F.col("key").alias("name"), "distance_m")
 
 
