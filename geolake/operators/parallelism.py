@@ -1,0 +1,19 @@
+"""Spreading Python-heavy work across the available cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A table stored as a few large row groups is read by a few tasks; a Python UDF
+    stage on top of it would then use only those cores. Large inputs already have
+    many more splits than cores, and are returned unchanged, so this adds a shuffle
+    only where the data is small enough for it to be cheap.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geolake.functions.geometry import is_valid_geometry
+from geolake.operators.parallelism import spread_for_python
 
 
 def latest_version(df: DataFrame, keys: tuple[str, ...] = ("release", "id"), version: str = "version") -> DataFrame:
@@ -83,7 +84,7 @@ def validate_rows(df: DataFrame) -> DataFrame:
         .when(F.col("geometry").isNull(), "null_geometry")
         .when(~is_valid_geometry("geometry"), "bad_geometry")
     )
-    checked = df.withColumn("reason", reason)
+    checked = spread_for_python(df).withColumn("reason", reason)
     failed = checked.where(F.col("reason").isNotNull())
     passed = checked.where(F.col("reason").isNull()).drop("reason")
     key = comparable_row(passed, passed.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geolake.functions.text import normalized
 from geolake.model import DEFAULT_REGION, DEFAULT_RELEASE, Dataset, Region
 from geolake.operators.bbox import filter_region
+from geolake.operators.parallelism import spread_for_python
 from geolake.operators.quality import latest_version
 from geolake.plans.reports import union_all
 
@@ -101,7 +102,7 @@ def place_name_search(places: DataFrame, query: str, release: str = DEFAULT_RELE
         raise ValueError("search text is empty after normalisation")
     named = places.where(F.col("release") == release).select("id", F.col("names.primary").alias("name")).where(F.col("name").isNotNull())
     # Match first, then drop repeats: only matching rows are shuffled.
-    return named.where(normalized("name").contains(needle)).distinct()
+    return spread_for_python(named).where(normalized("name").contains(needle)).distinct()
 
 
 def places_by_locality(places: DataFrame, release: str = DEFAULT_RELEASE) -> DataFrame:
