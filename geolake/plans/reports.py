@@ -104,21 +104,36 @@ def region_counts_by_release(
     return union_all(frames)
 
 
-def preview_places(table: DataFrame, n: int = 100) -> DataFrame:
-    """Up to ``n`` places (unordered): id, name, category, confidence and WKT geometry."""
-    kept = table.select(
-        "id",
-        F.col("names.primary").alias("name"),
-        F.col("categories.primary").alias("category"),
-        "confidence",
-        "geometry",
-    ).limit(n)
+def _first_rows(df: DataFrame, n: int, ordered: bool) -> DataFrame:
+    """Any ``n`` rows, or with ``ordered`` the ``n`` smallest ids (a repeatable preview).
+
+    The ordered form stays a top-k (``TakeOrderedAndProject``); the single
+    partition after it keeps the geometry UDF from turning it into a full sort.
+    """
+    if ordered:
+        return df.orderBy("id").limit(n).coalesce(1)
+    return df.limit(n)
+
+
+def preview_places(table: DataFrame, n: int = 100, ordered: bool = False) -> DataFrame:
+    """Up to ``n`` places: id, name, category, confidence and WKT geometry."""
+    kept = _first_rows(
+        table.select(
+            "id",
+            F.col("names.primary").alias("name"),
+            F.col("categories.primary").alias("category"),
+            "confidence",
+            "geometry",
+        ),
+        n,
+        ordered,
+    )
     return kept.select("id", "name", "category", "confidence", geometry_to_wkt("geometry").alias("wkt_geom"))
 
 
-def preview_buildings(table: DataFrame, n: int = 100) -> DataFrame:
-    """Up to ``n`` buildings (unordered): id, height, num_floors, class and WKT geometry."""
-    kept = table.select("id", "height", "num_floors", "class", "geometry").limit(n)
+def preview_buildings(table: DataFrame, n: int = 100, ordered: bool = False) -> DataFrame:
+    """Up to ``n`` buildings: id, height, num_floors, class and WKT geometry."""
+    kept = _first_rows(table.select("id", "height", "num_floors", "class", "geometry"), n, ordered)
     return kept.select("id", "height", "num_floors", "class", geometry_to_wkt("geometry").alias("wkt_geom"))
 
 

@@ -166,3 +166,11 @@ def test_ingestion_stamp_is_one_value(spark, sf001):
     assert stamped.count() == df.count()
     assert [r[0] for r in stamped.select("_ingested_at").distinct().collect()] == [datetime(2025, 1, 24, 3, 0)]
     assert stamp_ingestion(df).select("_ingested_at").distinct().count() == 1
+
+
+def test_ordered_preview_is_repeatable_top_k(spark, sf001):
+    table = read_feature_table(spark, sf001, BUILDINGS)
+    first = reports.preview_buildings(table, 20, ordered=True).collect()
+    assert [r.id for r in first] == sorted(r.id for r in table.select("id").orderBy("id").limit(20).collect())
+    assert reports.preview_buildings(table, 20, ordered=True).collect() == first
+    assert reports.preview_places(read_feature_table(spark, sf001, PLACES), 7).count() == 7
