@@ -116,11 +116,16 @@ def places_by_locality(places: DataFrame, release: str = DEFAULT_RELEASE) -> Dat
     ).agg(F.countDistinct("id").alias("places"))
 
 
-def approx_distinct_ids(features: Sequence[tuple[Dataset, DataFrame]], rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per dataset and release (fixed-size sketch per group)."""
+def approx_distinct_ids(features: Sequence[tuple[Dataset, DataFrame]], lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct ids per dataset and release.
+
+    Each group keeps one DataSketches HLL sketch of 2^lg_config_k buckets
+    (standard error about 1.04 / sqrt(2^k), 0.4% at k = 16) as a single binary
+    buffer, merged across tasks; memory per group is fixed whatever the data size.
+    """
     frames = [
         df.groupBy("release")
-        .agg(F.approx_count_distinct("id", rsd).alias("approx_ids"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).alias("approx_ids"))
         .select(F.lit(dataset.theme).alias("theme"), "release", "approx_ids")
         for dataset, df in features
     ]
