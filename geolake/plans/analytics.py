@@ -253,3 +253,19 @@ WITH rows AS (
 )
 SELECT theme, dataset, count(*) AS features, sum(entries)::BIGINT AS entries FROM cited GROUP BY ALL
 """
+
+LATE_SOURCE_UPDATES_SQL = """
+WITH f AS (
+  SELECT 'places' AS theme, release, id, sources FROM places_place
+  UNION ALL SELECT 'buildings', release, id, sources FROM buildings_building
+  UNION ALL SELECT 'admins', release, id, sources FROM admins_administrative_boundary
+), u AS (
+  SELECT theme, release, id,
+         try_strptime(s.update_time, '%Y-%m-%dT%H:%M:%S.%gZ') AS updated,
+         CAST(substr(release, 1, 10) AS DATE)::TIMESTAMP AS release_start
+  FROM f, unnest(sources) AS t(s)
+)
+SELECT theme, release, id, max(updated) AS latest_update FROM u
+WHERE updated > release_start
+GROUP BY ALL
+"""

@@ -96,3 +96,24 @@ SELECT id, names."primary" AS name, categories."primary" AS category, confidence
        try(ST_AsText(ST_GeomFromWKB(geometry))) AS wkt_geom
 FROM places_place WHERE release = '2025-01-22.0'
 """
+
+
+def footprint_area_by_class(buildings: DataFrame, release: str | None = None, region=None) -> DataFrame:
+    """Per building class inside the region: buildings, those with an area, total and median area.
+
+    Rows collapse to the latest version per id first. Areas are geodesic (WGS-84);
+    the median is an approximate percentile kept in fixed memory per class.
+    """
+    from geolake.model import DEFAULT_REGION, DEFAULT_RELEASE
+    from geolake.operators.bbox import filter_region
+    from geolake.operators.quality import latest_version
+
+    inside = filter_region(buildings.where(F.col("release") == (release or DEFAULT_RELEASE)), region or DEFAULT_REGION)
+    latest = latest_version(inside.select("release", "id", "version", "class", "geometry"))
+    areas = spread_for_python(latest).select("id", "class", geodesic_area("geometry").alias("area"))
+    return areas.groupBy("class").agg(
+        F.count(F.lit(1)).alias("buildings"),
+        F.count("area").alias("with_area"),
+        F.sum("area").alias("total_area_m2"),
+        F.percentile_approx("area", 0.5, 10_000).alias("median_area_m2"),
+    )

@@ -94,11 +94,14 @@ LOAD_SCHEMA = T.StructType(
 
 
 def load_table(
-    spark: SparkSession, extract: str, database: str, table: str, at: datetime | None = None
+    spark: SparkSession, extract: str, database: str, table: str, at: datetime | None = None, rows: int | None = None
 ) -> tuple[str, int, datetime]:
-    """Load one extract into ``database.table`` stamped with one ingestion time."""
+    """Load one extract into ``database.table`` stamped with one ingestion time.
+
+    ``rows`` (the extract's row count, when the caller knows it) saves a counting pass.
+    """
     source = spark.read.parquet(extract)
-    rows_in = source.count()
+    rows_in = source.count() if rows is None else rows
     size = files_bytes(spark, extract)
     per_row = size / rows_in if rows_in and size else None
     stamp = load_time(at)
@@ -108,19 +111,19 @@ def load_table(
 
 def load_tables(
     spark: SparkSession,
-    extracts: Sequence[tuple[Dataset, str]],
+    extracts: Sequence[tuple],
     database: str,
     at: datetime | None = None,
     database_location: str | None = None,
 ) -> DataFrame:
-    """Load each (dataset, extract path) into ``database.{theme}_{type}``, in order.
+    """Load each (dataset, extract path[, row count]) into ``database.{theme}_{type}``, in order.
 
     Every table gets its own single ``_ingested_at`` (``at`` if given, else the
     time its load starts). The first failure stops the load; earlier tables stay
     loaded. Returns table_name, row_count and ingested_at per table.
     """
     create_database(spark, database, database_location)
-    rows = [load_table(spark, path, database, dataset.name, at) for dataset, path in extracts]
+    rows = [load_table(spark, item[1], database, item[0].name, at, *item[2:3]) for item in extracts]
     return spark.createDataFrame(rows, LOAD_SCHEMA)
 
 

@@ -37,7 +37,7 @@ def build_loaded_tables(spark: SparkSession, sf_dir: str) -> str:
     results = extract_plans.extract_datasets(spark, _source(sf_dir), f"{work}/extracts")
     database = _new_database()
     load_plans.load_tables(
-        spark, [(r.dataset, r.path) for r in results], database, database_location=f"{work}/warehouse"
+        spark, [(r.dataset, r.path, r.row_count) for r in results], database, database_location=f"{work}/warehouse"
     )
     return database
 
@@ -129,7 +129,7 @@ def load_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = scratch_path(spark, "load")
     results = extract_plans.extract_datasets(spark, _source(sf_dir), f"{work}/extracts")
     return load_plans.load_tables(
-        spark, [(r.dataset, r.path) for r in results], _new_database(), database_location=f"{work}/warehouse"
+        spark, [(r.dataset, r.path, r.row_count) for r in results], _new_database(), database_location=f"{work}/warehouse"
     )
 
 
@@ -581,3 +581,10 @@ def stream_count_by_theme(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     work = scratch_path(spark, "stream-count")
     return count_stream(spark, default_sources(spark, sf_dir), f"{work}/out", f"{work}/checkpoint")
+
+
+def building_area_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Footprint area per building class inside the default region: count, total and median."""
+    from geolake.plans.geometry_reports import footprint_area_by_class
+
+    return footprint_area_by_class(read_feature_table(spark, sf_dir, BUILDINGS))
