@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from geolake.functions.geometry import is_valid_geometry
 from geolake.operators.parallelism import spread_for_python
+from geolake.session import checkpoint_root
 
 
 def latest_version(df: DataFrame, keys: tuple[str, ...] = ("release", "id"), version: str = "version") -> DataFrame:
@@ -69,12 +70,16 @@ def _bbox_checks() -> tuple[Column, Column, Column]:
     return null_box, nan_box, inverted
 
 
-def validate_rows(df: DataFrame) -> DataFrame:
+def validate_rows(df: DataFrame, repeats_per_task: int = 100_000) -> DataFrame:
     """Every input row with ``status`` ('valid'/'quarantined') and the first failing ``reason``.
 
-    Box and geometry checks are row-local. For rows passing them, exact copies
-    are found by grouping on all columns (with a partial count per task); of n
-    equal rows one stays valid and n-1 are quarantined as ``repeat``.
+    Box and geometry checks are row-local. Exact copies are found by grouping on
+    all columns, with a partial count per task so copies collapse before the
+    shuffle; of n equal rows passing the checks one stays valid and n-1 are
+    quarantined as ``repeat`` (equal rows failing a check all keep that check). A group of copies may be huge, so its repeats are
+    not emitted by the one task that owns the group: the group is cut into chunks
+    of at most ``repeats_per_task`` rows, the chunk descriptors are spread over
+    the cluster, and each task expands its chunks.
     """
     null_box, nan_box, inverted = _bbox_checks()
     reason = (
@@ -85,20 +90,35 @@ def validate_rows(df: DataFrame) -> DataFrame:
         .when(~is_valid_geometry("geometry"), "bad_geometry")
     )
     checked = spread_for_python(df).withColumn("reason", reason)
-    failed = checked.where(F.col("reason").isNotNull())
-    passed = checked.where(F.col("reason").isNull()).drop("reason")
-    key = comparable_row(passed, passed.columns)
-    groups = passed.groupBy(key.alias("_key")).agg(
-        F.first(F.struct(*passed.columns)).alias("_row"), F.count(F.lit(1)).alias("_n")
+    # One grouping over all rows: copies of a failing row keep its reason, copies
+    # of a passing row become one valid row and n-1 repeats.
+    key = F.struct(F.col("reason"), comparable_row(df, df.columns))
+    groups = checked.groupBy(key.alias("_key")).agg(
+        F.first(F.struct(*df.columns)).alias("_row"),
+        F.first("reason").alias("_reason"),
+        F.count(F.lit(1)).alias("_n"),
     )
-    # One valid row per group followed by n-1 repeats.
-    reasons = F.concat(
-        F.array(F.lit(None).cast("string")), F.array_repeat(F.lit("repeat"), (F.col("_n") - 1).cast("int"))
+    # The first rows and the repeats both read the groups; materialise them once
+    # (a reliable checkpoint in the session's shared checkpoint folder).
+    checkpoint_root(df.sparkSession)
+    groups = groups.checkpoint()
+    columns = [F.col(f"_row.{c}").alias(c) for c in df.columns]
+    first = groups.select(*columns, F.col("_reason").alias("reason"))
+    chunk = F.lit(repeats_per_task)
+    chunks = groups.where(F.col("_n") > 1).select(
+        "_row",
+        F.coalesce("_reason", F.lit("repeat")).alias("_extra"),
+        "_n",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 2) / chunk).cast("int"))).alias("_chunk"),
     )
-    expanded = groups.select("_row", F.explode(reasons).alias("reason")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in passed.columns], "reason"
+    sized = chunks.select(
+        "_row", "_extra", F.least(chunk, F.col("_n") - 1 - F.col("_chunk") * chunk).cast("int").alias("_size")
     )
-    out = failed.unionByName(expanded)
+    spread = sized.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    extra = spread.select("_row", F.explode(F.array_repeat(F.col("_extra"), F.col("_size"))).alias("reason")).select(
+        *columns, "reason"
+    )
+    out = first.unionByName(extra)
     return out.withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
 
 
