@@ -1,8 +1,10 @@
 """Joining features to many named regions by box overlap.
 
 Spark has no range join, and a nested-loop join of features against regions does
-not scale with either side. Both sides are mapped onto a coarse grid instead:
-each side is exploded into the grid cells its box covers (clamped to the world),
+not scale with either side. Both sides are mapped onto a grid instead (1 degree
+for ordinary features, 30 degrees for the few very large ones, so no feature
+fans out into thousands of cells): each side is exploded into the grid cells its
+box covers (clamped to the world),
 the two are equi-joined on the cell, the exact overlap test is applied, and each
 pair is kept only in the one cell holding the low corner of the overlap, so a
 pair is never emitted twice and needs no later distinct. The exploded region
@@ -55,8 +57,8 @@ def _cell(value: Column, size: float, lo: float, hi: float) -> Column:
     return F.least(F.greatest(F.floor(value / F.lit(size)), F.lit(first)), F.lit(last)).cast("int")
 
 
-def _axis(lo_field: Column, hi_field: Column, size: float, world: tuple[float, float]):
-    """Cell range of a feature's interval on one axis, and the interval start for the reference point.
+def _axis(lo_field: Column, hi_field: Column, world: tuple[float, float]) -> tuple[Column, Column]:
+    """A feature's interval on one axis as (start, end) in double.
 
     An inverted interval (lo > hi) covers [hi, lo]; a NaN upper end reaches the
     end of the world, because NaN compares above every bound.
@@ -64,7 +66,11 @@ def _axis(lo_field: Column, hi_field: Column, size: float, world: tuple[float, f
     lo, hi = lo_field.cast("double"), hi_field.cast("double")
     start = F.when(F.isnan(hi), lo).otherwise(F.least(lo, hi))
     end = F.when(F.isnan(hi), F.lit(float(world[1]))).otherwise(F.greatest(lo, hi))
-    return _cell(start, size, *world), _cell(end, size, *world), start
+    return start, end
+
+
+WORLD_X = (-180.0, 180.0)
+WORLD_Y = (-90.0, 90.0)
 
 
 def features_in_regions(
@@ -73,11 +79,18 @@ def features_in_regions(
     cell_degrees: float = 1.0,
     region_columns: tuple[str, ...] = ("region_id", "name"),
     broadcast_cells: int = 2_000_000,
+    coarse_degrees: float = 30.0,
+    max_fine_cells: int = 64,
 ) -> DataFrame:
     """Every (feature row, valid region) pair whose boxes strictly overlap.
 
     Returns the feature columns plus ``region_columns``. Invalid regions (NULL or
     NaN bounds, min > max) are dropped; repeated feature rows stay repeated.
+
+    Two grid levels bound the fan-out of large features: a feature covering at
+    most ``max_fine_cells`` cells of ``cell_degrees`` uses that grid, a larger
+    one (a country-sized boundary) the ``coarse_degrees`` grid. Regions are
+    indexed on both levels and each pair is matched within its feature's level.
     """
     ftype = bbox_field_type(features.schema)
     box = F.col("bbox")
@@ -89,38 +102,56 @@ def features_in_regions(
         & ~F.isnan(box.getField("ymin"))
         & box.getField("ymax").isNotNull()
     )
-    x0, x1, xstart = _axis(box.getField("xmin"), box.getField("xmax"), cell_degrees, (-180.0, 180.0))
-    y0, y1, ystart = _axis(box.getField("ymin"), box.getField("ymax"), cell_degrees, (-90.0, 90.0))
+    xstart, xend = _axis(box.getField("xmin"), box.getField("xmax"), WORLD_X)
+    ystart, yend = _axis(box.getField("ymin"), box.getField("ymax"), WORLD_Y)
+    fine_cells = (_cell(xend, cell_degrees, *WORLD_X) - _cell(xstart, cell_degrees, *WORLD_X) + 1) * (
+        _cell(yend, cell_degrees, *WORLD_Y) - _cell(ystart, cell_degrees, *WORLD_Y) + 1
+    )
+    level = F.when(fine_cells <= max_fine_cells, F.lit(0)).otherwise(F.lit(1))
+
+    def by_level(value: Column, world: tuple[float, float]) -> Column:
+        return F.when(F.col("_level") == 0, _cell(value, cell_degrees, *world)).otherwise(
+            _cell(value, coarse_degrees, *world)
+        )
+
     feats = (
         features.where(usable)
         .withColumn("_fx", xstart)
         .withColumn("_fy", ystart)
-        .withColumn("_cx", F.explode(F.sequence(x0, x1)))
-        .withColumn("_cy", F.explode(F.sequence(y0, y1)))
+        .withColumn("_level", level)
+        .withColumn("_cx", F.explode(F.sequence(by_level(xstart, WORLD_X), by_level(xend, WORLD_X))))
+        .withColumn("_cy", F.explode(F.sequence(by_level(ystart, WORLD_Y), by_level(yend, WORLD_Y))))
     )
 
     def as_field(name: str) -> Column:
         # Region bounds as the feature fields see them (rounded to the field type).
         return F.col(name).cast(T.DoubleType()).cast(ftype).cast(T.DoubleType())
 
-    valid = regions.where(region_is_valid())
-    regs = (
-        valid.select(
-            *[F.col(c).alias(f"_r_{c}") for c in region_columns],
-            *[F.col(n).alias(f"_r_{n}") for n in REGION_BOUNDS],
-        )
-        .withColumn("_rx0", as_field("_r_min_lon"))
+    valid = regions.where(region_is_valid()).select(
+        *[F.col(c).alias(f"_r_{c}") for c in region_columns],
+        *[F.col(n).alias(f"_r_{n}") for n in REGION_BOUNDS],
+    )
+    bounded = (
+        valid.withColumn("_rx0", as_field("_r_min_lon"))
         .withColumn("_ry0", as_field("_r_min_lat"))
-        .withColumn("_cx", F.explode(F.sequence(_cell(F.col("_rx0"), cell_degrees, -180.0, 180.0), _cell(as_field("_r_max_lon"), cell_degrees, -180.0, 180.0))))
-        .withColumn("_cy", F.explode(F.sequence(_cell(F.col("_ry0"), cell_degrees, -90.0, 90.0), _cell(as_field("_r_max_lat"), cell_degrees, -90.0, 90.0))))
+        .withColumn("_rx1", as_field("_r_max_lon"))
+        .withColumn("_ry1", as_field("_r_max_lat"))
     )
+    levels = []
+    for index, size in enumerate((cell_degrees, coarse_degrees)):
+        levels.append(
+            bounded.withColumn("_level", F.lit(index))
+            .withColumn("_cx", F.explode(F.sequence(_cell(F.col("_rx0"), size, *WORLD_X), _cell(F.col("_rx1"), size, *WORLD_X))))
+            .withColumn("_cy", F.explode(F.sequence(_cell(F.col("_ry0"), size, *WORLD_Y), _cell(F.col("_ry1"), size, *WORLD_Y))))
+        )
+    regs = levels[0].unionByName(levels[1])
     cells = regs.count()
     build = F.broadcast(regs) if cells <= broadcast_cells else regs.hint("merge")
-    joined = feats.join(build, ["_cx", "_cy"])
+    joined = feats.join(build, ["_level", "_cx", "_cy"])
     exact = region_column_condition(features.schema, prefix="_r_")
     # Keep each pair only in the cell of the overlap's low corner.
-    ref_x = _cell(F.greatest(F.col("_rx0"), F.col("_fx")), cell_degrees, -180.0, 180.0)
-    ref_y = _cell(F.greatest(F.col("_ry0"), F.col("_fy")), cell_degrees, -90.0, 90.0)
+    ref_x = by_level(F.greatest(F.col("_rx0"), F.col("_fx")), WORLD_X)
+    ref_y = by_level(F.greatest(F.col("_ry0"), F.col("_fy")), WORLD_Y)
     kept = joined.where(exact & (F.col("_cx") == ref_x) & (F.col("_cy") == ref_y))
     return kept.select(*features.columns, *[F.col(f"_r_{c}").alias(c) for c in region_columns])
 
