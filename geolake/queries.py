@@ -209,10 +209,14 @@ def report_vanished_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def register_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Theme and type partitions of the default release, with files and bytes."""
+    """Theme and type partitions of the default release, registered on a release table."""
     from geolake.plans import catalog
 
-    return catalog.release_partitions(_listing(spark, sf_dir))
+    partitions = catalog.release_partitions(_listing(spark, sf_dir)).cache()
+    catalog.register_release_table(
+        spark, _listing(spark, sf_dir), _new_database("crawl"), "release_features", scratch_path(spark, "storage")
+    )
+    return partitions
 
 
 def schema_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
