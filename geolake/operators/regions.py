@@ -169,6 +169,23 @@ def region_counts(
     )
 
 
+def region_theme_counts(
+    features: DataFrame, regions: DataFrame, themes: list[str], cell_degrees: float = 1.0, broadcast_cells: int = 2_000_000
+) -> DataFrame:
+    """Feature rows per valid region and theme, zero counts included.
+
+    ``features`` holds ``theme`` and ``bbox`` for all datasets at once, so the
+    region index is built and joined a single time.
+    """
+    pairs = features_in_regions(features, regions, cell_degrees, ("region_id",), broadcast_cells)
+    counts = pairs.groupBy("region_id", "theme").agg(F.count(F.lit(1)).alias("cnt"))
+    valid = regions.where(region_is_valid()).select("region_id").distinct()
+    grid = valid.select("region_id", F.explode(F.array(*[F.lit(t) for t in themes])).alias("theme"))
+    return grid.join(counts, ["region_id", "theme"], "left").select(
+        "region_id", "theme", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt")
+    )
+
+
 # Reference SQL (DuckDB): buildings of the default release in every valid named region.
 EXTRACT_BY_NAMED_REGIONS_SQL = """
 SELECT r.region_id, r.name, b.id, b.version, b.class

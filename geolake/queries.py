@@ -498,14 +498,17 @@ def extract_by_named_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def region_box_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feature rows of the default release per valid named region and dataset, zeros included."""
-    from geolake.operators.regions import region_counts
+    from geolake.operators.regions import region_theme_counts
 
     regions = _regions(spark, sf_dir)
-    frames = [
-        region_counts(df.where(F.col("release") == DEFAULT_RELEASE), regions, dataset.theme)
-        for dataset, df in _features(spark, sf_dir)
-    ]
-    return reports.union_all(frames).select(F.col("region_id").cast("bigint"), "theme", "cnt")
+    features = reports.union_all(
+        [
+            df.where(F.col("release") == DEFAULT_RELEASE).select(F.lit(dataset.theme).alias("theme"), "bbox")
+            for dataset, df in _features(spark, sf_dir)
+        ]
+    )
+    themes = [d.theme for d in DEFAULT_DATASETS]
+    return region_theme_counts(features, regions, themes).select(F.col("region_id").cast("bigint"), "theme", "cnt")
 
 
 def duplicate_place_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
