@@ -139,3 +139,22 @@ def release_diff(old: DataFrame, new: DataFrame, key: str = "id", version: str =
         .when(~F.col("o_row").eqNullSafe(F.col("n_row")), "changed")
     )
     return joined.select(key, change.alias("change"), "old_version", "new_version").where(F.col("change").isNotNull())
+
+
+# Reference SQL (DuckDB) for validating the buildings table: checks in order,
+# then exact copies numbered within their group.
+VALIDATE_BUILDINGS_SQL = """
+WITH r AS (
+  SELECT id, release, CASE
+    WHEN bbox IS NULL OR bbox.xmin IS NULL OR bbox.xmax IS NULL OR bbox.ymin IS NULL OR bbox.ymax IS NULL THEN 'null_bbox'
+    WHEN isnan(bbox.xmin) OR isnan(bbox.xmax) OR isnan(bbox.ymin) OR isnan(bbox.ymax) THEN 'nan_bbox'
+    WHEN bbox.xmin > bbox.xmax OR bbox.ymin > bbox.ymax THEN 'inverted_bbox'
+    WHEN geometry IS NULL THEN 'null_geometry'
+    WHEN try(ST_GeomFromWKB(geometry)) IS NULL THEN 'bad_geometry'
+    WHEN row_number() OVER (PARTITION BY id, release, geometry, bbox, version, sources, subtype, class, names, height,
+                            num_floors, is_underground, has_parts, roof_shape) > 1 THEN 'repeat'
+  END AS reason
+  FROM buildings_building
+)
+SELECT id, release, CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status, reason FROM r
+"""

@@ -117,3 +117,14 @@ def footprint_area_by_class(buildings: DataFrame, release: str | None = None, re
         F.sum("area").alias("total_area_m2"),
         F.percentile_approx("area", 0.5, 10_000).alias("median_area_m2"),
     )
+
+GEOMETRY_TYPE_COUNTS_SQL = """
+SELECT theme, CASE WHEN geometry IS NULL THEN NULL WHEN w IS NULL THEN 'INVALID'
+                   ELSE regexp_extract(w, '^([A-Z]+( ZM| Z| M)?)', 1) END AS geom_type, count(*) AS cnt
+FROM (
+  SELECT theme, geometry, try(ST_AsText(ST_GeomFromWKB(geometry))) AS w FROM (
+    SELECT 'places' AS theme, geometry FROM places_place
+    UNION ALL SELECT 'buildings', geometry FROM buildings_building
+    UNION ALL SELECT 'admins', geometry FROM admins_administrative_boundary)
+) GROUP BY ALL
+"""
