@@ -156,3 +156,38 @@ def test_connected_components_match_union_find(spark):
     edge_df = spark.createDataFrame(edges, "u string, v string")
     got = {r.node: r.component for r in connected_components(node_df, edge_df).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_boundary_chains_match_union_find_on_real_rows(spark, data_root, folder):
+    from geolake import queries
+    from geolake.functions import wkb
+    from geolake.model import ADMINS
+    from geolake.sources.features import read_feature_table
+
+    table_dir = str(data_root / folder)
+    rows = read_feature_table(spark, table_dir, ADMINS).where(F.col("release") == "2025-01-22.0").select("id", "geometry").collect()
+    ids = sorted({r.id for r in rows})
+    parent = {i: i for i in ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    at_point = {}
+    for r in rows:
+        for p in wkb.line_endpoints(None if r.geometry is None else bytes(r.geometry)) or []:
+            at_point.setdefault(tuple(p), []).append(r.id)
+    for members in at_point.values():
+        for other in members[1:]:
+            a, b = find(members[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for i in ids:
+        groups.setdefault(find(i), []).append(i)
+    expected = {i: min(g) for g in groups.values() for i in g}
+    got = {r.id: r.chain_id for r in queries.connect_boundary_segments(spark, table_dir).collect()}
+    assert got == expected
