@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geolake.model import Dataset
 from geolake.operators.stamp import load_time, stamp_ingestion
 from geolake.sinks import TARGET_FILE_BYTES, files_bytes, records_per_file, write_parquet
 
@@ -56,12 +55,12 @@ def replace_table(
     table: str,
     *,
     target_file_bytes: int = TARGET_FILE_BYTES,
-    bytes_per_row: float | None = None,
+    records_per_file: int | None = None,
 ) -> tuple[str, int]:
     """Create ``database.table`` or replace its rows and schema; return (location, rows).
 
-    ``bytes_per_row`` (from the input files) sizes output files near
-    ``target_file_bytes``; the write itself never shuffles.
+    ``records_per_file`` (estimated from the input's bytes per row) keeps output
+    files near ``target_file_bytes``; the write itself never shuffles.
     """
     if _uses_v2_catalog(spark, database):
         from pyspark.sql import Observation
@@ -78,8 +77,7 @@ def replace_table(
         return f"{database}.{table}", int(observation.get["rows"])
     version = f"v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     location = f"{database_location(spark, database)}/{table}/{version}"
-    max_records = int(target_file_bytes / bytes_per_row) if bytes_per_row else None
-    rows = write_parquet(df, location, max_records_per_file=max_records)
+    rows = write_parquet(df, location, max_records_per_file=records_per_file)
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, table)} AS SELECT * FROM parquet.`{location}`")
     return location, rows
 
@@ -102,10 +100,9 @@ def load_table(
     """
     source = spark.read.parquet(extract)
     rows_in = source.count() if rows is None else rows
-    size = files_bytes(spark, extract)
-    per_row = size / rows_in if rows_in and size else None
+    per_file = records_per_file(rows_in, files_bytes(spark, extract))
     stamp = load_time(at)
-    _, rows = replace_table(spark, stamp_ingestion(source, stamp), database, table, bytes_per_row=per_row)
+    _, rows = replace_table(spark, stamp_ingestion(source, stamp), database, table, records_per_file=per_file)
     return table, rows, stamp
 
 

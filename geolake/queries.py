@@ -442,7 +442,6 @@ def ingestion_stamp(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def list_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tables of a new database after loading the extracts and crawling their published copies."""
-    from geolake.model import publish_uri
     from geolake.plans.load import register_external_table
 
     work = scratch_path(spark, "catalog")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from geolake.model import ADMINS, BUILDINGS, CANADA, DEFAULT_RELEASE, PLACES, PREVIOUS_RELEASE, Dataset, Region
+from geolake.model import ADMINS, BUILDINGS, DEFAULT_RELEASE, PLACES, PREVIOUS_RELEASE, Region
 from geolake.plans import extract as ex
 from geolake.plans import load as ld
 from geolake.plans import reports

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from geolake.model import ADMINS, BUILDINGS, DEFAULT_DATASETS, PLACES
 from geolake.plans.extract import FlatTableSource, extract_frame
 from geolake.sources.features import read_feature_table
