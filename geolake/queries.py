@@ -181,7 +181,8 @@ def discover_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
     from geolake.plans import catalog
 
     report = catalog.discover_datasets(_listing(spark, sf_dir)).cache()
-    catalog.register_discovered(spark, report, _new_database("crawl"), scratch_path(spark, "storage"))
+    work = scratch_path(spark, "crawl")
+    catalog.register_discovered(spark, report, _new_database("crawl"), f"{work}/storage", f"{work}/warehouse")
     return report
 
 
@@ -190,7 +191,8 @@ def crawl_raw_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     from geolake.plans import catalog
 
     crawl = catalog.crawl_raw_extracts(_listing(spark, sf_dir)).cache()
-    catalog.register_crawled(spark, crawl, _new_database("crawl"), scratch_path(spark, "storage"))
+    work = scratch_path(spark, "crawl")
+    catalog.register_crawled(spark, crawl, _new_database("crawl"), f"{work}/storage", f"{work}/warehouse")
     return crawl
 
 
@@ -213,8 +215,10 @@ def register_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     from geolake.plans import catalog
 
     partitions = catalog.release_partitions(_listing(spark, sf_dir)).cache()
+    work = scratch_path(spark, "crawl")
     catalog.register_release_table(
-        spark, _listing(spark, sf_dir), _new_database("crawl"), "release_features", scratch_path(spark, "storage")
+        spark, _listing(spark, sf_dir), _new_database("crawl"), "release_features", f"{work}/storage",
+        database_location=f"{work}/warehouse",
     )
     return partitions
 
