@@ -46,9 +46,16 @@ def merge_into_table(spark: SparkSession, database: str, table: str, source: Dat
             "WHEN NOT MATCHED BY SOURCE THEN DELETE"
         )
         return {}
+    from pyspark.sql import Observation
+
     current = read_table(spark, database, table)
     actions = merge_actions(current, source, key)
-    counts = {r["_action"]: r["count"] for r in actions.groupBy("_action").count().collect()}
-    kept = actions.where(F.col("_action") != "delete").drop("_action")
+    # The action counts are observed while the new version is written: one pass.
+    observation = Observation(f"merge_{table}")
+    names = ("insert", "update", "unchanged", "delete")
+    observed = actions.observe(
+        observation, *[F.count(F.when(F.col("_action") == name, F.lit(1))).alias(name) for name in names]
+    )
+    kept = observed.where(F.col("_action") != "delete").drop("_action")
     replace_table(spark, kept, database, table)
-    return counts
+    return {name: count for name, count in observation.get.items() if count}

@@ -174,3 +174,12 @@ def test_ordered_preview_is_repeatable_top_k(spark, sf001):
     assert [r.id for r in first] == sorted(r.id for r in table.select("id").orderBy("id").limit(20).collect())
     assert reports.preview_buildings(table, 20, ordered=True).collect() == first
     assert reports.preview_places(read_feature_table(spark, sf001, PLACES), 7).count() == 7
+
+
+def test_failed_extract_run_publishes_nothing(spark, sf001, tmp):
+    with pytest.raises(ValueError, match="roads/segment"):
+        ex.extract_and_publish(
+            spark, ex.FlatTableSource(sf001), f"{tmp}/staging", f"{tmp}/dest", "canada/raw", ["places:place", "roads:segment"]
+        )
+    assert os.path.exists(f"{tmp}/staging/places_place.parquet")
+    assert not os.path.exists(f"{tmp}/dest")
