@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from geolake.functions.geometry import is_valid_geometry
 from geolake.operators.parallelism import spread_for_python
-from geolake.session import checkpoint_root
+from geolake.session import materialize
 
 
 def latest_version(df: DataFrame, keys: tuple[str, ...] = ("release", "id"), version: str = "version") -> DataFrame:
@@ -99,25 +99,23 @@ def validate_rows(df: DataFrame, repeats_per_task: int = 100_000) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
     )
     # The first rows and the repeats both read the groups; materialise them once
-    # (a reliable checkpoint in the session's shared checkpoint folder).
-    checkpoint_root(df.sparkSession)
-    groups = groups.checkpoint()
-    columns = [F.col(f"_row.{c}").alias(c) for c in df.columns]
+    # as a compressed table in the session's shared checkpoint folder.
+    flat = groups.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns], "_reason", "_n")
+    groups = materialize(flat, "validation-groups")
+    columns = [F.col(c) for c in df.columns]
     first = groups.select(*columns, F.col("_reason").alias("reason"))
     chunk = F.lit(repeats_per_task)
     chunks = groups.where(F.col("_n") > 1).select(
-        "_row",
+        *columns,
         F.coalesce("_reason", F.lit("repeat")).alias("_extra"),
         "_n",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 2) / chunk).cast("int"))).alias("_chunk"),
     )
     sized = chunks.select(
-        "_row", "_extra", F.least(chunk, F.col("_n") - 1 - F.col("_chunk") * chunk).cast("int").alias("_size")
+        *columns, "_extra", F.least(chunk, F.col("_n") - 1 - F.col("_chunk") * chunk).cast("int").alias("_size")
     )
     spread = sized.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    extra = spread.select("_row", F.explode(F.array_repeat(F.col("_extra"), F.col("_size"))).alias("reason")).select(
-        *columns, "reason"
-    )
+    extra = spread.select(*columns, F.explode(F.array_repeat(F.col("_extra"), F.col("_size"))).alias("reason"))
     out = first.unionByName(extra)
     return out.withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
 

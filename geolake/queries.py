@@ -19,7 +19,7 @@ from geolake.model import ADMINS, BUILDINGS, DEFAULT_DATASETS, DEFAULT_REGION, D
 from geolake.plans import extract as extract_plans
 from geolake.plans import load as load_plans
 from geolake.plans import reports
-from geolake.session import checkpoint_root, scratch_path
+from geolake.session import materialize, scratch_path
 from geolake.sources.features import read_feature_table, read_table
 
 
@@ -529,8 +529,7 @@ def duplicate_place_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("bbox.ymin").cast("double").alias("lat"),
     ).where(F.col("key").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.isnan("lon") & ~F.isnan("lat"))
     # Both sides of the pair join read these points; materialise them once.
-    checkpoint_root(spark)
-    pairs = near_pairs(points.checkpoint(), 100.0)
+    pairs = near_pairs(materialize(points, "place-points"), 100.0)
     return pairs.select("id_a", "id_b", F.col("key").alias("name"), "distance_m")
 
 

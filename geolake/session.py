@@ -50,3 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a zstd Parquet table under the checkpoint root and read it back.
+
+    This cuts lineage like ``DataFrame.checkpoint()`` (a lost executor never
+    recomputes the plan above it), but stores compressed columnar data instead
+    of serialized rows, which matters when the materialised data is large.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
