@@ -3,7 +3,8 @@
 Training data is split deterministically by a hash of the id, so a retried task
 or a rerun sees the same split. Height imputation is a back-off model of grouped
 medians (approximate percentiles, fixed memory per group, partial aggregation);
-category prediction is MLlib's multinomial naive Bayes over name tokens; hotspots
+category prediction is multinomial naive Bayes over name tokens, kept as
+(token, label) weight tables and applied with joins; hotspots
 are dense grid cells joined into clusters with connected components.
 """
 
@@ -19,6 +20,7 @@ from geolake.model import DEFAULT_REGION, DEFAULT_RELEASE, Region
 from geolake.operators.components import connected_components
 from geolake.operators.quality import latest_version
 from geolake.plans.analytics import in_release_and_region
+from geolake.session import materialize
 
 
 def holdout_flag(key: str = "id", fraction: float = 0.2, seed: int = 7) -> Column:
@@ -129,42 +131,89 @@ def latest_places(places: DataFrame, release: str = DEFAULT_RELEASE) -> DataFram
     return latest_version(rows)
 
 
-def _category_pipeline():
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+def with_name_tokens(df: DataFrame, name: str = "name", out: str = "tokens") -> DataFrame:
+    """Adds ``out``: words of the normalised name plus adjacent word pairs (repeats kept).
 
-    return Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="name_norm", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=False),
-            NGram(n=2, inputCol="words", outputCol="bigrams"),
-            SQLTransformer(statement="SELECT *, concat(words, bigrams) AS tokens FROM __THIS__"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16),
-            NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=0.5, modelType="multinomial"),
-        ]
-    )
+    The normalisation (a Python UDF) runs in its own projection; the splitting
+    and pairing are built-in array functions.
+    """
+    return df.withColumn("_norm", normalized(F.col(name))).withColumn(out, name_tokens(F.col("_norm"))).drop("_norm")
 
 
-def _with_tokens(df: DataFrame) -> DataFrame:
-    return df.withColumn("name_norm", F.coalesce(normalized("name"), F.lit("")))
+def name_tokens(normalised: Column) -> Column:
+    """Words of an already normalised name plus adjacent word pairs (repeats kept)."""
+    words = F.filter(F.split(normalised, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
+    pairs = F.transform(
+        F.sequence(F.lit(2), F.greatest(F.size(words), F.lit(2))),
+        lambda i: F.concat_ws(" ", F.element_at(words, i - 1), F.element_at(words, i)),
+    )
+    return F.concat(words, F.when(F.size(words) > 1, pairs).otherwise(F.array().cast("array<string>")))
 
 
-def fit_category_model(labelled: DataFrame):
-    """Fit naive Bayes over name words and word pairs; returns (labels, pipeline model)."""
-    from pyspark.ml.feature import StringIndexer
+class CategoryModel:
+    """Multinomial naive Bayes over name tokens, held as DataFrames.
 
-    indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(labelled)
-    model = _category_pipeline().fit(indexer.transform(_with_tokens(labelled)))
-    return indexer.labels, model
+    ``weights`` has one row per (token, label) seen in training with the
+    log-likelihood gain over an unseen token; ``labels`` has one row per label
+    with its log prior and the log-likelihood of an unseen token. Nothing is
+    collected or broadcast by size of vocabulary times labels.
+    """
 
+    def __init__(self, weights: DataFrame, labels: DataFrame, max_tokens: int):
+        self.weights = weights
+        self.labels = labels
+        self.max_tokens = max_tokens
+
+
+def fit_category_model(labelled: DataFrame, smoothing: float = 0.5) -> CategoryModel:
+    """Fit on rows with ``id``, ``name`` and ``label``."""
+    # Tokens feed several aggregations; compute them (and the Python normalisation) once.
+    docs = materialize(with_name_tokens(labelled.select("id", "label", "name")).select("id", "label", "tokens"), "category-docs")
+    tokens = docs.select("label", F.explode("tokens").alias("token"))
+    pair_counts = tokens.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n"))
+    vocabulary = pair_counts.select("token").distinct().count()
+    per_label = docs.groupBy("label").agg(
+        F.count(F.lit(1)).alias("docs"), F.sum(F.size("tokens")).alias("token_total")
+    )
+    stats = docs.agg(F.count(F.lit(1)).alias("docs"), F.max(F.size("tokens")).alias("longest")).first()
+    denominator = F.col("token_total") + F.lit(smoothing * vocabulary)
+    labels = per_label.select(
+        "label",
+        (F.log("docs") - F.log(F.lit(float(stats["docs"])))).alias("log_prior"),
+        (F.log(F.lit(smoothing)) - F.log(denominator)).alias("log_unseen"),
+    )
+    # log P(token | label) - log P(unseen token | label) = log(n + a) - log(a).
+    weights = pair_counts.select(
+        "token", "label", (F.log(F.col("n") + smoothing) - F.log(F.lit(smoothing))).alias("gain")
+    )
+    return CategoryModel(weights, labels, int(stats["longest"] or 0))
 
-def predict_category(fitted, rows: DataFrame) -> DataFrame:
-    """Adds ``predicted_category``, always one of the training labels."""
-    from pyspark.ml.feature import IndexToString
 
-    labels, model = fitted
-    scored = model.transform(_with_tokens(rows))
-    return IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels).transform(scored)
+def predict_category(model: CategoryModel, rows: DataFrame) -> DataFrame:
+    """Adds ``predicted_category``: the label with the highest posterior, always a training label.
+
+    score(label) = log prior + n * log unseen + sum of gains of the row's tokens
+    seen with that label. Candidates are the labels sharing a token with the row,
+    plus the best label for a row of n tokens none of which helps.
+    """
+    scored_rows = materialize(
+        with_name_tokens(rows.select("id", "name"), out="_tokens").withColumn("_n", F.size("_tokens")), "category-rows"
+    )
+    exploded = scored_rows.select("id", "_n", F.explode("_tokens").alias("token"))
+    gains = exploded.join(model.weights, "token").groupBy("id", "_n", "label").agg(F.sum("gain").alias("gain"))
+    with_prior = gains.join(model.labels, "label").select(
+        "id", "label", (F.col("log_prior") + F.col("_n") * F.col("log_unseen") + F.col("gain")).alias("score")
+    )
+    # Best label when no token contributes, for every token count that occurs.
+    longest = max(model.max_tokens, scored_rows.agg(F.max("_n")).first()[0] or 0)
+    lengths = model.labels.select("label", "log_prior", "log_unseen", F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("_n"))
+    fallback = lengths.groupBy("_n").agg(
+        F.max_by("label", F.col("log_prior") + F.col("_n") * F.col("log_unseen")).alias("label"),
+        F.max(F.col("log_prior") + F.col("_n") * F.col("log_unseen")).alias("score"),
+    )
+    base = scored_rows.select("id", "_n").join(fallback, "_n").select("id", "label", "score")
+    best = with_prior.unionByName(base).groupBy("id").agg(F.max_by("label", "score").alias("predicted_category"))
+    return rows.join(best, "id")
 
 
 def evaluate_category_model(places: DataFrame, release: str = DEFAULT_RELEASE, seed: int = 7) -> DataFrame:
@@ -174,7 +223,9 @@ def evaluate_category_model(places: DataFrame, release: str = DEFAULT_RELEASE, s
     train = flagged.where(~F.col("_holdout"))
     test = flagged.where(F.col("_holdout"))
     model = fit_category_model(train)
-    scored = predict_category(model, test)
+    scored = predict_category(model, test.drop("label").withColumnRenamed("_holdout", "_h")).join(
+        test.select("id", "label"), "id"
+    )
     top_share = float(train.groupBy("label").count().agg(F.max("count") / F.sum("count")).first()[0])
     return scored.agg(
         F.avg((F.col("predicted_category") == F.col("label")).cast("double")).alias("accuracy"),
