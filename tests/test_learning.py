@@ -44,3 +44,45 @@ def test_hotspots_find_the_dense_city(spark, data_root):
     df = read_feature_table(spark, str(data_root / "sf0.1"), PLACES)
     top = learning.place_hotspots(df).orderBy(F.desc("places")).first()
     assert abs(top.centre_lon - (-88.35)) < 0.5 and abs(top.centre_lat - 48.41) < 0.5
+
+
+def test_naive_bayes_matches_brute_force(spark):
+    import math
+    import re
+    from collections import Counter
+
+    from geolake.functions.text import normalize_text
+
+    # Invented shop names for the test.
+    labelled = [
+        ("a1", "Blue Cafe", "cafe"), ("a2", "Red Cafe Corner", "cafe"), ("a3", "Corner Bakery", "bakery"),
+        ("a4", "Fresh Bakery", "bakery"), ("a5", "City Bank", "bank"), ("a6", "Bank of Hills", "bank"),
+        ("a7", "Hill Park", "park"), ("a8", "Green Park Lane", "park"), ("a9", "Café Crème", "cafe"),
+        ("a10", "Blue Bank", "bank"),
+    ]
+    unlabelled = [("u1", "Blue Corner"), ("u2", "Zzz Qqq"), ("u3", "CAFÉ bakery park park"), ("u4", "Hills")]
+
+    def tokens(name):
+        words = [w for w in re.split(r"[^\w]+|_", normalize_text(name)) if w]
+        return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+    docs = [(tokens(n), lab) for _, n, lab in labelled]
+    vocab = {t for ts, _ in docs for t in ts}
+    labels = sorted({lab for _, lab in docs})
+    counts = {lab: Counter(t for ts, l in docs if l == lab for t in ts) for lab in labels}
+    totals = {lab: sum(counts[lab].values()) for lab in labels}
+    priors = {lab: math.log(sum(1 for _, l in docs if l == lab) / len(docs)) for lab in labels}
+
+    def brute(name):
+        ts = tokens(name)
+        scores = {
+            lab: priors[lab] + sum(math.log((counts[lab][t] + 0.5) / (totals[lab] + 0.5 * len(vocab))) for t in ts)
+            for lab in labels
+        }
+        return max(scores, key=scores.get)
+
+    train = spark.createDataFrame(labelled, "id string, name string, label string")
+    rows = spark.createDataFrame(unlabelled, "id string, name string")
+    model = learning.fit_category_model(train)
+    got = {r.id: r.predicted_category for r in learning.predict_category(model, rows).collect()}
+    assert got == {i: brute(n) for i, n in unlabelled}
