@@ -93,7 +93,7 @@ def predict_height(model: list[tuple[tuple[str, ...], DataFrame]], rows: DataFra
 
 def evaluate_height_model(buildings: DataFrame, release: str = DEFAULT_RELEASE, seed: int = 7) -> DataFrame:
     """Mean absolute error on held-out known ids: the model vs the training median. One row."""
-    known = latest_buildings(buildings, release).where(known_height())
+    known = materialize(latest_buildings(buildings, release).where(known_height()), "height-known")
     flagged = known.withColumn("_holdout", holdout_flag(seed=seed))
     train, test = flagged.where(~F.col("_holdout")), flagged.where(F.col("_holdout"))
     train_median = float(train.agg(F.percentile_approx("height", 0.5, 10_000)).first()[0])
@@ -111,7 +111,8 @@ def impute_building_height(buildings: DataFrame, release: str = DEFAULT_RELEASE,
     The model is trained on known ids outside the held-out 20%, the same split
     :func:`evaluate_height_model` scores.
     """
-    latest = latest_buildings(buildings, release)
+    # Every model level and the rows to fill read the deduplicated buildings; dedupe once.
+    latest = materialize(latest_buildings(buildings, release), "latest-buildings")
     train = latest.where(known_height() & ~holdout_flag(seed=seed))
     missing = latest.where(~F.coalesce(known_height(), F.lit(False)))
     return predict_height(fit_height_model(train), missing).select("id", "predicted_height")
