@@ -139,7 +139,7 @@ def release_diff(old: DataFrame, new: DataFrame, key: str = "id", version: str =
     return joined.select(key, change.alias("change"), "old_version", "new_version").where(F.col("change").isNotNull())
 
 
-# Reference SQL (DuckDB) for validating the buildings table: checks in order,
+# SQL (DuckDB) stating the expected result for validating the buildings table: checks in order,
 # then exact copies numbered within their group.
 VALIDATE_BUILDINGS_SQL = """
 WITH r AS (

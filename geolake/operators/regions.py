@@ -186,7 +186,7 @@ def region_theme_counts(
     )
 
 
-# Reference SQL (DuckDB): buildings of the default release in every valid named region.
+# SQL (DuckDB) stating the expected result: buildings of the default release in every valid named region.
 EXTRACT_BY_NAMED_REGIONS_SQL = """
 SELECT r.region_id, r.name, b.id, b.version, b.class
 FROM buildings_building b JOIN extract_regions r

@@ -192,7 +192,7 @@ def source_dataset_counts(features: Sequence[tuple[Dataset, DataFrame]], release
     return union_all(frames).select("theme", "dataset", "features", "entries")
 
 
-# Reference SQL (DuckDB) over the flat feature tables, for the default release and region.
+# SQL (DuckDB) stating the expected result over the flat feature tables, for the default release and region.
 IN_REGION_SQL = """
   release = '2025-01-22.0'
   AND bbox.xmin < CAST(-52.6 AS FLOAT) AND bbox.xmax > CAST(-141.0 AS FLOAT)

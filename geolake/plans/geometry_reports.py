@@ -86,7 +86,7 @@ def flat_places(places: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, whose core WKB reader and WKT writer use the same text format).
+# SQL (DuckDB) stating the expected result; its core WKB reader and WKT writer use the same text format.
 GEOMETRY_TO_WKT_SQL = """
 SELECT id, release, try(ST_AsText(ST_GeomFromWKB(geometry))) AS wkt_geom FROM places_place
 """

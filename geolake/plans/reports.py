@@ -19,7 +19,7 @@ from geolake.operators.bbox import overlap_condition
 from geolake.plans.extract import FeatureSource, extract_frame
 from geolake.sources.features import read_table
 
-# Reference SQL (DuckDB) over the flat feature tables for the default release and
+# SQL (DuckDB) stating the expected result over the flat feature tables for the default release and
 # region; counts equal those of the loaded tables.
 REGION_ROW_COUNT_SQL = """
 SELECT theme, type, count(*) FILTER (WHERE release = '2025-01-22.0'
