@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True, help="folder for {theme}_{type}.parquet extracts")
     p.add_argument("--release", default=DEFAULT_RELEASE)
     p.add_argument("--region", default=None, help="min_lon,min_lat,max_lon,max_lat")
+    p.add_argument("--sort-within-files", action="store_true", help="sort each output file by bbox.xmin")
     datasets(p)
 
     p = sub.add_parser("publish", help="copy every staged extract to a destination prefix")
@@ -73,7 +74,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "extract":
         from geolake.plans.extract import ReleaseFolderSource, extract_all
 
-        result = extract_all(spark, ReleaseFolderSource(args.source), args.out, args.dataset, args.release, _region(args.region))
+        result = extract_all(
+            spark,
+            ReleaseFolderSource(args.source),
+            args.out,
+            args.dataset,
+            args.release,
+            _region(args.region),
+            sort_within_files=args.sort_within_files,
+        )
     elif args.command == "publish":
         from geolake.plans.extract import publish_extracts
 

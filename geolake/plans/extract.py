@@ -92,10 +92,19 @@ def extract_dataset(
     release: str = DEFAULT_RELEASE,
     region: Region = DEFAULT_REGION,
     position: int = 0,
+    sort_within_files: bool = False,
 ) -> ExtractResult:
-    """Extract one dataset to ``{out_dir}/{theme}_{type}.parquet``, replacing earlier output."""
+    """Extract one dataset to ``{out_dir}/{theme}_{type}.parquet``, replacing earlier output.
+
+    With ``sort_within_files`` each output file is sorted by ``bbox.xmin`` (no
+    shuffle), so the row-group statistics let later box filters skip most of a
+    file; without it rows keep their input order.
+    """
     path = extract_path(out_dir, dataset)
-    rows = write_parquet(extract_frame(spark, source, dataset, release, region), path)
+    frame = extract_frame(spark, source, dataset, release, region)
+    if sort_within_files:
+        frame = frame.sortWithinPartitions(F.col("bbox.xmin"))
+    rows = write_parquet(frame, path)
     return ExtractResult(position, dataset, path, rows)
 
 
@@ -107,6 +116,7 @@ def extract_datasets(
     release: str = DEFAULT_RELEASE,
     region: Region = DEFAULT_REGION,
     on_dataset_done: Callable[[ExtractResult], None] | None = None,
+    sort_within_files: bool = False,
 ) -> list[ExtractResult]:
     """Extract each dataset in order; names are validated before any work starts.
 
@@ -116,7 +126,7 @@ def extract_datasets(
     resolved = resolve_datasets(datasets)
     results = []
     for position, dataset in enumerate(resolved):
-        result = extract_dataset(spark, source, dataset, out_dir, release, region, position)
+        result = extract_dataset(spark, source, dataset, out_dir, release, region, position, sort_within_files)
         results.append(result)
         if on_dataset_done is not None:
             on_dataset_done(result)
@@ -137,9 +147,11 @@ def extract_all(
     release: str = DEFAULT_RELEASE,
     region: Region = DEFAULT_REGION,
     on_dataset_done: Callable[[ExtractResult], None] | None = None,
+    sort_within_files: bool = False,
 ) -> DataFrame:
     """Extract a list of datasets and return the manifest of output paths and row counts."""
-    return manifest_frame(spark, extract_datasets(spark, source, out_dir, datasets, release, region, on_dataset_done))
+    results = extract_datasets(spark, source, out_dir, datasets, release, region, on_dataset_done, sort_within_files)
+    return manifest_frame(spark, results)
 
 
 def copy_parquet(spark: SparkSession, src: str, dst: str) -> int:

@@ -23,7 +23,9 @@ def test_extract_load_count_and_crawl(spark, sf001, tmp, capsys):
     printed = capsys.readouterr().out
     assert "buildings" in printed and "row_count" in printed
     assert main(["crawl", "--root", root, "--database", "cli_crawl"]) == 0
-    names = {r.tableName for r in spark.sql("SHOW TABLES IN cli_crawl").collect()}
+    from geolake.plans.load import list_tables
+
+    names = {r.table_name for r in list_tables(spark, "cli_crawl").collect()}
     assert names == {f"raw_{d.name}" for d in DEFAULT_DATASETS}
     assert spark.table("cli_crawl.raw_places_place").count() == read_feature_table(spark, sf001, DEFAULT_DATASETS[0]).where(
         F.col("release") == "2025-01-22.0"

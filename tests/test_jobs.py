@@ -183,3 +183,16 @@ def test_failed_extract_run_publishes_nothing(spark, sf001, tmp):
         )
     assert os.path.exists(f"{tmp}/staging/places_place.parquet")
     assert not os.path.exists(f"{tmp}/dest")
+
+
+def test_sorted_extract_keeps_rows_and_orders_files(spark, sf001, tmp):
+    src = ex.FlatTableSource(sf001)
+    plain = ex.extract_dataset(spark, src, BUILDINGS, f"{tmp}/plain")
+    ordered = ex.extract_dataset(spark, src, BUILDINGS, f"{tmp}/sorted", sort_within_files=True)
+    assert plain.row_count == ordered.row_count
+    a, b = spark.read.parquet(plain.path), spark.read.parquet(ordered.path)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    for f in glob.glob(os.path.join(ordered.path, "*.parquet")):
+        xs = [r["xmin"] for r in pq.read_table(f, columns=["bbox"]).column("bbox").to_pylist() if r and r["xmin"] is not None]
+        finite = [x for x in xs if x == x]
+        assert finite == sorted(finite)
