@@ -597,3 +597,22 @@ def building_area_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     from geolake.plans.geometry_reports import footprint_area_by_class
 
     return footprint_area_by_class(read_feature_table(spark, sf_dir, BUILDINGS))
+
+
+def regional_release_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids entering, leaving or changing in the default region's extract between the two releases.
+
+    Each release is cut to the region first, so a feature that moves out of the
+    region counts as removed and one that moves in as added: exactly the changes
+    an incremental load of the regional tables has to apply.
+    """
+    from geolake.model import PREVIOUS_RELEASE
+    from geolake.operators.bbox import filter_region
+    from geolake.operators.quality import latest_version, release_diff as diff
+
+    frames = []
+    for dataset, df in _features(spark, sf_dir):
+        old = latest_version(filter_region(df.where(F.col("release") == PREVIOUS_RELEASE), DEFAULT_REGION), keys=("id",))
+        new = latest_version(filter_region(df.where(F.col("release") == DEFAULT_RELEASE), DEFAULT_REGION), keys=("id",))
+        frames.append(diff(old, new).withColumn("theme", F.lit(dataset.theme)))
+    return reports.union_all(frames).select("theme", "id", "change", "old_version", "new_version")
