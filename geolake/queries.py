@@ -616,3 +616,12 @@ def regional_release_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
         new = latest_version(filter_region(df.where(F.col("release") == DEFAULT_RELEASE), DEFAULT_REGION), keys=("id",))
         frames.append(diff(old, new).withColumn("theme", F.lit(dataset.theme)))
     return reports.union_all(frames).select("theme", "id", "change", "old_version", "new_version")
+
+
+def stream_region_box_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running feature counts per valid named region and dataset over the three feature streams."""
+    from geolake.streaming.jobs import default_sources, stream_region_counts
+
+    work = scratch_path(spark, "stream-regions")
+    counts = stream_region_counts(spark, default_sources(spark, sf_dir), _regions(spark, sf_dir), f"{work}/out", f"{work}/checkpoint")
+    return counts.select(F.col("region_id").cast("bigint"), "theme", "cnt")

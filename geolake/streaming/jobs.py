@@ -149,3 +149,66 @@ def default_sources(spark: SparkSession, root: str, datasets: Sequence = ()) ->
         path = f"{root.rstrip('/')}/{dataset.name}.parquet"
         out.append((dataset, single_file_pattern(path), spark.read.parquet(path).schema))
     return out
+
+
+def run_region_count_stream(
+    spark: SparkSession,
+    sources: Sequence[tuple[Dataset, str, T.StructType]],
+    regions: DataFrame,
+    out: str,
+    checkpoint: str,
+    release: str = DEFAULT_RELEASE,
+    available_now: bool = True,
+):
+    """Start running feature counts per (region, theme) over several feature streams.
+
+    Each micro-batch is joined with the static region index (the same grid join
+    as the batch job) and the counts are kept in the state store; every batch
+    replaces the Parquet table at ``out`` with the current totals.
+    """
+    from geolake.operators.regions import features_in_regions
+
+    frames = []
+    for dataset, path, schema in sources:
+        stream = feature_stream(spark, path, schema)
+        frames.append(stream.where(F.col("release") == release).select(F.lit(dataset.theme).alias("theme"), "bbox"))
+    union = frames[0]
+    for frame in frames[1:]:
+        union = union.unionByName(frame)
+    pairs = features_in_regions(union, regions, region_columns=("region_id",))
+    counts = pairs.groupBy("region_id", "theme").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def write_totals(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("overwrite").option("compression", "zstd").parquet(out)
+
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_totals)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def stream_region_counts(
+    spark: SparkSession,
+    sources: Sequence[tuple[Dataset, str, T.StructType]],
+    regions: DataFrame,
+    out: str,
+    checkpoint: str,
+    release: str = DEFAULT_RELEASE,
+) -> DataFrame:
+    """Run the per-region count stream over the files present now; zero counts included."""
+    from geolake.operators.regions import region_is_valid
+
+    query = run_region_count_stream(spark, sources, regions, out, checkpoint, release)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"region count stream failed: {query.exception()}")
+    themes = [d.theme for d, _, _ in sources]
+    grid = regions.where(region_is_valid()).select("region_id").distinct().select(
+        "region_id", F.explode(F.array(*[F.lit(t) for t in themes])).alias("theme")
+    )
+    try:
+        totals = spark.read.parquet(out)
+    except Exception:
+        return grid.select("region_id", "theme", F.lit(0).cast("bigint").alias("cnt"))
+    return grid.join(totals, ["region_id", "theme"], "left").select(
+        "region_id", "theme", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt")
+    )
