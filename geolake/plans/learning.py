@@ -224,9 +224,7 @@ def evaluate_category_model(places: DataFrame, release: str = DEFAULT_RELEASE, s
     train = flagged.where(~F.col("_holdout"))
     test = flagged.where(F.col("_holdout"))
     model = fit_category_model(train)
-    scored = predict_category(model, test.drop("label").withColumnRenamed("_holdout", "_h")).join(
-        test.select("id", "label"), "id"
-    )
+    scored = predict_category(model, test.select("id", "name")).join(test.select("id", "label"), "id")
     top_share = float(train.groupBy("label").count().agg(F.max("count") / F.sum("count")).first()[0])
     return scored.agg(
         F.avg((F.col("predicted_category") == F.col("label")).cast("double")).alias("accuracy"),
