@@ -66,3 +66,25 @@ def test_filter_matches_rule_and_laws(spark, boxes, b):
     assert sorted(r.i for r in filter_region(kept, region).collect()) == got
     wider = Region(region.min_lon - 1, region.min_lat - 1, region.max_lon + 1, region.max_lat + 1)
     assert set(got) <= {r.i for r in filter_region(df, wider).collect()}
+
+
+finite = st.floats(allow_nan=False, allow_infinity=False, width=64)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(finite, finite), min_size=1, max_size=4), st.booleans())
+def test_wkt_numbers_match_duckdb(points, big_endian):
+    import struct
+
+    import duckdb
+
+    from geolake.functions import wkb
+
+    endian = ">" if big_endian else "<"
+    order = b"\x00" if big_endian else b"\x01"
+    if len(points) == 1:
+        blob = order + struct.pack(endian + "I", 1) + struct.pack(endian + "dd", *points[0])
+    else:
+        blob = order + struct.pack(endian + "II", 2, len(points)) + b"".join(struct.pack(endian + "dd", *p) for p in points)
+    expected = duckdb.connect().execute("SELECT ST_AsText(ST_GeomFromWKB(?))", [blob]).fetchone()[0]
+    assert wkb.wkb_to_wkt(blob) == expected
