@@ -108,6 +108,33 @@ def extract_dataset(
     return ExtractResult(position, dataset, path, rows)
 
 
+PROGRESS_SCHEMA = "dataset string, run_key string, state string, row_count bigint"
+
+
+def _progress_path(out_dir: str, dataset: Dataset) -> str:
+    return f"{out_dir.rstrip('/')}/_progress/{dataset.name}"
+
+
+def _run_key(dataset: Dataset, release: str, region: Region, sort_within_files: bool) -> str:
+    return f"{dataset.theme}/{dataset.type}|{release}|{region.as_tuple()}|{sort_within_files}"
+
+
+def _write_progress(spark: SparkSession, out_dir: str, dataset: Dataset, key: str, state: str, rows: int | None) -> None:
+    record = spark.createDataFrame([(dataset.name, key, state, rows)], PROGRESS_SCHEMA)
+    record.coalesce(1).write.mode("overwrite").json(_progress_path(out_dir, dataset))
+
+
+def _finished_rows(spark: SparkSession, out_dir: str, dataset: Dataset, key: str) -> int | None:
+    """Row count of a finished extract of the same parameters, or None."""
+    try:
+        rows = spark.read.schema(PROGRESS_SCHEMA).json(_progress_path(out_dir, dataset)).collect()
+    except AnalysisException:
+        return None
+    if len(rows) == 1 and rows[0]["state"] == "done" and rows[0]["run_key"] == key:
+        return int(rows[0]["row_count"])
+    return None
+
+
 def extract_datasets(
     spark: SparkSession,
     source: FeatureSource,
@@ -117,16 +144,30 @@ def extract_datasets(
     region: Region = DEFAULT_REGION,
     on_dataset_done: Callable[[ExtractResult], None] | None = None,
     sort_within_files: bool = False,
+    resume: bool = False,
 ) -> list[ExtractResult]:
     """Extract each dataset in order; names are validated before any work starts.
 
     ``on_dataset_done`` is called after each dataset's output is committed, e.g. to
     report progress. An error stops the run; earlier outputs remain.
+
+    Each dataset records its progress under ``{out_dir}/_progress/``: "started"
+    before its output is replaced, "done" with the row count after the output is
+    committed. With ``resume``, a dataset whose record says done for the same
+    release, region and options is not extracted again, so restarting a stopped
+    run redoes only the unfinished datasets; any other state is extracted anew.
     """
     resolved = resolve_datasets(datasets)
     results = []
     for position, dataset in enumerate(resolved):
-        result = extract_dataset(spark, source, dataset, out_dir, release, region, position, sort_within_files)
+        key = _run_key(dataset, release, region, sort_within_files)
+        done_rows = _finished_rows(spark, out_dir, dataset, key) if resume else None
+        if done_rows is not None:
+            result = ExtractResult(position, dataset, extract_path(out_dir, dataset), done_rows)
+        else:
+            _write_progress(spark, out_dir, dataset, key, "started", None)
+            result = extract_dataset(spark, source, dataset, out_dir, release, region, position, sort_within_files)
+            _write_progress(spark, out_dir, dataset, key, "done", result.row_count)
         results.append(result)
         if on_dataset_done is not None:
             on_dataset_done(result)
@@ -148,9 +189,12 @@ def extract_all(
     region: Region = DEFAULT_REGION,
     on_dataset_done: Callable[[ExtractResult], None] | None = None,
     sort_within_files: bool = False,
+    resume: bool = False,
 ) -> DataFrame:
     """Extract a list of datasets and return the manifest of output paths and row counts."""
-    results = extract_datasets(spark, source, out_dir, datasets, release, region, on_dataset_done, sort_within_files)
+    results = extract_datasets(
+        spark, source, out_dir, datasets, release, region, on_dataset_done, sort_within_files, resume
+    )
     return manifest_frame(spark, results)
 
 

@@ -83,10 +83,11 @@ def restart_extract_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
             raise Stopped("run stopped after its first dataset")
 
     try:
-        extract_plans.extract_all(spark, _source(sf_dir), out, on_dataset_done=stop_after_first)
+        extract_plans.extract_all(spark, _source(sf_dir), out, on_dataset_done=stop_after_first, resume=True)
     except Stopped:
         pass
-    return extract_plans.extract_all(spark, _source(sf_dir), out)
+    # The restart skips the dataset that finished and extracts the others.
+    return extract_plans.extract_all(spark, _source(sf_dir), out, resume=True)
 
 
 def extract_and_publish(spark: SparkSession, sf_dir: str) -> DataFrame:

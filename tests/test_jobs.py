@@ -196,3 +196,26 @@ def test_sorted_extract_keeps_rows_and_orders_files(spark, sf001, tmp):
         xs = [r["xmin"] for r in pq.read_table(f, columns=["bbox"]).column("bbox").to_pylist() if r and r["xmin"] is not None]
         finite = [x for x in xs if x == x]
         assert finite == sorted(finite)
+
+
+def test_resume_skips_finished_datasets_and_redoes_the_rest(spark, sf001, tmp):
+    src = ex.FlatTableSource(sf001)
+    seen = []
+
+    def stop_in_second(result):
+        seen.append(result.dataset.name)
+        if result.position == 1:
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        ex.extract_datasets(spark, src, tmp, on_dataset_done=stop_in_second, resume=True)
+    first_files = sorted(glob.glob(f"{tmp}/places_place.parquet/*.parquet"))
+    results = ex.extract_datasets(spark, src, tmp, resume=True)
+    # places was finished and is reused as is; the others are extracted (again).
+    assert sorted(glob.glob(f"{tmp}/places_place.parquet/*.parquet")) == first_files
+    assert [r.dataset.name for r in results] == ["places_place", "buildings_building", "admins_administrative_boundary"]
+    for r in results:
+        assert spark.read.parquet(r.path).count() == r.row_count
+    # Other parameters never reuse a finished record.
+    other = ex.extract_datasets(spark, src, tmp, [PLACES], region=Region(-100.0, 40.0, -90.0, 50.0), resume=True)
+    assert other[0].row_count == spark.read.parquet(other[0].path).count() < results[0].row_count
