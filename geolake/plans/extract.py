@@ -124,15 +124,13 @@ def _write_progress(spark: SparkSession, out_dir: str, dataset: Dataset, key: st
     record.coalesce(1).write.mode("overwrite").json(_progress_path(out_dir, dataset))
 
 
-def _finished_rows(spark: SparkSession, out_dir: str, dataset: Dataset, key: str) -> int | None:
-    """Row count of a finished extract of the same parameters, or None."""
+def _progress_record(spark: SparkSession, out_dir: str, dataset: Dataset):
+    """The dataset's progress record, or None when it has none."""
     try:
         rows = spark.read.schema(PROGRESS_SCHEMA).json(_progress_path(out_dir, dataset)).collect()
     except AnalysisException:
         return None
-    if len(rows) == 1 and rows[0]["state"] == "done" and rows[0]["run_key"] == key:
-        return int(rows[0]["row_count"])
-    return None
+    return rows[0] if len(rows) == 1 else None
 
 
 def extract_datasets(
@@ -151,23 +149,28 @@ def extract_datasets(
     ``on_dataset_done`` is called after each dataset's output is committed, e.g. to
     report progress. An error stops the run; earlier outputs remain.
 
-    Each dataset records its progress under ``{out_dir}/_progress/``: "started"
-    before its output is replaced, "done" with the row count after the output is
-    committed. With ``resume``, a dataset whose record says done for the same
-    release, region and options is not extracted again, so restarting a stopped
-    run redoes only the unfinished datasets; any other state is extracted anew.
+    With ``resume``, each dataset records its progress under
+    ``{out_dir}/_progress/`` ("started" before its output is replaced, "done" with
+    the row count once the output is committed), and a dataset whose record says
+    done for the same release, region and options is not extracted again: a
+    restarted run redoes only the unfinished datasets. A run without ``resume``
+    leaves only the extracts, but still marks an existing record "started" before
+    replacing that output, so a later resume never trusts a replaced output.
     """
     resolved = resolve_datasets(datasets)
     results = []
     for position, dataset in enumerate(resolved):
         key = _run_key(dataset, release, region, sort_within_files)
-        done_rows = _finished_rows(spark, out_dir, dataset, key) if resume else None
-        if done_rows is not None:
-            result = ExtractResult(position, dataset, extract_path(out_dir, dataset), done_rows)
+        record = _progress_record(spark, out_dir, dataset)
+        if resume and record is not None and record["state"] == "done" and record["run_key"] == key:
+            result = ExtractResult(position, dataset, extract_path(out_dir, dataset), int(record["row_count"]))
         else:
-            _write_progress(spark, out_dir, dataset, key, "started", None)
+            tracked = resume or record is not None
+            if tracked:
+                _write_progress(spark, out_dir, dataset, key, "started", None)
             result = extract_dataset(spark, source, dataset, out_dir, release, region, position, sort_within_files)
-            _write_progress(spark, out_dir, dataset, key, "done", result.row_count)
+            if tracked:
+                _write_progress(spark, out_dir, dataset, key, "done", result.row_count)
         results.append(result)
         if on_dataset_done is not None:
             on_dataset_done(result)
