@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--release", default=DEFAULT_RELEASE)
     p.add_argument("--region", default=None, help="min_lon,min_lat,max_lon,max_lat")
     p.add_argument("--sort-within-files", action="store_true", help="sort each output file by bbox.xmin")
+    p.add_argument("--resume", action="store_true", help="skip datasets a stopped run had finished")
     datasets(p)
 
     p = sub.add_parser("publish", help="copy every staged extract to a destination prefix")
@@ -82,6 +83,7 @@ def main(argv: list[str] | None = None) -> int:
             args.release,
             _region(args.region),
             sort_within_files=args.sort_within_files,
+            resume=args.resume,
         )
     elif args.command == "publish":
         from geolake.plans.extract import publish_extracts

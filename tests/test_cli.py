@@ -18,6 +18,8 @@ def test_extract_load_count_and_crawl(spark, sf001, tmp, capsys):
         df.write.parquet(f"{root}/release/2025-01-22.0/theme={dataset.theme}/type={dataset.type}")
     assert main(["extract", "--source", root, "--out", f"{tmp}/out"]) == 0
     assert sorted(os.listdir(f"{tmp}/out")) == sorted(f"{d.name}.parquet" for d in DEFAULT_DATASETS)
+    assert main(["extract", "--source", root, "--out", f"{tmp}/resumed", "--resume", "--sort-within-files"]) == 0
+    assert main(["extract", "--source", root, "--out", f"{tmp}/resumed", "--resume", "--sort-within-files"]) == 0
     assert main(["load", "--extracts", f"{tmp}/out", "--database", "cli_db", "--database-location", f"{tmp}/wh"]) == 0
     assert main(["count", "--database", "cli_db"]) == 0
     printed = capsys.readouterr().out
