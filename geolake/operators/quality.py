@@ -16,13 +16,16 @@ from geolake.session import materialize
 
 
 def latest_version(df: DataFrame, keys: tuple[str, ...] = ("release", "id"), version: str = "version") -> DataFrame:
-    """One row per key: the row with the highest version (any one among ties).
+    """One row per key: the row with the highest version.
 
-    ``max_by`` keeps a single candidate per key in each task before the shuffle,
-    so exact copies and hot ids collapse on the map side. Column order is kept.
+    Rows tied on version are ordered by a hash of their content, so the choice
+    does not depend on partitioning and reruns pick the same row. ``max_by``
+    keeps a single candidate per key in each task before the shuffle, so exact
+    copies and hot ids collapse on the map side. Column order is kept.
     """
     others = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*others), F.col(version)).alias("best")
+    order = F.struct(F.col(version), F.xxhash64(comparable_row(df, others)))
+    best = F.max_by(F.struct(*others), order).alias("best")
     return df.groupBy(*keys).agg(best).select(*[F.col(k) for k in keys], *[F.col(f"best.{c}").alias(c) for c in others]).select(*df.columns)
 
 
