@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from geolake.model import ADMINS, BUILDINGS, DEFAULT_DATASETS, PLACES
 from geolake.plans.extract import FlatTableSource, extract_frame
 from geolake.sources.features import read_feature_table
@@ -51,3 +53,32 @@ def test_stream_counts_resume_and_include_empty_streams(spark, sf001, tmp):
     assert got["places"] == extract_frame(spark, src, PLACES).count()
     assert got["buildings"] == extract_frame(spark, src, BUILDINGS).count()
     assert got["admins"] == 0
+
+
+def test_stream_region_counts_resume_as_files_arrive(spark, sf001, tmp):
+    import shutil
+
+    from geolake.operators.regions import region_theme_counts
+    from geolake.plans.reports import union_all
+
+    regions = spark.read.parquet(f"{sf001}/extract_regions.parquet")
+    sources, tables = [], []
+    for dataset in DEFAULT_DATASETS:
+        df = read_feature_table(spark, sf001, dataset)
+        a, b = df.randomSplit([1.0, 1.0], seed=3)
+        a.write.parquet(f"{tmp}/all/{dataset.name}/part-a")
+        b.write.parquet(f"{tmp}/all/{dataset.name}/part-b")
+        shutil.copytree(f"{tmp}/all/{dataset.name}/part-a", f"{tmp}/in/{dataset.name}/part-a")
+        sources.append((dataset, f"{tmp}/in/{dataset.name}/*", df.schema))
+        tables.append(df.where(F.col("release") == "2025-01-22.0").select(F.lit(dataset.theme).alias("theme"), "bbox"))
+    out, ckpt = f"{tmp}/counts", f"{tmp}/ckpt"
+    partial = {(r.region_id, r.theme): r.cnt for r in jobs.stream_region_counts(spark, sources, regions, out, ckpt).collect()}
+    for dataset in DEFAULT_DATASETS:
+        shutil.copytree(f"{tmp}/all/{dataset.name}/part-b", f"{tmp}/in/{dataset.name}/part-b")
+    final = {(r.region_id, r.theme): r.cnt for r in jobs.stream_region_counts(spark, sources, regions, out, ckpt).collect()}
+    expected = {
+        (r.region_id, r.theme): r.cnt
+        for r in region_theme_counts(union_all(tables), regions, [d.theme for d in DEFAULT_DATASETS]).collect()
+    }
+    assert final == expected
+    assert sum(partial.values()) < sum(final.values())
