@@ -94,3 +94,12 @@ def test_late_updates_and_source_counts(spark, odd):
     counts = analytics.source_dataset_counts(features).collect()
     admins_rows = read_feature_table(spark, odd, ADMINS).where(F.col("release") == "2025-01-22.0").count()
     assert sum(r.features for r in counts if r.theme == "admins" and r.dataset is None) <= admins_rows
+
+
+def test_name_search_matches_python_filter(spark, odd):
+    places = read_feature_table(spark, odd, PLACES)
+    rows = places.where(F.col("release") == "2025-01-22.0").select("id", F.col("names.primary").alias("name")).collect()
+    needle = normalize_text("  Coffee   SHOP ")
+    expected = {(r.id, r.name) for r in rows if r.name is not None and needle in normalize_text(r.name)}
+    got = {tuple(r) for r in analytics.place_name_search(places, "  Coffee   SHOP ").collect()}
+    assert got == expected and got

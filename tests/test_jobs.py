@@ -219,3 +219,42 @@ def test_resume_skips_finished_datasets_and_redoes_the_rest(spark, sf001, tmp):
     # Other parameters never reuse a finished record.
     other = ex.extract_datasets(spark, src, tmp, [PLACES], region=Region(-100.0, 40.0, -90.0, 50.0), resume=True)
     assert other[0].row_count == spark.read.parquet(other[0].path).count() < results[0].row_count
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extract_rows_equal_a_direct_query(spark, data_root, folder):
+    from collections import Counter
+
+    import duckdb
+
+    from geolake import queries
+
+    table_dir = str(data_root / folder)
+    got = Counter(
+        (r.id, r.version, r.bbox.xmin, r.bbox.xmax, r.bbox.ymin, r.bbox.ymax, r.theme, r.type)
+        for r in queries.extract_places(spark, table_dir).collect()
+    )
+    rows = duckdb.connect().execute(
+        f"""SELECT id, version, bbox.xmin, bbox.xmax, bbox.ymin, bbox.ymax, 'places', 'place'
+            FROM read_parquet('{data_root / folder / 'places_place'}.parquet')
+            WHERE release = '2025-01-22.0'
+              AND bbox.xmin < CAST(-52.6 AS FLOAT) AND bbox.xmax > CAST(-141.0 AS FLOAT)
+              AND bbox.ymin < CAST(83.1 AS FLOAT) AND bbox.ymax > CAST(41.7 AS FLOAT)"""
+    ).fetchall()
+    assert got == Counter(tuple(r) for r in rows)
+
+
+def test_release_scans_together_hold_every_row_once(spark, odd):
+    from geolake.sources.features import scan_release
+
+    table = read_feature_table(spark, odd, BUILDINGS)
+    releases = [r.release for r in table.select("release").distinct().collect()]
+    scans = [scan_release(table, BUILDINGS, r).withColumn("release", F.lit(r)) for r in releases]
+    union = scans[0]
+    for s in scans[1:]:
+        union = union.unionByName(s)
+    union = union.drop("theme", "type").select(table.columns)
+    assert union.count() == table.count()
+    assert union.exceptAll(table).count() == 0 and table.exceptAll(union).count() == 0
+    empty = scan_release(table, BUILDINGS, "1999-01-01.0")
+    assert empty.count() == 0 and empty.columns[-2:] == ["theme", "type"]
