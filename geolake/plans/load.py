@@ -65,7 +65,7 @@ def replace_table(
     if _uses_v2_catalog(spark, database):
         from pyspark.sql import Observation
 
-        observation = Observation(f"rows_{table}")
+        observation = Observation(f"rows_loaded_{uuid.uuid4().hex}")
         (
             df.observe(observation, F.count(F.lit(1)).alias("rows"))
             .writeTo(f"{database}.{table}")

@@ -8,6 +8,8 @@ written copy-on-write as a new table version, then swapped in atomically (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def merge_into_table(spark: SparkSession, database: str, table: str, source: Dat
     current = read_table(spark, database, table)
     actions = merge_actions(current, source, key)
     # The action counts are observed while the new version is written: one pass.
-    observation = Observation(f"merge_{table}")
+    observation = Observation(f"merge_actions_{uuid.uuid4().hex}")
     names = ("insert", "update", "unchanged", "delete")
     observed = actions.observe(
         observation, *[F.count(F.when(F.col("_action") == name, F.lit(1))).alias(name) for name in names]

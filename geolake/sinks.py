@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def write_parquet(
     ignore and that the next overwrite replaces. An empty DataFrame still produces
     a readable file carrying the full schema.
     """
-    observation = Observation(f"rows_written_{abs(hash(path))}")
+    observation = Observation(f"rows_written_{uuid.uuid4().hex}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode).option("compression", compression)
     if max_records_per_file:
