@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from geolake.model import DEFAULT_REGION, DEFAULT_RELEASE, Dataset, Region, extract_path, publish_uri, resolve_datasets
 from geolake.operators.bbox import filter_region
-from geolake.sinks import list_files, write_parquet
+from geolake.sinks import list_files, path_exists, write_parquet
 from geolake.sources.features import read_feature_table, read_release_folder, scan_release
 
 
@@ -126,6 +126,8 @@ def _write_progress(spark: SparkSession, out_dir: str, dataset: Dataset, key: st
 
 def _progress_record(spark: SparkSession, out_dir: str, dataset: Dataset):
     """The dataset's progress record, or None when it has none."""
+    if path_exists(_progress_path(out_dir, dataset)) is False:
+        return None
     try:
         rows = spark.read.schema(PROGRESS_SCHEMA).json(_progress_path(out_dir, dataset)).collect()
     except AnalysisException:
@@ -248,10 +250,12 @@ def publish_extracts(spark: SparkSession, staging_dir: str, dest_root: str, pref
     Extracts are copied in code-point order of name; the result lists position,
     name, uri and the rows copied. Stale extracts of earlier runs are included.
     """
-    try:
-        names = staged_extract_names(spark, staging_dir)
-    except AnalysisException:
-        names = []
+    names = []
+    if path_exists(staging_dir) is not False:
+        try:
+            names = staged_extract_names(spark, staging_dir)
+        except AnalysisException:
+            names = []
     rows = []
     for position, name in enumerate(names):
         uri = publish_uri(dest_root, prefix, name)

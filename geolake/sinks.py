@@ -64,3 +64,21 @@ def records_per_file(rows: int, total_bytes: int, target_bytes: int = TARGET_FIL
     if rows <= 0 or total_bytes <= 0:
         return None
     return max(1, int(target_bytes * rows / total_bytes))
+
+
+def path_exists(path: str) -> bool | None:
+    """Whether ``path`` exists, asked through Arrow's filesystems; None when Arrow cannot tell.
+
+    Used before reading outputs that may not exist yet, so that a missing folder
+    is not reported by Spark as an analysis error.
+    """
+    import pyarrow.fs as pafs
+
+    uri = "s3://" + path.split("://", 1)[1] if path.startswith(("s3a://", "s3n://")) else path
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    try:
+        fs, inner = pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri)
+        return fs.get_file_info(inner).type != pafs.FileType.NotFound
+    except (OSError, ValueError, TypeError):
+        return None

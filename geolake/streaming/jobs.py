@@ -134,11 +134,13 @@ def stream_count_by_theme(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"count stream failed: {query.exception()}")
+    from geolake.sinks import path_exists
+
     themes = spark.createDataFrame([(d.theme,) for d, _, _ in sources], "theme string")
-    try:
-        totals = spark.read.parquet(out)
-    except Exception:
+    if path_exists(out) is False:
         totals = spark.createDataFrame([], COUNT_SCHEMA)
+    else:
+        totals = spark.read.parquet(out)
     return themes.join(totals, "theme", "left").select("theme", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
 
 
@@ -205,10 +207,11 @@ def stream_region_counts(
     grid = regions.where(region_is_valid()).select("region_id").distinct().select(
         "region_id", F.explode(F.array(*[F.lit(t) for t in themes])).alias("theme")
     )
-    try:
-        totals = spark.read.parquet(out)
-    except Exception:
+    from geolake.sinks import path_exists
+
+    if path_exists(out) is False:
         return grid.select("region_id", "theme", F.lit(0).cast("bigint").alias("cnt"))
+    totals = spark.read.parquet(out)
     return grid.join(totals, ["region_id", "theme"], "left").select(
         "region_id", "theme", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt")
     )

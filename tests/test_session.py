@@ -17,3 +17,11 @@ def test_materialize_round_trips_rows(spark):
     back = materialize(df, "roundtrip")
     assert back.schema.simpleString() == df.schema.simpleString()
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_path_exists(tmp):
+    from geolake.sinks import path_exists
+
+    assert path_exists(tmp) is True
+    assert path_exists(f"{tmp}/missing") is False
+    assert path_exists(f"file:{tmp}") is True
