@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from geolake.model import DEFAULT_REGION, DEFAULT_RELEASE, Dataset, Region, extract_path, publish_uri, resolve_datasets
 from geolake.operators.bbox import filter_region
