@@ -12,12 +12,11 @@ INGESTED_AT = "_ingested_at"
 
 
 def load_time(at: datetime | None = None) -> datetime:
-    """The stamp to use: ``at`` when given, else the current time read once, in UTC."""
+    """The stamp to use: ``at`` when given (naive times are read as UTC), else the current time."""
     stamp = at or datetime.now(timezone.utc)
     if stamp.tzinfo is None:
         stamp = stamp.replace(tzinfo=timezone.utc)
-    # Spark timestamps hold microseconds.
-    return stamp.replace(microsecond=stamp.microsecond)
+    return stamp
 
 
 def stamp_ingestion(df: DataFrame, at: datetime | None = None, column: str = INGESTED_AT) -> DataFrame:
