@@ -38,28 +38,29 @@ def known_height() -> Column:
 
 
 # Attribute groups tried in turn, most specific first; the last is the global median.
-HEIGHT_LEVELS: tuple[tuple[str, ...], ...] = (
-    ("num_floors", "class"),
-    ("num_floors",),
-    ("class", "subtype", "roof_shape"),
-    ("class", "subtype"),
-    ("class",),
-    (),
-)
+# Between the floor-count groups and the rest sits a pooled metres-per-floor rate.
+HEIGHT_LEVELS: tuple[tuple[str, ...], ...] = (("num_floors",), ("floors_known",), ())
 
 
 def latest_buildings(buildings: DataFrame, release: str = DEFAULT_RELEASE) -> DataFrame:
     cols = ["release", "id", "version", "height", "num_floors", "class", "subtype", "roof_shape"]
-    return latest_version(buildings.where(F.col("release") == release).select(*cols))
+    latest = latest_version(buildings.where(F.col("release") == release).select(*cols))
+    return latest.withColumn("floors_known", F.coalesce(F.col("num_floors") > 0, F.lit(False)))
 
 
 def fit_height_model(
-    train: DataFrame, levels: Sequence[tuple[str, ...]] = HEIGHT_LEVELS, min_support: int = 5
+    train: DataFrame, levels: Sequence[tuple[str, ...]] = HEIGHT_LEVELS, min_support: int = 20
 ) -> list[tuple[tuple[str, ...], DataFrame]]:
-    """Median height per attribute group at each level, kept where a group has enough rows."""
+    """Median height per attribute group at each level, kept where a group has enough rows.
+
+    A level named ``("num_floors",)`` only covers buildings with a positive floor
+    count; the pooled median of height per floor (level ``("per_floor",)``) is
+    added after it for floor counts too rare to have their own median.
+    """
     model = []
     for keys in levels:
-        stats = train.groupBy(*keys).agg(
+        rows = train.where(F.col("floors_known")) if keys == ("num_floors",) else train
+        stats = rows.groupBy(*keys).agg(
             F.percentile_approx("height", 0.5, 10_000).alias("median"), F.count(F.lit(1)).alias("n")
         )
         if keys:
@@ -67,6 +68,11 @@ def fit_height_model(
             for k in keys:
                 stats = stats.where(F.col(k).isNotNull())
         model.append((keys, stats.select(*keys, F.col("median").alias(f"m{len(model)}"))))
+        if keys == ("num_floors",):
+            rate = train.where(F.col("floors_known")).agg(
+                F.percentile_approx(F.col("height") / F.col("num_floors"), 0.5, 10_000).alias(f"m{len(model)}")
+            )
+            model.append((("per_floor",), rate))
     return model
 
 
@@ -74,20 +80,24 @@ def predict_height(model: list[tuple[tuple[str, ...], DataFrame]], rows: DataFra
     """Adds ``predicted_height``: the median of the most specific group the row falls in.
 
     Each level is a small table of group medians joined on its attributes; the
-    global median (one number) is the last resort.
+    per-floor rate and the global median (one number each) are constants.
     """
     out = rows
-    names = []
-    fallback = None
+    levels = []
     for index, (keys, stats) in enumerate(model):
-        if keys:
+        if keys == ("per_floor",):
+            rate = stats.first()[0]
+            if rate is not None:
+                levels.append(F.when(F.col("floors_known"), F.col("num_floors") * F.lit(float(rate))))
+        elif keys:
             out = out.join(stats, list(keys), "left")
-            names.append(f"m{index}")
+            name = f"m{index}"
+            levels.append(F.when(F.col("floors_known"), F.col(name)) if keys == ("num_floors",) else F.col(name))
         else:
             fallback = stats.first()[0]
-    levels = [F.col(n) for n in names]
-    if fallback is not None:
-        levels.append(F.lit(float(fallback)))
+            if fallback is not None:
+                levels.append(F.lit(float(fallback)))
+    names = [f"m{i}" for i, (keys, _) in enumerate(model) if keys and keys != ("per_floor",)]
     return out.withColumn("predicted_height", F.coalesce(*levels)).drop(*names)
 
 
