@@ -1,8 +1,9 @@
 """Learning jobs: fill missing building heights, predict place categories, find place hotspots.
 
 Training data is split deterministically by a hash of the id, so a retried task
-or a rerun sees the same split. Height imputation is a back-off model of grouped
-medians (approximate percentiles, fixed memory per group, partial aggregation);
+or a rerun sees the same split. Height imputation is a back-off model of medians
+(per floor count, floors times a pooled height per floor, then by whether floors
+are known; approximate percentiles in fixed memory per group);
 category prediction is multinomial naive Bayes over name tokens, kept as
 (token, label) weight tables and applied with joins; hotspots
 are dense grid cells joined into clusters with connected components.
