@@ -115,8 +115,9 @@ def _progress_path(out_dir: str, dataset: Dataset) -> str:
     return f"{out_dir.rstrip('/')}/_progress/{dataset.name}"
 
 
-def _run_key(dataset: Dataset, release: str, region: Region, sort_within_files: bool) -> str:
-    return f"{dataset.theme}/{dataset.type}|{release}|{region.as_tuple()}|{sort_within_files}"
+def _run_key(source: FeatureSource, dataset: Dataset, release: str, region: Region, sort_within_files: bool) -> str:
+    where = f"{type(source).__name__}:{getattr(source, 'root', '')}"
+    return f"{where}|{dataset.theme}/{dataset.type}|{release}|{region.as_tuple()}|{sort_within_files}"
 
 
 def _write_progress(spark: SparkSession, out_dir: str, dataset: Dataset, key: str, state: str, rows: int | None) -> None:
@@ -154,7 +155,7 @@ def extract_datasets(
     With ``resume``, each dataset records its progress under
     ``{out_dir}/_progress/`` ("started" before its output is replaced, "done" with
     the row count once the output is committed), and a dataset whose record says
-    done for the same release, region and options is not extracted again: a
+    done for the same source, release, region and options is not extracted again: a
     restarted run redoes only the unfinished datasets. A run without ``resume``
     leaves only the extracts, but still marks an existing record "started" before
     replacing that output, so a later resume never trusts a replaced output.
@@ -162,7 +163,7 @@ def extract_datasets(
     resolved = resolve_datasets(datasets)
     results = []
     for position, dataset in enumerate(resolved):
-        key = _run_key(dataset, release, region, sort_within_files)
+        key = _run_key(source, dataset, release, region, sort_within_files)
         record = _progress_record(spark, out_dir, dataset)
         if resume and record is not None and record["state"] == "done" and record["run_key"] == key:
             result = ExtractResult(position, dataset, extract_path(out_dir, dataset), int(record["row_count"]))
