@@ -191,3 +191,29 @@ def test_boundary_chains_match_union_find_on_real_rows(spark, data_root, folder)
     expected = {i: min(g) for g in groups.values() for i in g}
     got = {r.id: r.chain_id for r in queries.connect_boundary_segments(spark, table_dir).collect()}
     assert got == expected
+
+
+def test_named_region_rows_equal_single_region_extracts(spark, odd):
+    from geolake import queries
+    from geolake.model import BUILDINGS, Region
+    from geolake.operators.bbox import filter_region
+    from geolake.sources.features import read_feature_table
+
+    got = queries.extract_by_named_regions(spark, odd)
+    regions = spark.read.parquet(f"{odd}/extract_regions.parquet").collect()
+    buildings = read_feature_table(spark, odd, BUILDINGS).where(F.col("release") == "2025-01-22.0")
+    checked = 0
+    for r in regions:
+        bounds = (r.min_lon, r.min_lat, r.max_lon, r.max_lat)
+        try:
+            region = Region(*bounds)
+        except ValueError:
+            assert got.where(F.col("region_id") == r.region_id).count() == 0
+            continue
+        from collections import Counter
+
+        mine = Counter(tuple(x) for x in got.where(F.col("region_id") == r.region_id).select("id", "version", "class").collect())
+        single = Counter(tuple(x) for x in filter_region(buildings, region).select("id", "version", "class").collect())
+        assert mine == single, r.name
+        checked += 1
+    assert checked >= 20
