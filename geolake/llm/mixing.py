@@ -18,8 +18,11 @@ from geolake.llm.quality_rules import words_of
 _GROUP = 256
 #: Up to this many sources, their targets are broadcast (under 100 bytes each).
 _BROADCAST_SOURCES = 100_000
-#: Stand-in for a null source in joins, paired with a flag.
-_KEY = [F.col("source").isNull().alias("no_source"), F.coalesce("source", F.lit("")).alias("source_key")]
+
+
+def _join_key() -> dict[str, Column]:
+    """Columns that stand for a source in joins: a flag for null and the text."""
+    return {"no_source": F.col("source").isNull(), "source_key": F.coalesce("source", F.lit(""))}
 
 
 def water_fill(sources: DataFrame, budget: Column, max_epochs: float = 2.0) -> DataFrame:
@@ -77,10 +80,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epo
     totals = source_sizes(docs).withColumn("source", F.col("source").cast("string"))
     weighted = totals.join(weights.select(F.col("source").alias("of"), "weight"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     budget = F.lit(float(share)) * F.sum("source_size").over(Window.partitionBy())
-    targets = water_fill(weighted.withColumn("budget", budget), F.col("budget"), max_epochs).select(*_KEY, "source_size", "n_docs", "target")
+    targets = water_fill(weighted.withColumn("budget", budget), F.col("budget"), max_epochs).select(*(c.alias(n) for n, c in _join_key().items()), "source_size", "n_docs", "target")
     if totals.count() <= _BROADCAST_SOURCES:
         targets = F.broadcast(targets)
-    rows = sized.withColumns({"no_source": F.col("source").isNull(), "source_key": F.coalesce("source", F.lit(""))}).join(targets, ["no_source", "source_key"])
+    rows = sized.withColumns(_join_key()).join(targets, ["no_source", "source_key"])
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
     order = F.struct((-F.floor(F.log2(F.col("size") + 1))).alias("scale"), shuffled.alias("at"), "doc_id", "source", "size")
     groups = F.pmod(shuffled, F.ceil(F.col("n_docs") / _GROUP))
