@@ -4,7 +4,8 @@ Two histograms describe a document: the shares of its character classes and the
 shares of its language's commonest words. Both are compared with the language's own
 histograms, summed over the whole corpus, by Jensen-Shannon distance. Markup, symbol
 runs and word lists lie far from running text. Everything here is a DataFrame
-expression; only a few numbers per document leave the pass over the texts.
+expression. The texts are read once: their measures, a few numbers per document, are
+written to the session's checkpoint folder and used both for the sums and for the verdicts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geolake.session import materialize
+
 #: The commonest words of each language.
 COMMON_WORDS = {
     "de": "der die das und in den von zu mit sich auf für ist im dem nicht ein eine als auch",
@@ -115,7 +118,7 @@ def judge_quality(
     words, is compared by characters alone. Repeated rows are judged alike. Further
     columns are ignored. An empty table gives an empty table.
     """
-    measured = text_measures(docs)
+    measured = materialize(text_measures(docs), "text-measures")
     widths = {"characters": len(CHARACTER_CLASSES) + 2, "common_words": 1 + max(len(w.split()) for w in COMMON_WORDS.values())}
     lang = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("").alias("reference")
     sums = [F.sum(F.coalesce(F.get(name, F.lit(i)), F.lit(0.0))).alias(f"{name}_{i}") for name, n in widths.items() for i in range(n)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.llm import mixing, passages, quality_rules
+from geolake.llm import decontamination, mixing, passages, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +27,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often a mix of one and a half times the corpus takes each document, with weights 3, 1, 2 in turn."""
     docs = _table(spark, folder, "documents")
     return mixing.mix_sources(docs, mixing.cycling_weights(docs, (3.0, 1.0, 2.0)))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and from which items."""
+    found = decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    spans, words = F.col("spans"), F.col("n_words")
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"),
+        "n_words",
+        decontamination.hit_words(spans).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated(spans, words).alias("contaminated"),
+    )
