@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.llm import decontamination, mixing, passages, quality_rules
+from geolake.llm import decontamination, line_duplicates, mixing, near_duplicates, passages, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(spans, words).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each document that are like an earlier line of the corpus."""
+    return line_duplicates.find_repeated_lines(_table(spark, folder, "documents"))
