@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.llm import decontamination, line_duplicates, mixing, near_duplicates, passages, quality_rules
+from geolake.llm import decontamination, language_model, line_duplicates, mixing, near_duplicates, passages, quality_classifier, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each document that are like an earlier line of the corpus."""
     return line_duplicates.find_repeated_lines(_table(spark, folder, "documents"))
+
+
+def _id_remainder() -> Column:
+    """The remainder by five of a checksum of the id, which deals documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a network that learned from four fifths of the labels."""
+    labels = _table(spark, folder, "labels").where(_id_remainder() != 0)
+    scores = quality_classifier.score_quality(_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", (_id_remainder() == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from four fifths of them."""
+    scored = language_model.score_texts(_table(spark, folder, "documents"), _id_remainder() != 1)
+    return scored.withColumn("held_out", _id_remainder() == 1)
