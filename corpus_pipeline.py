@@ -9,6 +9,10 @@ from geolake.session import scratch_path
 
 STAGES = [
     ("quality_rules", stages.keep_usual_documents),
+    ("line_dedup", stages.remove_repeated_lines),
+    ("near_dedup", stages.keep_one_of_each_group),
+    ("benchmark_decontamination", stages.remove_benchmark_passages),
+    ("source_mixing", stages.mix_by_source),
 ]
 
 
