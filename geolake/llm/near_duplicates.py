@@ -9,8 +9,8 @@ little more than one visit per shingle.
 
 Documents that agree in a whole band of registers are candidates. Within a band's bucket each is
 first compared with one pivot only, so a bucket of n copies costs n comparisons. Only
-documents of a bucket that are still in different groups afterwards are compared with each other, and
-of those only documents with enough shingles that others have too: the rest can't be similar to any.
+documents of a bucket that are still in different groups afterwards are compared with each other, and of
+those only pairs that can be similar, judging by how many shingles no other text has.
 """
 
 from __future__ import annotations
@@ -94,11 +94,19 @@ def _shingle_rows(width: int):
     return run
 
 
-def _without_partner(texts: DataFrame, width: int, least: float) -> DataFrame:
-    """Ids of texts that have too many shingles found in no other of the texts to be similar to any."""
+def _unique_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """``node, size, own``: each text's number of shingles, and of those found in no other of the texts."""
     rows = texts.mapInArrow(_shingle_rows(width), "doc_id long, size long, shingle long")
-    alone = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "size")).alias("of")).where("n = 1")
-    return alone.groupBy("of.doc_id", "of.size").count().where(F.col("size") - F.col("count") < least * F.col("size")).select("doc_id")
+    once = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "size")).alias("of"))
+    counted = once.where("n = 1").groupBy(F.col("of.doc_id").alias("node")).agg(F.count("*").alias("own"))
+    sizes = rows.groupBy(F.col("doc_id").alias("node")).agg(F.any_value("size").alias("size"))
+    return sizes.join(counted, "node", "left").select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
+
+
+def _in_several_groups(placed: DataFrame) -> DataFrame:
+    """The rows of buckets that hold documents of more than one group."""
+    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.min("size").alias("least_size")).where("a != b")
+    return placed.join(split.select("key", "least_size"), "key")
 
 
 def _similar(width: int, least: float):
@@ -152,14 +160,17 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, least: float = 0.8,
     nodes = shared.select("node").distinct()
     groups = materialize(connected_components(nodes, links), "groups")
 
-    placed = shared.join(groups, "node").select("key", "node", "component")
-    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
-    apart = placed.join(split, "key", "left_semi")
-    open_texts = candidates.join(apart.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    lonely = _without_partner(open_texts, width, least)
-    apart = materialize(apart.join(lonely, apart["node"] == lonely["doc_id"], "left_anti"), "open-buckets")
-    other = apart.select("key", F.col("node").alias("v"), F.col("component").alias("other"))
-    rest = apart.withColumnRenamed("node", "u").join(other, "key").where("component < other").select("u", "v").distinct()
+    # Two texts share none of the shingles that only one of them has. That bounds their similarity, and
+    # most documents that are still apart can't reach it with any other text of their bucket.
+    placed = _in_several_groups(shared.join(groups, "node").select("key", "node", "component", F.lit(0).alias("size"))).drop("size", "least_size")
+    open_texts = candidates.join(placed.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sized = _in_several_groups(materialize(placed.join(_unique_shingles(open_texts, width), "node"), "open-buckets"))
+    in_reach = sized.where(F.col("size") - F.col("own") >= least * (F.col("least_size") + F.col("own"))).drop("least_size")
+    apart = materialize(_in_several_groups(in_reach), "documents-apart")
+    u, v = apart.alias("u"), apart.alias("v")
+    reach = lambda x, y: F.col(f"{x}.size") - F.col(f"{x}.own") >= least * (F.col(f"{y}.size") + F.col(f"{x}.own"))
+    rest = u.join(v, (F.col("u.key") == F.col("v.key")) & (F.col("u.component") < F.col("v.component")) & reach("u", "v") & reach("v", "u"))
+    rest = rest.select(F.col("u.node").alias("u"), F.col("v.node").alias("v")).distinct()
     more = materialize(similar_pairs(rest, candidates, width, least), "more-links")
     groups = connected_components(nodes, links.unionByName(more))
 
