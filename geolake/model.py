@@ -114,3 +114,13 @@ def extract_path(out_dir: str, dataset: Dataset) -> str:
 def publish_uri(root: str, prefix: str, name: str) -> str:
     """Destination of a published file: root, then the prefix without outer slashes, then name."""
     return join_path(root, prefix.strip("/"), name)
+
+
+def quote(name: str) -> str:
+    """An SQL identifier in backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def qualified(database: str, table: str) -> str:
+    """A table's full name; dots in ``database`` part the catalog from the namespace."""
+    return ".".join(quote(part) for part in database.split(".")) + "." + quote(table)

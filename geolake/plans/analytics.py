@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from geolake.functions.text import normalized
 from geolake.model import DEFAULT_REGION, DEFAULT_RELEASE, Dataset, Region
 from geolake.operators.bbox import filter_region
-from geolake.operators.parallelism import spread_for_python
 from geolake.operators.quality import latest_version
 from geolake.plans.reports import union_all
 
@@ -102,7 +101,7 @@ def place_name_search(places: DataFrame, query: str, release: str = DEFAULT_RELE
         raise ValueError("search text is empty after normalisation")
     named = places.where(F.col("release") == release).select("id", F.col("names.primary").alias("name")).where(F.col("name").isNotNull())
     # Match first, then drop repeats: only matching rows are shuffled.
-    return spread_for_python(named).where(normalized("name").contains(needle)).distinct()
+    return named.where(normalized("name").contains(needle)).distinct()
 
 
 def places_by_locality(places: DataFrame, release: str = DEFAULT_RELEASE) -> DataFrame:
@@ -150,8 +149,13 @@ def height_quantiles(
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``; repeatable per seed."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    ``df`` reads files. A row is kept by a hash of the seed, its file's name and its place in
+    the file, so the same files and seed give the same rows however they are split.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    return df.where(drawn < F.lit(int(fraction * (1 << 32)))).select(*df.columns)
 
 
 def late_source_updates(features: Sequence[tuple[Dataset, DataFrame]]) -> DataFrame:

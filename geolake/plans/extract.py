@@ -155,7 +155,7 @@ def extract_datasets(
     With ``resume``, each dataset records its progress under
     ``{out_dir}/_progress/`` ("started" before its output is replaced, "done" with
     the row count once the output is committed), and a dataset whose record says
-    done for the same source, release, region and options is not extracted again: a
+    done for the same source, release, region and options, and whose output is still there, is not extracted again: a
     restarted run redoes only the unfinished datasets. A run without ``resume``
     leaves only the extracts, but still marks an existing record "started" before
     replacing that output, so a later resume never trusts a replaced output.
@@ -165,7 +165,8 @@ def extract_datasets(
     for position, dataset in enumerate(resolved):
         key = _run_key(source, dataset, release, region, sort_within_files)
         record = _progress_record(spark, out_dir, dataset)
-        if resume and record is not None and record["state"] == "done" and record["run_key"] == key:
+        written = path_exists(extract_path(out_dir, dataset)) is not False
+        if resume and written and record is not None and record["state"] == "done" and record["run_key"] == key:
             result = ExtractResult(position, dataset, extract_path(out_dir, dataset), int(record["row_count"]))
         else:
             tracked = resume or record is not None
@@ -255,8 +256,9 @@ def publish_extracts(spark: SparkSession, staging_dir: str, dest_root: str, pref
     if path_exists(staging_dir) is not False:
         try:
             names = staged_extract_names(spark, staging_dir)
-        except AnalysisException:
-            names = []
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     rows = []
     for position, name in enumerate(names):
         uri = publish_uri(dest_root, prefix, name)

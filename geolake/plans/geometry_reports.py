@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from geolake.functions.geometry import decode_geometry, geodesic_area, geometry_extent, geometry_to_wkt, geometry_type
 from geolake.model import Dataset
-from geolake.operators.parallelism import spread_for_python
 from geolake.plans.reports import union_all
 
 # Tolerance in degrees when testing that a stored box encloses its geometry.
@@ -22,20 +21,20 @@ BOX_TOLERANCE = 1e-5
 
 def decoded(df: DataFrame) -> DataFrame:
     """id, release, geom_type, dims, coords (sequences of points) and part index per sequence."""
-    d = spread_for_python(df.select("id", "release", "geometry")).select("id", "release", decode_geometry("geometry").alias("g"))
+    d = df.select("id", "release", "geometry").select("id", "release", decode_geometry("geometry").alias("g"))
     return d.select("id", "release", "g.geom_type", "g.dims", "g.coords", "g.part")
 
 
 def with_wkt(df: DataFrame) -> DataFrame:
     """id, release and the geometry as well-known text."""
-    rows = spread_for_python(df.select("id", "release", "geometry"))
+    rows = df.select("id", "release", "geometry")
     return rows.select("id", "release", geometry_to_wkt("geometry").alias("wkt_geom"))
 
 
 def geometry_type_counts(features: Sequence[tuple[Dataset, DataFrame]]) -> DataFrame:
     """Rows per dataset and geometry type (``INVALID`` for malformed bytes, NULL for NULL)."""
     frames = [
-        spread_for_python(df.select("geometry"))
+        df.select("geometry")
         .select(geometry_type("geometry").alias("geom_type"))
         .groupBy("geom_type")
         .agg(F.count(F.lit(1)).alias("cnt"))
@@ -54,7 +53,7 @@ def bbox_geometry_mismatch(features: Sequence[tuple[Dataset, DataFrame]], tolera
         finite = F.lit(True)
         for col in fields.values():
             finite = finite & col.isNotNull() & ~F.isnan(col)
-        rows = spread_for_python(df.where(F.col("geometry").isNotNull() & finite).select("id", "release", "bbox", "geometry"))
+        rows = df.where(F.col("geometry").isNotNull() & finite).select("id", "release", "bbox", "geometry")
         rows = rows.select("id", "release", *[c.alias(n) for n, c in fields.items()], geometry_extent("geometry").alias("e"))
         rows = rows.where(F.col("e").isNotNull()).select("id", "release", "xmin", "xmax", "ymin", "ymax", "e.*")
         x0, x1 = F.col("xmin").cast("double"), F.col("xmax").cast("double")
@@ -71,13 +70,13 @@ def bbox_geometry_mismatch(features: Sequence[tuple[Dataset, DataFrame]], tolera
 
 def footprint_area(buildings: DataFrame) -> DataFrame:
     """id, release and the footprint's ground area in square metres on WGS-84."""
-    rows = spread_for_python(buildings.select("id", "release", "geometry"))
+    rows = buildings.select("id", "release", "geometry")
     return rows.select("id", "release", geodesic_area("geometry").alias("area_m2"))
 
 
 def flat_places(places: DataFrame) -> DataFrame:
     """Places as flat rows: id, name, category, confidence and WKT geometry."""
-    return spread_for_python(places.select("id", "names", "categories", "confidence", "geometry")).select(
+    return places.select("id", "names", "categories", "confidence", "geometry").select(
         "id",
         F.col("names.primary").alias("name"),
         F.col("categories.primary").alias("category"),
@@ -110,7 +109,7 @@ def footprint_area_by_class(buildings: DataFrame, release: str | None = None, re
 
     inside = filter_region(buildings.where(F.col("release") == (release or DEFAULT_RELEASE)), region or DEFAULT_REGION)
     latest = latest_version(inside.select("release", "id", "version", "class", "geometry"))
-    areas = spread_for_python(latest).select("id", "class", geodesic_area("geometry").alias("area"))
+    areas = latest.select("id", "class", geodesic_area("geometry").alias("area"))
     return areas.groupBy("class").agg(
         F.count(F.lit(1)).alias("buildings"),
         F.count("area").alias("with_area"),

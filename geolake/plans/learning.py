@@ -259,7 +259,7 @@ def place_category_classifier(places: DataFrame, release: str = DEFAULT_RELEASE,
 def place_hotspots(
     places: DataFrame,
     cell_degrees: float = 0.1,
-    min_places: int = 3,
+    min_places: int = 1,
     release: str = DEFAULT_RELEASE,
     region: Region = DEFAULT_REGION,
 ) -> DataFrame:

@@ -19,18 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geolake.model import qualified, quote
 from geolake.operators.stamp import load_time, stamp_ingestion
 from geolake.sinks import TARGET_FILE_BYTES, files_bytes, records_per_file, write_parquet
 
 
-def quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def qualified(database: str, table: str) -> str:
-    return ".".join(quote(part) for part in database.split(".")) + "." + quote(table)
-
-
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the namespace if it is absent, optionally at an explicit location."""
     statement = f"CREATE DATABASE IF NOT EXISTS {'.'.join(quote(p) for p in database.split('.'))}"

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolake.operators.quality import comparable_row
-from geolake.plans.load import _uses_v2_catalog, qualified, replace_table
+from geolake.model import qualified
+from geolake.plans.load import _uses_v2_catalog, replace_table
 from geolake.sources.features import read_table
 
 

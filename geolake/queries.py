@@ -11,6 +11,7 @@ return what was written, read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,10 @@ def _new_database(prefix: str = "maps") -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def build_loaded_tables(spark: SparkSession, sf_dir: str) -> str:
-    """Extract the default datasets for the default region and load them; return the database."""
+def build_loaded_tables(spark: SparkSession, sf_dir: str, datasets: Sequence[Dataset] = ()) -> str:
+    """Extract the given datasets, or all default ones, for the default region and load them; return the database."""
     work = scratch_path(spark, "load")
-    results = extract_plans.extract_datasets(spark, _source(sf_dir), f"{work}/extracts")
+    results = extract_plans.extract_datasets(spark, _source(sf_dir), f"{work}/extracts", datasets)
     database = _new_database()
     load_plans.load_tables(
         spark, [(r.dataset, r.path, r.row_count) for r in results], database, database_location=f"{work}/warehouse"
@@ -141,13 +142,13 @@ def count_by_theme(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def preview_places(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to 100 loaded places with name, category, confidence and WKT geometry."""
-    database = build_loaded_tables(spark, sf_dir)
+    database = build_loaded_tables(spark, sf_dir, [PLACES])
     return reports.preview_places(read_table(spark, database, PLACES.name))
 
 
 def preview_buildings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to 100 loaded buildings with height, floors, class and WKT geometry."""
-    database = build_loaded_tables(spark, sf_dir)
+    database = build_loaded_tables(spark, sf_dir, [BUILDINGS])
     return reports.preview_buildings(read_table(spark, database, BUILDINGS.name))
 
 
@@ -198,17 +199,24 @@ def crawl_raw_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Schemas of crawled catalog tables after adding the newly seen columns of the default release."""
+    """Add the newly seen columns of the default release to the crawled catalog tables; return their schemas."""
     from geolake.plans import catalog
 
-    return catalog.merge_new_columns(_listing(spark, sf_dir), _catalog_columns(spark, sf_dir))
+    columns = _catalog_columns(spark, sf_dir)
+    merged = materialize(catalog.merge_new_columns(_listing(spark, sf_dir), columns), "merged-columns")
+    work, database = scratch_path(spark, "crawl"), _new_database("crawl")
+    catalog.recreate_crawled(spark, columns, database, f"{work}/storage", f"{work}/warehouse")
+    catalog.apply_new_columns(spark, merged, database)
+    return merged
 
 
 def report_vanished_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Crawled tables whose source objects are no longer listed."""
+    """Crawled tables whose source objects are no longer listed; each is also logged."""
     from geolake.plans import catalog
 
-    return catalog.report_vanished_sources(_listing(spark, sf_dir), _catalog_columns(spark, sf_dir))
+    vanished = materialize(catalog.report_vanished_sources(_listing(spark, sf_dir), _catalog_columns(spark, sf_dir)), "vanished-sources")
+    catalog.log_vanished_sources(vanished)
+    return vanished
 
 
 def register_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -447,7 +455,8 @@ def ingestion_stamp(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def list_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tables of a new database after loading the extracts and crawling their published copies."""
-    from geolake.plans.load import register_external_table
+    from geolake.plans import catalog
+    from geolake.sources.listing import list_storage
 
     work = scratch_path(spark, "catalog")
     database = _new_database()
@@ -459,8 +468,8 @@ def list_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
         database,
         database_location=f"{work}/warehouse",
     )
-    for r in rows:
-        register_external_table(spark, database, f"raw_{r['theme']}_{r['type']}", r["uri"])
+    crawl = catalog.crawl_raw_extracts(list_storage(spark, f"{work}/bucket"))
+    catalog.register_crawled(spark, crawl, database, work)
     return load_plans.list_tables(spark, database)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,8 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``SparkContext.getCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting). When neither is set, as in a local session,
-    a fresh folder is created and registered so that later calls agree.
+    ``spark.checkpoint.dir`` setting). When neither is set, a local session gets a
+    fresh folder, registered so that later calls agree; on a cluster that is an error,
+    because executors don't see each other's disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="geolake-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.model import DEFAULT_RELEASE, Dataset, join_path
+from geolake.model import DEFAULT_RELEASE, Dataset, join_path, qualified
 
 
 def feature_table_path(root: str, dataset: Dataset) -> str:
@@ -45,18 +45,14 @@ def read_release_folder(spark: SparkSession, root: str, dataset: Dataset, releas
     """Read a dataset from the partitioned layout ``release/{release}/theme={t}/type={y}``.
 
     Only the dataset's leaf folder is listed, so other themes are neither scanned nor
-    used for schema inference; ``basePath`` keeps ``theme`` and ``type`` as columns.
+    used for schema inference; ``basePath`` keeps ``theme`` and ``type`` as columns. Columns
+    that only some files have are kept, with NULL elsewhere; a column with two types is an error that names it.
     """
     base = release_folder(root, release)
     leaf = join_path(base, f"theme={dataset.theme}", f"type={dataset.type}")
-    return spark.read.option("basePath", base).parquet(leaf)
-
-
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published extract (a file or a folder of part files) with its inferred schema."""
-    return spark.read.parquet(path)
+    return spark.read.option("basePath", base).option("mergeSchema", "true").parquet(leaf)
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Read a catalog table or view by name."""
-    return spark.table(f"`{database}`.`{table}`")
+    """Read a catalog table or view by name; ``database`` may start with a catalog's name."""
+    return spark.table(qualified(database, table))
