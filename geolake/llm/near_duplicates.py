@@ -10,7 +10,7 @@ little more than one visit per shingle.
 Documents that agree in a whole band of registers are candidates. Within a band's bucket each is
 first compared with one pivot only, so a bucket of n copies costs n comparisons. Only
 documents of a bucket that are still in different groups afterwards are compared with each other, and of
-those only pairs that can be similar, judging by how many shingles no other text has.
+those only pairs that share one of their rarest shingles, as similar texts must.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geolake.llm.words import Words, mix, split_words, text_slices, window_hashes, window_starts
@@ -94,19 +94,23 @@ def _shingle_rows(width: int):
     return run
 
 
-def _unique_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """``node, size, own``: each text's number of shingles, and of those found in no other of the texts."""
-    rows = texts.mapInArrow(_shingle_rows(width), "doc_id long, size long, shingle long")
-    once = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "size")).alias("of"))
-    counted = once.where("n = 1").groupBy(F.col("of.doc_id").alias("node")).agg(F.count("*").alias("own"))
-    sizes = rows.groupBy(F.col("doc_id").alias("node")).agg(F.any_value("size").alias("size"))
-    return sizes.join(counted, "node", "left").select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
+def can_match(least: float) -> Column:
+    """Whether two sets can be similar if a shared element, at ``place`` and ``place_v`` of them in order, is the first they share."""
+    size, size_v = F.col("size"), F.col("size_v")
+    common = least / (1 + least) * (size + size_v) - 1e-9
+    return (F.least(size - F.col("place"), size_v - F.col("place_v")) >= common) & (F.least(size, size_v) >= least * F.greatest(size, size_v))
 
 
-def _in_several_groups(placed: DataFrame) -> DataFrame:
-    """The rows of buckets that hold documents of more than one group."""
-    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.min("size").alias("least_size")).where("a != b")
-    return placed.join(split.select("key", "least_size"), "key")
+def _pairs_apart(texts: DataFrame, groups: DataFrame, width: int, least: float) -> DataFrame:
+    """Pairs ``u, v`` of texts in different groups that share a shingle early enough to be similar, rare shingles first."""
+    rows = materialize(texts.mapInArrow(_shingle_rows(width), "doc_id long, size long, shingle long"), "shingles-apart")
+    counted = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "shingle")) - 1
+    prefixes = counted.withColumn("place", place).where((F.col("n") > 1) & (F.col("place") <= (1 - least) * F.col("size") + 1e-9))
+    prefixes = materialize(prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id"), "prefixes-apart")
+    others = prefixes.select("shingle", *(F.col(c).alias(f"{c}_v") for c in ("doc_id", "size", "place", "component")))
+    pairs = prefixes.join(others, "shingle").where((F.col("component") < F.col("component_v")) & can_match(least))
+    return pairs.select(F.col("doc_id").alias("u"), F.col("doc_id_v").alias("v")).distinct()
 
 
 def _similar(width: int, least: float):
@@ -160,17 +164,10 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, least: float = 0.8,
     nodes = shared.select("node").distinct()
     groups = materialize(connected_components(nodes, links), "groups")
 
-    # Two texts share none of the shingles that only one of them has. That bounds their similarity, and
-    # most documents that are still apart can't reach it with any other text of their bucket.
-    placed = _in_several_groups(shared.join(groups, "node").select("key", "node", "component", F.lit(0).alias("size"))).drop("size", "least_size")
-    open_texts = candidates.join(placed.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sized = _in_several_groups(materialize(placed.join(_unique_shingles(open_texts, width), "node"), "open-buckets"))
-    in_reach = sized.where(F.col("size") - F.col("own") >= least * (F.col("least_size") + F.col("own"))).drop("least_size")
-    apart = materialize(_in_several_groups(in_reach), "documents-apart")
-    u, v = apart.alias("u"), apart.alias("v")
-    reach = lambda x, y: F.col(f"{x}.size") - F.col(f"{x}.own") >= least * (F.col(f"{y}.size") + F.col(f"{x}.own"))
-    rest = u.join(v, (F.col("u.key") == F.col("v.key")) & (F.col("u.component") < F.col("v.component")) & reach("u", "v") & reach("v", "u"))
-    rest = rest.select(F.col("u.node").alias("u"), F.col("v.node").alias("v")).distinct()
+    placed = shared.join(groups, "node")
+    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
+    apart = placed.join(split, "key", "left_semi").select(F.col("node").alias("doc_id")).distinct()
+    rest = _pairs_apart(candidates.join(apart, "doc_id", "left_semi"), groups, width, least)
     more = materialize(similar_pairs(rest, candidates, width, least), "more-links")
     groups = connected_components(nodes, links.unionByName(more))
 
