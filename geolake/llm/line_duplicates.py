@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geolake.llm.near_duplicates import shingles, similar_pairs
+from geolake.llm.near_duplicates import can_match, shingles, similar_pairs
 from geolake.llm.words import mix, split_words, text_slices
 from geolake.session import materialize
 
@@ -140,14 +140,12 @@ def repeated_line_numbers(docs: DataFrame, width: int = 5, least: float = 0.8) -
     # Each line is first compared with the earliest line of each of its tokens, then those without a match with all others.
     lead = shared.groupBy("token").agg(F.min(F.struct("first", "line_key", "size", "place")).alias("lead"))
     leads = shared.join(lead, "token").select("line_key", "first", "size", "place", F.col("lead.first").alias("first_v"), F.col("lead.line_key").alias("v"), F.col("lead.size").alias("size_v"), F.col("lead.place").alias("place_v"))
-    common = least / (1 + least) * (F.col("size") + F.col("size_v"))
-    fits = (F.col("first_v") < F.col("first")) & (F.least(F.col("size") - F.col("place"), F.col("size_v") - F.col("place_v")) + F.least("place", "place_v") >= common - 1e-9)
-    fits &= F.least("size", "size_v") >= least * F.greatest("size", "size_v")
+    fits = (F.col("first_v") < F.col("first")) & can_match(least)
     pairs = lambda rows: rows.where(fits).select(F.col("line_key").alias("u"), "v").distinct()
-    matched = materialize(_matches(pairs(leads), line_texts, width, least), "matched-lines")
+    tried = materialize(pairs(leads), "tried-lines")
+    matched = materialize(_matches(tried, line_texts, width, least), "matched-lines")
     unmatched = shared.join(matched, "line_key", "left_anti")
     others = shared.select("token", F.col("line_key").alias("v"), F.col("first").alias("first_v"), F.col("size").alias("size_v"), F.col("place").alias("place_v"))
-    tried = pairs(leads)
     rest = pairs(unmatched.join(others, "token")).join(tried, ["u", "v"], "left_anti")
     matched = matched.unionByName(_matches(rest, line_texts, width, least))
 
