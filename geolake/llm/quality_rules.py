@@ -33,10 +33,9 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACES), "")
 
 
-def _window_hashes(words: Column) -> Column:
-    at = lambda i, k: F.get(words, i + k)
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), lambda i: F.xxhash64(*(at(i, k) for k in range(_WINDOW))))
-    return F.when(F.size(words) >= _WINDOW, hashes).otherwise(F.array().cast("array<bigint>"))
+def _pair_hashes(left: Column, right: Column, distance: int) -> Column:
+    """A hash of each value of ``left`` and the value of ``right`` that lies ``distance`` places on."""
+    return F.zip_with(left, F.slice(right, F.lit(distance + 1), F.size(right)), lambda x, y: F.xxhash64(x, y))
 
 
 def _covered(starts: Column) -> Column:
@@ -50,44 +49,62 @@ def _covered(starts: Column) -> Column:
     return F.aggregate(starts, zero, add, lambda x: x["total"])
 
 
+def _times_found(words: Column, found: Column) -> Column:
+    """How often each of ``words`` is in the text ``found``, where each word stands between bars."""
+    barred = lambda word: F.concat(F.lit("|"), word, F.lit("|"))
+    left = lambda word: F.octet_length(F.replace(found, barred(word), F.lit("")))
+    return F.transform(words, lambda word: (F.octet_length(found) - left(word)) / F.octet_length(barred(word)))
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """``doc_id, lang`` and what the rules need to know of each text: counts and the two histograms."""
-    common = F.create_map(*(x for lang, words in COMMON_WORDS.items() for x in (F.lit(lang), F.array(*map(F.lit, words.split())))))
+    common = F.create_map(*(F.lit(x) for item in COMMON_WORDS.items() for x in item))[F.col("lang")]
     text = F.coalesce("text", F.lit(""))
-    split = docs.select("doc_id", "lang", text.alias("text"), words_of(text).alias("words"))
-    hashed = split.select("*", _window_hashes(F.col("words")).alias("hashes"), F.coalesce(common[F.col("lang")], F.array().cast("array<string>")).alias("common"))
-    repeats = F.size(F.array_distinct("hashes")) < F.size("hashes")
-    placed = F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    split = docs.select("doc_id", "lang", text.alias("text"), words_of(text).alias("words"), F.coalesce(common, F.lit("")).alias("common"))
+    any_common = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.replace("common", F.lit(" "), F.lit("|")), F.lit(r")(?![^\x20\x09-\x0D])"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counted = hashed.select(
-        "*",
-        F.when(repeats, placed).alias("placed"),
+    counted = split.select(
+        "doc_id",
+        "lang",
+        F.size("words").alias("n_words"),
+        F.length(F.array_join("words", "")).alias("word_chars"),
+        F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
         lines.alias("lines"),
-        F.filter(F.transform("words", F.lower), lambda w: F.array_contains("common", w)).alias("hits"),
+        F.when(F.col("common") != "", F.split("common", " ")).otherwise(F.array().cast("array<string>")).alias("common"),
+        F.when(F.col("common") != "", F.regexp_extract_all(F.lower("text"), any_common, F.lit(0))).otherwise(F.array().cast("array<string>")).alias("hits"),
         *(F.length(F.regexp_replace("text", kind, "")).alias(f"without_{name}") for name, kind in CHARACTER_CLASSES.items()),
+        F.length(F.regexp_replace("text", "[#*$%&|<>]+", "")).alias("without_symbols"),
         F.length("text").alias("n_chars"),
     )
+    # Windows of five words from pairs of pairs and a last word.
+    pairs = counted.withColumn("pairs", _pair_hashes(F.col("hashes"), F.col("hashes"), 1))
+    fours = pairs.withColumn("fours", _pair_hashes(F.col("pairs"), F.col("pairs"), 2))
+    windows = F.slice(_pair_hashes(F.col("fours"), F.col("hashes"), 4), F.lit(1), F.greatest(F.col("n_words") - _WINDOW + 1, F.lit(0)))
+    windowed = fours.withColumn("windows", windows).drop("hashes", "pairs", "fours")
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    found = F.concat(F.lit("|"), F.array_join("hits", "||"), F.lit("|"))
+    compared = windowed.select("*", F.when(repeats, placed).alias("placed"), found.alias("found")).drop("windows")
     same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
     twice = F.filter("placed", lambda x, i: same(x, F.get("placed", i - 1)) | same(x, F.get("placed", i + 1)))
-    word_chars = F.length(F.array_join("words", ""))
     classes = [F.col("n_chars") - F.col(f"without_{name}") for name in CHARACTER_CLASSES]
     known = sum(classes[1:], classes[0])
-    return counted.select(
+    return compared.select(
         "doc_id",
         "lang",
-        F.size("words").cast("long").alias("n_words"),
-        word_chars.cast("long").alias("word_chars"),
-        (F.col("n_chars") - F.length(F.regexp_replace("text", "[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
+        F.col("n_words").cast("long"),
+        F.col("word_chars").cast("long"),
+        F.col("n_chars").cast("long"),
+        (F.col("n_chars") - F.col("without_symbols")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(repeats, _covered(F.sort_array(F.transform(twice, lambda x: x["at"])))).otherwise(0).cast("long").alias("n_repeat_words"),
-        F.array(*classes, F.col("n_chars") - word_chars, word_chars - known).cast("array<double>").alias("characters"),
-        F.concat(F.transform("common", lambda c: F.size(F.filter("hits", lambda h: h == c))), F.array(F.size("words") - F.size("hits"))).cast("array<double>").alias("common_words"),
+        F.when(F.col("placed").isNotNull(), _covered(F.sort_array(F.transform(twice, lambda x: x["at"])))).otherwise(0).cast("long").alias("n_repeat_words"),
+        F.array(*classes, F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - known).cast("array<double>").alias("characters"),
+        F.concat(_times_found(F.col("common"), F.col("found")), F.array((F.col("n_words") - F.size("hits")).cast("double"))).alias("common_words"),
     )
 
 
-def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + F.greatest(x, F.lit(0.0)))
-    return F.transform(counts, lambda x: F.when(total > 0, F.greatest(x, F.lit(0.0)) / total).otherwise(0.0))
+def _shares(counts: Column, total: Column) -> Column:
+    return F.transform(counts, lambda x: F.when(total > 0, x / total).otherwise(0.0))
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -120,15 +137,17 @@ def judge_quality(
     """
     measured = materialize(text_measures(docs), "text-measures")
     widths = {"characters": len(CHARACTER_CLASSES) + 2, "common_words": 1 + max(len(w.split()) for w in COMMON_WORDS.values())}
+    totals = {"characters": F.col("n_chars"), "common_words": F.col("n_words")}
     lang = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("").alias("reference")
     sums = [F.sum(F.coalesce(F.get(name, F.lit(i)), F.lit(0.0))).alias(f"{name}_{i}") for name, n in widths.items() for i in range(n)]
     # One row for each language of COMMON_WORDS and one for all others, so it is always small enough to broadcast.
-    references = measured.groupBy(lang).agg(*sums).select("reference", *(_shares(F.array(*(f"{name}_{i}" for i in range(n)))).alias(f"usual_{name}") for name, n in widths.items()))
+    references = measured.groupBy(lang).agg(*sums, *(F.sum(total).alias(f"{name}_total") for name, total in totals.items()))
+    references = references.select("reference", *(_shares(F.array(*(f"{name}_{i}" for i in range(n))), F.col(f"{name}_total")).alias(f"usual_{name}") for name, n in widths.items()))
     judged = measured.select("*", lang).join(F.broadcast(references), "reference", "left")
     distance = judged.select(
         "*",
-        js_distance(_shares(F.col("characters")), F.col("usual_characters")).alias("character_distance"),
-        F.when(F.size("common_words") > 1, js_distance(_shares(F.col("common_words")), F.slice("usual_common_words", F.lit(1), F.size("common_words")))).otherwise(0.0).alias("word_distance"),
+        js_distance(_shares(F.col("characters"), totals["characters"]), F.col("usual_characters")).alias("character_distance"),
+        F.when(F.size("common_words") > 1, js_distance(_shares(F.col("common_words"), totals["common_words"]), F.slice("usual_common_words", F.lit(1), F.size("common_words")))).otherwise(0.0).alias("word_distance"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     usual = (F.col("n_words") < judged_words) | (
