@@ -35,12 +35,23 @@ def comparable(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StructType):
         if not any(_has_map(f.dataType) for f in dtype.fields):
             return col
-        return F.struct(*[comparable(col.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields])
+        return F.when(col.isNotNull(), F.struct(*[comparable(col.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]))
     if isinstance(dtype, T.ArrayType) and _has_map(dtype.elementType):
         return F.transform(col, lambda x: comparable(x, dtype.elementType))
     return col
 
 
+def restored(col: Column, dtype: T.DataType) -> Column:
+    """The value of type ``dtype`` that :func:`comparable` turned into ``col``."""
+    if isinstance(dtype, T.MapType):
+        return F.map_from_entries(col)
+    if isinstance(dtype, T.StructType) and _has_map(dtype):
+        return F.when(col.isNotNull(), F.struct(*[restored(col.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]))
+    if isinstance(dtype, T.ArrayType) and _has_map(dtype):
+        return F.transform(col, lambda x: restored(x, dtype.elementType))
+    return col
+
+
 def _has_map(dtype: T.DataType) -> bool:
     if isinstance(dtype, T.MapType):
         return True
@@ -77,7 +88,7 @@ def validate_rows(df: DataFrame, repeats_per_task: int = 100_000) -> DataFrame:
 
     Box and geometry checks are row-local. Exact copies are found by grouping on
     all columns, with a partial count per task so copies collapse before the
-    shuffle; of n equal rows passing the checks one stays valid and n-1 are
+    shuffle, which each distinct row crosses once (-0.0 comes back as the equal 0.0); of n equal rows passing the checks one stays valid and n-1 are
     quarantined as ``repeat`` (equal rows failing a check all keep that check). A group of copies may be huge, so its repeats are
     not emitted by the one task that owns the group: the group is cut into chunks
     of at most ``repeats_per_task`` rows, the chunk descriptors are spread over
@@ -91,18 +102,14 @@ def validate_rows(df: DataFrame, repeats_per_task: int = 100_000) -> DataFrame:
         .when(F.col("geometry").isNull(), "null_geometry")
         .when(~is_valid_geometry("geometry"), "bad_geometry")
     )
-    checked = df.withColumn("reason", reason)
+    types = {c: df.schema[c].dataType for c in df.columns}
+    checked = df.select(reason.alias("_reason"), *[comparable(F.col(c), t).alias(c) for c, t in types.items()])
     # One grouping over all rows: copies of a failing row keep its reason, copies
     # of a passing row become one valid row and n-1 repeats.
-    key = F.struct(F.col("reason"), comparable_row(df, df.columns))
-    groups = checked.groupBy(key.alias("_key")).agg(
-        F.first(F.struct(*df.columns)).alias("_row"),
-        F.first("reason").alias("_reason"),
-        F.count(F.lit(1)).alias("_n"),
-    )
+    groups = checked.groupBy("_reason", *df.columns).agg(F.count(F.lit(1)).alias("_n"))
     # The first rows and the repeats both read the groups; materialise them once
     # as a compressed table in the session's shared checkpoint folder.
-    flat = groups.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns], "_reason", "_n")
+    flat = groups.select(*[restored(F.col(c), t).alias(c) for c, t in types.items()], "_reason", "_n")
     groups = materialize(flat, "validation-groups")
     columns = [F.col(c) for c in df.columns]
     first = groups.select(*columns, F.col("_reason").alias("reason"))

@@ -9,7 +9,7 @@ the two are equi-joined on the cell, the exact overlap test is applied, and each
 pair is kept only in the one cell holding the low corner of the overlap, so a
 pair is never emitted twice and needs no later distinct. The exploded region
 side is counted first (regions are a small dimension table, so this is cheap):
-it is broadcast only when it holds at most ``broadcast_cells`` rows; beyond
+it is broadcast only when it takes at most ``broadcast_bytes`` bytes; beyond
 that bound the same plan runs as a sort-merge join and AQE splits hot cells
 (such as a dense city) across tasks. The count matters because the optimizer's
 size estimate does not include the explode fan-out (one world-sized region is
@@ -78,7 +78,7 @@ def features_in_regions(
     regions: DataFrame,
     cell_degrees: float = 1.0,
     region_columns: tuple[str, ...] = ("region_id", "name"),
-    broadcast_cells: int = 2_000_000,
+    broadcast_bytes: int = 256 << 20,
     coarse_degrees: float = 30.0,
     max_fine_cells: int = 64,
 ) -> DataFrame:
@@ -145,8 +145,9 @@ def features_in_regions(
             .withColumn("_cy", F.explode(F.sequence(_cell(F.col("_ry0"), size, *WORLD_Y), _cell(F.col("_ry1"), size, *WORLD_Y))))
         )
     regs = levels[0].unionByName(levels[1])
-    cells = regs.count()
-    build = F.broadcast(regs) if cells <= broadcast_cells else regs.hint("merge")
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in regs.schema if isinstance(f.dataType, T.StringType)]
+    size = regs.agg(F.sum(sum(texts, F.lit(16 * len(regs.columns))))).first()[0] or 0
+    build = F.broadcast(regs) if size <= broadcast_bytes else regs.hint("merge")
     joined = feats.join(build, ["_level", "_cx", "_cy"])
     exact = region_column_condition(features.schema, prefix="_r_")
     # Keep each pair only in the cell of the overlap's low corner.
@@ -157,10 +158,10 @@ def features_in_regions(
 
 
 def region_counts(
-    features: DataFrame, regions: DataFrame, theme: str, cell_degrees: float = 1.0, broadcast_cells: int = 2_000_000
+    features: DataFrame, regions: DataFrame, theme: str, cell_degrees: float = 1.0, broadcast_bytes: int = 256 << 20
 ) -> DataFrame:
     """Feature rows per valid region for one dataset, zero counts included."""
-    pairs = features_in_regions(features.select("bbox"), regions, cell_degrees, ("region_id",), broadcast_cells)
+    pairs = features_in_regions(features.select("bbox"), regions, cell_degrees, ("region_id",), broadcast_bytes)
     counts = pairs.groupBy("region_id").agg(F.count(F.lit(1)).alias("cnt"))
     valid = regions.where(region_is_valid()).select("region_id").distinct()
     return (
@@ -170,14 +171,14 @@ def region_counts(
 
 
 def region_theme_counts(
-    features: DataFrame, regions: DataFrame, themes: list[str], cell_degrees: float = 1.0, broadcast_cells: int = 2_000_000
+    features: DataFrame, regions: DataFrame, themes: list[str], cell_degrees: float = 1.0, broadcast_bytes: int = 256 << 20
 ) -> DataFrame:
     """Feature rows per valid region and theme, zero counts included.
 
     ``features`` holds ``theme`` and ``bbox`` for all datasets at once, so the
     region index is built and joined a single time.
     """
-    pairs = features_in_regions(features, regions, cell_degrees, ("region_id",), broadcast_cells)
+    pairs = features_in_regions(features, regions, cell_degrees, ("region_id",), broadcast_bytes)
     counts = pairs.groupBy("region_id", "theme").agg(F.count(F.lit(1)).alias("cnt"))
     valid = regions.where(region_is_valid()).select("region_id").distinct()
     grid = valid.select("region_id", F.explode(F.array(*[F.lit(t) for t in themes])).alias("theme"))

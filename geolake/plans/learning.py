@@ -1,9 +1,9 @@
 """Learning jobs: fill missing building heights, predict place categories, find place hotspots.
 
 Training data is split deterministically by a hash of the id, so a retried task
-or a rerun sees the same split. Height imputation is a back-off model of medians
-(per floor count, floors times a pooled height per floor, then by whether floors
-are known; approximate percentiles in fixed memory per group);
+or a rerun sees the same split. Heights come from medians
+per floor count, drawn towards floors times a pooled height per floor where a count is
+rare (approximate percentiles in fixed memory per group);
 category prediction is multinomial naive Bayes over name tokens, kept as
 (token, label) weight tables and applied with joins; hotspots
 are dense grid cells joined into clusters with connected components.
@@ -11,7 +11,7 @@ are dense grid cells joined into clusters with connected components.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,68 +38,52 @@ def known_height() -> Column:
     return h.isNotNull() & ~F.isnan(h) & (h > 0) & (h <= 1000)
 
 
-# Attribute groups tried in turn, most specific first; the last is the global median.
-# Between the floor-count groups and the rest sits a pooled metres-per-floor rate.
-HEIGHT_LEVELS: tuple[tuple[str, ...], ...] = (("num_floors",), ("floors_known",), ())
-
-
 def latest_buildings(buildings: DataFrame, release: str = DEFAULT_RELEASE) -> DataFrame:
     cols = ["release", "id", "version", "height", "num_floors", "class", "subtype", "roof_shape"]
     latest = latest_version(buildings.where(F.col("release") == release).select(*cols))
     return latest.withColumn("floors_known", F.coalesce(F.col("num_floors") > 0, F.lit(False)))
 
 
-def fit_height_model(
-    train: DataFrame, levels: Sequence[tuple[str, ...]] = HEIGHT_LEVELS, min_support: int = 20
-) -> list[tuple[tuple[str, ...], DataFrame]]:
-    """Median height per attribute group at each level, kept where a group has enough rows.
+@dataclass
+class HeightModel:
+    """Heights by floor count, and the numbers that stand in where a count is rare or unknown."""
 
-    A level named ``("num_floors",)`` only covers buildings with a positive floor
-    count; the pooled median of height per floor (level ``("per_floor",)``) is
-    added after it for floor counts too rare to have their own median.
-    """
-    model = []
-    for keys in levels:
-        rows = train.where(F.col("floors_known")) if keys == ("num_floors",) else train
-        stats = rows.groupBy(*keys).agg(
-            F.percentile_approx("height", 0.5, 10_000).alias("median"), F.count(F.lit(1)).alias("n")
-        )
-        if keys:
-            stats = stats.where(F.col("n") >= min_support)
-            for k in keys:
-                stats = stats.where(F.col(k).isNotNull())
-        model.append((keys, stats.select(*keys, F.col("median").alias(f"m{len(model)}"))))
-        if keys == ("num_floors",):
-            rate = train.where(F.col("floors_known")).agg(
-                F.percentile_approx(F.col("height") / F.col("num_floors"), 0.5, 10_000).alias(f"m{len(model)}")
-            )
-            model.append((("per_floor",), rate))
-    return model
-
-
-def predict_height(model: list[tuple[tuple[str, ...], DataFrame]], rows: DataFrame) -> DataFrame:
-    """Adds ``predicted_height``: the median of the most specific group the row falls in.
-
-    Each level is a small table of group medians joined on its attributes; the
-    per-floor rate and the global median (one number each) are constants.
+    floor_heights: DataFrame
+    per_floor: float | None
+    without_floors: float | None
+
+
+def _shrunk(median: Column, n: Column, pooled: Column, weight: float) -> Column:
+    """A group's median, drawn towards the pooled value as if ``weight`` more rows had that value."""
+    return F.coalesce((n * median + weight * pooled) / (n + weight), pooled)
+
+
+def fit_height_model(train: DataFrame, pooled_weight: float = 20.0) -> HeightModel:
+    """Median height of each floor count, drawn towards floors times the pooled height of a floor.
+
+    Every group counts, however small: the fewer its buildings, the closer it stays to the pooled value.
+    Buildings without a floor count have one median, drawn towards that of all buildings.
     """
-    out = rows
-    levels = []
-    for index, (keys, stats) in enumerate(model):
-        if keys == ("per_floor",):
-            rate = stats.first()[0]
-            if rate is not None:
-                levels.append(F.when(F.col("floors_known"), F.col("num_floors") * F.lit(float(rate))))
-        elif keys:
-            out = out.join(stats, list(keys), "left")
-            name = f"m{index}"
-            levels.append(F.when(F.col("floors_known"), F.col(name)) if keys == ("num_floors",) else F.col(name))
-        else:
-            fallback = stats.first()[0]
-            if fallback is not None:
-                levels.append(F.lit(float(fallback)))
-    names = [f"m{i}" for i, (keys, _) in enumerate(model) if keys and keys != ("per_floor",)]
-    return out.withColumn("predicted_height", F.coalesce(*levels)).drop(*names)
+    median = lambda value: F.percentile_approx(value, 0.5, 10_000)
+    known, height = F.col("floors_known"), F.col("height")
+    pooled = train.agg(
+        median(F.when(known, height / F.col("num_floors"))).alias("per_floor"),
+        _shrunk(median(F.when(~known, height)), F.count(F.when(~known, 1)), median(height), pooled_weight).alias("without_floors"),
+    ).first()
+    groups = train.where(known).groupBy("num_floors").agg(median(height).alias("median"), F.count("*").alias("n"))
+    by_rate = F.col("num_floors") * F.lit(pooled.per_floor).cast("double")
+    heights = groups.select("num_floors", _shrunk(F.col("median"), F.col("n"), by_rate, pooled_weight).alias("floor_height"))
+    # Written, so that its real size decides whether it is broadcast.
+    return HeightModel(materialize(heights, "floor-heights"), pooled.per_floor, pooled.without_floors)
+
+
+def predict_height(model: HeightModel, rows: DataFrame) -> DataFrame:
+    """Adds ``predicted_height``; only buildings with a floor count take part in a join."""
+    counted = rows.where("floors_known").join(model.floor_heights, "num_floors", "left")
+    by_rate = F.col("num_floors") * F.lit(model.per_floor).cast("double")
+    without = F.lit(model.without_floors).cast("double")
+    counted = counted.select(*rows.columns, F.coalesce("floor_height", by_rate, without).alias("predicted_height"))
+    return counted.unionByName(rows.where("not floors_known").withColumn("predicted_height", without))
 
 
 def evaluate_height_model(buildings: DataFrame, release: str = DEFAULT_RELEASE, seed: int = 7) -> DataFrame:
@@ -137,10 +121,10 @@ def category_label() -> Column:
 
 
 def latest_places(places: DataFrame, release: str = DEFAULT_RELEASE) -> DataFrame:
-    rows = places.where(F.col("release") == release).select(
-        "release", "id", "version", F.col("names.primary").alias("name"), category_label().alias("label")
-    )
-    return latest_version(rows)
+    """``id, name, label``: each place's name and label, from the highest version that has one."""
+    newest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("version", c))).getField(c).alias(c)
+    rows = places.where(F.col("release") == release).select("id", "version", F.col("names.primary").alias("name"), category_label().alias("label"))
+    return rows.groupBy("id").agg(newest("name"), newest("label"))
 
 
 def with_name_tokens(df: DataFrame, name: str = "name", out: str = "tokens") -> DataFrame:
@@ -245,7 +229,7 @@ def evaluate_category_model(places: DataFrame, release: str = DEFAULT_RELEASE, s
 
 
 def place_category_classifier(places: DataFrame, release: str = DEFAULT_RELEASE, seed: int = 7) -> DataFrame:
-    """``id, predicted_category`` for each place without a label and with a name."""
+    """``id, predicted_category`` for each place with a name of which no row has a label."""
     latest = latest_places(places, release)
     labelled = latest.where(F.col("label").isNotNull() & F.col("name").isNotNull())
     model = fit_category_model(labelled.where(~holdout_flag(seed=seed)))

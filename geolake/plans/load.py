@@ -11,6 +11,7 @@ version, and a write that fails midway leaves the old table untouched.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -85,17 +86,27 @@ LOAD_SCHEMA = T.StructType(
 
 
 def load_table(
-    spark: SparkSession, extract: str, database: str, table: str, at: datetime | None = None, rows: int | None = None
+    spark: SparkSession,
+    extract: str,
+    database: str,
+    table: str,
+    at: datetime | None = None,
+    rows: int | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> tuple[str, int, datetime]:
     """Load one extract into ``database.table`` stamped with one ingestion time.
 
     ``rows`` (the extract's row count, when the caller knows it) saves a counting pass.
+    Small input files are read together, without a shuffle, so that the table's files
+    come near ``target_file_bytes``.
     """
     source = spark.read.parquet(extract)
     rows_in = source.count() if rows is None else rows
-    per_file = records_per_file(rows_in, files_bytes(spark, extract))
+    size = files_bytes(spark, extract)
+    per_file = records_per_file(rows_in, size, target_file_bytes)
+    source = source.coalesce(max(1, math.ceil(size / target_file_bytes)))
     stamp = load_time(at)
-    _, rows = replace_table(spark, stamp_ingestion(source, stamp), database, table, records_per_file=per_file)
+    _, rows = replace_table(spark, stamp_ingestion(source, stamp), database, table, target_file_bytes=target_file_bytes, records_per_file=per_file)
     return table, rows, stamp
 
 

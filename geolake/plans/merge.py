@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.operators.quality import comparable_row
-from geolake.model import qualified
+from geolake.operators.quality import comparable
+from geolake.model import qualified, quote
 from geolake.plans.load import _uses_v2_catalog, replace_table
 from geolake.sources.features import read_table
 
@@ -25,13 +25,14 @@ def merge_actions(target: DataFrame, source: DataFrame, key: str = "id") -> Data
     Both sides hold one row per key. Rows are compared on every column.
     """
     cols = [c for c in source.columns]
-    t = target.select(F.col(key), F.struct(*[F.col(c) for c in cols]).alias("_t"), comparable_row(target, cols).alias("_tc"))
-    s = source.select(F.col(key), F.struct(*[F.col(c) for c in cols]).alias("_s"), comparable_row(source, cols).alias("_sc"))
+    t = target.select(F.col(key), F.struct(*cols).alias("_t"))
+    s = source.select(F.col(key), F.struct(*cols).alias("_s"))
     joined = t.join(s, key, "full_outer")
+    same = comparable(F.col("_t"), t.schema["_t"].dataType).eqNullSafe(comparable(F.col("_s"), s.schema["_s"].dataType))
     action = (
         F.when(F.col("_t").isNull(), "insert")
         .when(F.col("_s").isNull(), "delete")
-        .when(F.col("_tc").eqNullSafe(F.col("_sc")), "unchanged")
+        .when(same, "unchanged")
         .otherwise("update")
     )
     row = F.when(F.col("_s").isNull(), F.col("_t")).otherwise(F.col("_s"))
@@ -43,9 +44,11 @@ def merge_into_table(spark: SparkSession, database: str, table: str, source: Dat
     if _uses_v2_catalog(spark, database):
         view = f"_merge_source_{table}"
         source.createOrReplaceTempView(view)
+        # As text, because maps can't be compared; a map in another order only costs a rewrite.
+        row = lambda side: "to_json(struct(" + ", ".join(f"{side}.{quote(c)}" for c in source.columns) + "))"
         spark.sql(
             f"MERGE INTO {qualified(database, table)} t USING {view} s ON t.{key} = s.{key} "
-            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT * "
+            f"WHEN MATCHED AND NOT ({row('t')} <=> {row('s')}) THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT * "
             "WHEN NOT MATCHED BY SOURCE THEN DELETE"
         )
         return {}

@@ -75,7 +75,7 @@ def test_region_join_matches_nested_loop(spark):
     feats = feats.unionByName(feats.limit(20))  # repeated rows stay repeated
     regions = spark.createDataFrame(REGIONS, "region_id bigint, name string, min_lon double, min_lat double, max_lon double, max_lat double")
     got = sorted((r.region_id, r.id) for r in features_in_regions(feats, regions, cell_degrees=2.0).collect())
-    merged = sorted((r.region_id, r.id) for r in features_in_regions(feats, regions, 2.0, broadcast_cells=0).collect())
+    merged = sorted((r.region_id, r.id) for r in features_in_regions(feats, regions, 2.0, broadcast_bytes=0).collect())
     assert merged == got
     rows = [(r.id, tuple(r.bbox) if r.bbox is not None else None) for r in feats.collect()]
     expected = []

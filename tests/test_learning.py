@@ -40,6 +40,22 @@ def test_category_predictions_use_training_labels(spark, odd):
     assert len({r.id for r in got}) == len(got)
 
 
+def test_rare_floor_counts_keep_their_own_height(spark):
+    # Invented buildings: three metres a floor, but the only two of 50 floors are 100 m higher.
+    rows = [(i, 3.0 * (1 + i % 4), 1 + i % 4) for i in range(80)] + [(90, 250.0, 50), (91, 250.0, 50)] + [(92 + i, 7.0, None) for i in range(9)]
+    known = spark.createDataFrame(rows, "id int, height double, num_floors int").withColumn("floors_known", F.col("num_floors").isNotNull())
+    asked = spark.createDataFrame([(1, 50), (2, 2), (3, 7), (4, None)], "id int, num_floors int").withColumn("floors_known", F.col("num_floors").isNotNull())
+    got = {r.id: r.predicted_height for r in learning.predict_height(learning.fit_height_model(known), asked).collect()}
+    assert 150 < got[1] < 250 and abs(got[2] - 6) < 1e-9 and abs(got[3] - 21) < 1e-9 and 6 <= got[4] <= 9
+
+
+def test_only_places_without_any_label_are_predicted(spark, sf001):
+    df = read_feature_table(spark, sf001, PLACES).where(F.col("release") == "2025-01-22.0")
+    seen = df.groupBy("id").agg(F.count("categories.primary").alias("labels"), F.count("names.primary").alias("names"))
+    want = {r.id for r in seen.where("labels = 0 and names > 0").collect()}
+    assert {r.id for r in learning.place_category_classifier(df).collect()} == want
+
+
 def test_hotspots_find_the_dense_city(spark, data_root):
     df = read_feature_table(spark, str(data_root / "sf0.1"), PLACES)
     top = learning.place_hotspots(df).orderBy(F.desc("places")).first()

@@ -63,3 +63,16 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.checkpoint_root(Session)
+
+
+def test_small_extract_files_are_loaded_into_files_near_the_target(spark, tmp_path):
+    from geolake.plans import load
+    from geolake.sinks import files_bytes, list_files
+
+    extract = str(tmp_path / "extract")
+    spark.range(40_000).selectExpr("id", "sha2(string(id), 256) as text").repartition(16).write.parquet(extract)
+    target = files_bytes(spark, extract) // 3
+    load.create_database(spark, "small_files", str(tmp_path / "warehouse"))
+    load.load_table(spark, extract, "small_files", "rows", target_file_bytes=target)
+    assert spark.table("small_files.rows").count() == 40_000
+    assert list_files(spark, str(tmp_path / "warehouse")).count() <= 8
