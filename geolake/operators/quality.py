@@ -23,7 +23,9 @@ def latest_version(df: DataFrame, keys: tuple[str, ...] = ("release", "id"), ver
     copies and hot ids collapse on the map side. Column order is kept.
     """
     others = [c for c in df.columns if c not in keys]
-    order = F.struct(F.col(version), F.xxhash64(comparable_row(df, others)))
+    # The release comes last, so that a single release gives the same rows whether or not it is a key.
+    content = [c for c in others if c != "release"]
+    order = F.struct(F.col(version), F.xxhash64(comparable_row(df, content)), *[F.col(c) for c in others if c == "release"])
     best = F.max_by(F.struct(*others), order).alias("best")
     return df.groupBy(*keys).agg(best).select(*[F.col(k) for k in keys], *[F.col(f"best.{c}").alias(c) for c in others]).select(*df.columns)
 
