@@ -26,6 +26,8 @@ COMMON_WORDS = {
 CHARACTER_CLASSES = {"lower": r"\p{Ll}+", "upper": r"\p{Lu}+", "digit": r"\p{Nd}+", "mark": r"[.,;:!?'\"()-]+"}
 _SPACES = r"[\x20\x09-\x0D]+"
 _WINDOW = 5
+#: Up to this many languages, their histograms are broadcast (under 300 bytes each).
+_BROADCAST_LANGUAGES = 20_000
 
 
 def words_of(text: Column) -> Column:
@@ -131,19 +133,20 @@ def judge_quality(
     tables have the right letters but few common words. Texts of fewer than
     ``judged_words`` words are too short for a histogram and pass.
 
-    A null text has no words and fails. A null language, or one without a list of common
-    words, is compared by characters alone. Repeated rows are judged alike. Further
+    A null text has no words and fails. Each value of ``lang`` is a language of its own, and so is
+    null. Null and languages without a list of common words are compared by characters alone. Repeated rows are judged alike. Further
     columns are ignored. An empty table gives an empty table.
     """
     measured = materialize(text_measures(docs), "text-measures")
     widths = {"characters": len(CHARACTER_CLASSES) + 2, "common_words": 1 + max(len(w.split()) for w in COMMON_WORDS.values())}
     totals = {"characters": F.col("n_chars"), "common_words": F.col("n_words")}
-    lang = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("").alias("reference")
     sums = [F.sum(F.coalesce(F.get(name, F.lit(i)), F.lit(0.0))).alias(f"{name}_{i}") for name, n in widths.items() for i in range(n)]
-    # One row for each language of COMMON_WORDS and one for all others, so it is always small enough to broadcast.
-    references = measured.groupBy(lang).agg(*sums, *(F.sum(total).alias(f"{name}_total") for name, total in totals.items()))
+    references = measured.groupBy(F.col("lang").alias("reference")).agg(*sums, *(F.sum(total).alias(f"{name}_total") for name, total in totals.items()))
     references = references.select("reference", *(_shares(F.array(*(f"{name}_{i}" for i in range(n))), F.col(f"{name}_total")).alias(f"usual_{name}") for name, n in widths.items()))
-    judged = measured.select("*", lang).join(F.broadcast(references), "reference", "left")
+    references = materialize(references, "language-histograms")
+    if references.count() <= _BROADCAST_LANGUAGES:
+        references = F.broadcast(references)
+    judged = measured.join(references, F.col("lang").eqNullSafe(F.col("reference")), "left")
     distance = judged.select(
         "*",
         js_distance(_shares(F.col("characters"), totals["characters"]), F.col("usual_characters")).alias("character_distance"),

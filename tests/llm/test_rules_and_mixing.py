@@ -36,6 +36,15 @@ def test_keeps_text_and_rejects_symbols(documents):
     assert all(kept[i] for i in range(40)) and not kept[99]
 
 
+def test_each_language_is_compared_with_itself(documents):
+    draw = random.Random(2)  # invented word sequences
+    text = lambda words: " ".join(draw.choice(words.split()) for _ in range(120))
+    scripts = {"ru": ("дом река улица зелёный медленно под часто нести ходить лес", 40), "zh": ("房子 河流 街道 绿色 慢慢 下面 经常 带来 走路 森林", 10), None: ("12 345 6 78 901 23 4567 89 10 11", 5)}
+    rows = [(lang, text(words)) for lang, (words, n) in scripts.items() for _ in range(n)]
+    judged = judge_quality(documents([(i, words, lang) for i, (lang, words) in enumerate(rows)])).collect()
+    assert len(judged) == len(rows) and all(r.kept for r in judged)
+
+
 def _filled(sizes, weights, budget, limit=2.0):
     """Share out by weight, clamp, and share the excess again until nothing is above its limit."""
     target, open_ = dict.fromkeys(sizes, 0.0), {s for s in sizes if weights[s] > 0}
