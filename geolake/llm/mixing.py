@@ -3,8 +3,10 @@
 Every source gets its weight's share of the mix, but no more than a set number of
 passes over its own words. What a clamped source can't take is shared out again by
 weight until no source is above its limit. Documents are then drawn whole: each one
-as often as the source's passes say, and once more for the fraction that is left,
-so that the drawn words follow the target closely. Everything is a DataFrame expression.
+as often as the source's passes say, and some once more for the fraction that is left.
+Those are picked at even steps from a random start among documents of like size, so every
+document has the same chance, however long it is, and the drawn words follow the target
+closely. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geolake.llm.quality_rules import words_of
+from geolake.session import materialize
 
 #: Documents whose fractional repetitions are settled together.
 _GROUP = 256
-#: Up to this many sources, their targets are broadcast (under 100 bytes each).
-_BROADCAST_SOURCES = 100_000
+#: Different random starts of a group.
+_STARTS = 1 << 20
+#: Up to this many sources, their targets are broadcast (under 100 bytes for each size class, of which there are a few dozen at most).
+_BROADCAST_SOURCES = 20_000
 
 
 def _join_key() -> dict[str, Column]:
@@ -44,56 +49,46 @@ def water_fill(sources: DataFrame, budget: Column, max_epochs: float = 2.0) -> D
     return rows.withColumn("target", F.least("full", F.coalesce(level * F.col("weight"), F.when(F.col("weight") > 0, F.col("full")), F.lit(0.0)))).drop("full", "full_at", "level", "place")
 
 
-def source_sizes(docs: DataFrame) -> DataFrame:
-    """``source, source_size, n_docs`` in words; a null source counts as one source."""
-    return docs.groupBy("source").agg(F.sum(F.size(words_of(F.col("text"))).cast("long")).alias("source_size"), F.count("*").alias("n_docs"))
-
-
-def _settled(rate: Column) -> Column:
-    """For a group's documents, largest first: how often each is taken, carrying over the words still owed."""
-    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<doc_id:bigint,source:string,size:bigint,copies:int>>").alias("docs"))
-    whole = F.floor(rate)
-
-    def take(state: Column, doc: Column) -> Column:
-        owed = state["owed"] + (rate - whole) * doc["size"]
-        once_more = (rate > whole) & (owed * 2 >= doc["size"])
-        copies = (whole + once_more.cast("int")).cast("int")
-        row = F.struct(doc["doc_id"].alias("doc_id"), doc["source"].alias("source"), doc["size"].alias("size"), copies.alias("copies"))
-        return F.struct((owed - F.when(once_more, doc["size"]).otherwise(0)).alias("owed"), F.concat(state["docs"], F.array(row)).alias("docs"))
-
-    return F.aggregate("docs", start, take, lambda state: state["docs"])
+def _drawn(rate: Column, start: Column) -> Column:
+    """For a group's documents, in order: how often each is taken, ``rate`` times on average over all ``start`` from 0 to 1."""
+    return F.transform("docs", lambda doc, i: F.struct(doc.alias("doc"), (F.floor(start + (i + 1) * rate) - F.floor(start + i * rate)).cast("int").alias("copies")))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies, taken``.
 
     ``weights`` has a ``source`` and a ``weight``; the mix holds ``share`` times all words.
-    ``copies`` is the source's target over its size, rounded down or up so that the drawn
-    words add up to the target; ``taken`` is ``copies`` times ``size``. The same seed
-    and rows give the same mix, however they are partitioned.
+    ``copies`` is the source's target over its size, rounded down or up at random so that it is
+    right on average for each document and the drawn words come close to the target; ``taken``
+    is ``copies`` times ``size``. The same seed and rows give the same mix, however they are partitioned.
 
     A null text has size 0. A null source is a source of its own, as is each that
     ``weights`` lacks, with weight 0. Repeated rows each count. An empty table gives an
     empty table. Other columns are ignored.
     """
     sized = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.size(words_of(F.col("text"))).cast("long").alias("size"))
-    totals = source_sizes(docs).withColumn("source", F.col("source").cast("string"))
+    sized = sized.withColumn("scale", F.floor(F.log2(F.col("size") + 1)))
+    classes = materialize(sized.groupBy("source", "scale").agg(F.sum("size").alias("n_words"), F.count("*").alias("n_docs")), "size-classes")
+    totals = classes.groupBy("source").agg(F.sum("n_words").alias("source_size"))
     weighted = totals.join(weights.select(F.col("source").alias("of"), "weight"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     budget = F.lit(float(share)) * F.sum("source_size").over(Window.partitionBy())
-    targets = water_fill(weighted.withColumn("budget", budget), F.col("budget"), max_epochs).select(*(c.alias(n) for n, c in _join_key().items()), "source_size", "n_docs", "target")
+    targets = water_fill(weighted.withColumn("budget", budget), F.col("budget"), max_epochs).select(*(c.alias(n) for n, c in _join_key().items()), "source_size", "target")
+    # Long documents are few, so their groups are formed by their own number and not by that of all documents.
+    classes = classes.select(*(c.alias(n) for n, c in _join_key().items()), "scale", "n_docs").join(targets, ["no_source", "source_key"])
     if totals.count() <= _BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
-    rows = sized.withColumns(_join_key()).join(targets, ["no_source", "source_key"])
+        classes = F.broadcast(classes)
+    rows = sized.withColumns(_join_key()).join(classes, ["no_source", "source_key", "scale"])
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
-    order = F.struct((-F.floor(F.log2(F.col("size") + 1))).alias("scale"), shuffled.alias("at"), "doc_id", "source", "size")
-    groups = F.pmod(shuffled, F.ceil(F.col("n_docs") / _GROUP))
-    drawn = (
-        rows.groupBy("no_source", "source_key", "source_size", "target", groups.alias("part"))
+    order = F.struct((-F.col("size")).alias("longest_first"), shuffled.alias("at"), "doc_id", "source", "size")
+    part = F.pmod(shuffled, F.ceil(F.col("n_docs") / _GROUP))
+    start = F.pmod(F.xxhash64(F.lit(seed), "source_key", "no_source", "scale", "part"), F.lit(_STARTS)) / _STARTS
+    groups = (
+        rows.groupBy("no_source", "source_key", "scale", "source_size", "target", part.alias("part"))
         .agg(F.sort_array(F.collect_list(order)).alias("docs"))
-        .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+        .withColumns({"rate": F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0), "start": start})
     )
-    return drawn.select("source_size", "target", F.explode(_settled(F.col("rate"))).alias("doc")).select(
-        "doc.doc_id", "doc.source", "doc.size", "source_size", "target", "doc.copies", (F.col("doc.size") * F.col("doc.copies")).alias("taken")
+    return groups.select("source_size", "target", F.explode(_drawn(F.col("rate"), F.col("start"))).alias("row")).select(
+        "row.doc.doc_id", "row.doc.source", "row.doc.size", "source_size", "target", "row.copies", (F.col("row.doc.size") * F.col("row.copies")).alias("taken")
     )
 
 

@@ -78,6 +78,18 @@ def test_water_filling_and_drawn_words(documents):
     assert all(abs(taken[s] - expected[s]) <= 0.02 * expected[s] for s in sizes)
 
 
+def test_long_documents_are_drawn_as_often_as_short_ones(documents):
+    # Invented: in each of 300 sources one long document holds half of the words.
+    rows = [(20 * s + i, "w " * (190 if i == 0 else 10), None, f"s{s}") for s in range(300) for i in range(20)]
+    docs = documents(rows)
+    for share in (0.3, 0.7):
+        mix = mixing.mix_sources(docs, mixing.cycling_weights(docs, (1.0,)), share=share).collect()
+        for size in (190, 10):
+            copies = [r.copies for r in mix if r.size == size]
+            assert abs(sum(copies) / len(copies) - share) < 0.1
+        assert abs(sum(r.taken for r in mix) / sum(r.size for r in mix) - share) < 0.05
+
+
 def test_reruns_agree_for_any_partitioning(documents):
     docs = documents([(i, "w " * (i % 17), None, str(i % 3)) for i in range(300)])
     weights = mixing.cycling_weights(docs, (3.0, 1.0, 2.0))
