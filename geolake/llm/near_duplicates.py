@@ -4,7 +4,8 @@ A document is a weighted set of five-word shingles. Each shingle visits the regi
 of the signature in an order and at times of its own, as the arrivals of a process
 whose rate is the shingle's weight; a register keeps its first visitor. Two
 signatures agree in a register with the probability Jaccard similarity of the two
-sets. A shingle stops once all registers have earlier visitors, so long texts cost
+sets. Texts that repeat shingles get a second signature with all weights 1, since verification
+compares plain sets: a passage repeated in only one of two texts must not keep them apart. A shingle stops once all registers have earlier visitors, so long texts cost
 little more than one visit per shingle.
 
 Documents that agree in a whole band of registers are candidates. Within a band's bucket each is
@@ -68,17 +69,29 @@ def prob_min_hash(text: np.ndarray, element: np.ndarray, weight: np.ndarray, tex
     return owner.reshape(texts, registers)
 
 
+def _keys_of_bands(signature: np.ndarray, rows: int) -> np.ndarray:
+    """A key for each band of ``rows`` registers, for every text."""
+    keys = np.tile(np.arange(signature.shape[1] // rows, dtype=np.uint64), (len(signature), 1))
+    for row in range(rows):
+        keys = mix(keys * _STEP + signature[:, row::rows])
+    return keys
+
+
 def _band_keys(width: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in text_slices(batches, "text", 2 << 20):
             words = split_words(table["text"])
             text, element, counts = shingles(words, width)
-            signature = prob_min_hash(text, element, 1 + np.log(counts), len(table), bands * rows)
-            keys = np.tile(np.arange(bands, dtype=np.uint64), (len(table), 1))
-            for row in range(rows):
-                keys = mix(keys * _STEP + signature[:, row::rows])
-            bounds = np.r_[0, np.cumsum(np.where(words.counts > 0, bands, 0))].astype(np.int32)
-            flat = pa.array(keys[words.counts > 0].ravel().view(np.int64))
+            plain = _keys_of_bands(prob_min_hash(text, element, np.ones(len(text)), len(table), bands * rows), rows)
+            # Without repeated shingles both signatures are equal.
+            repeats = np.bincount(text, counts > 1, len(table)) > 0
+            own = repeats[text]
+            weighted = _keys_of_bands(prob_min_hash((np.cumsum(repeats) - 1)[text[own]], element[own], 1 + np.log(counts[own]), int(repeats.sum()), bands * rows), rows)
+            both = np.concatenate([plain, np.zeros_like(plain)], axis=1)
+            both[repeats, bands:] = weighted
+            used = np.repeat(np.stack([words.counts > 0, repeats], axis=1), bands, axis=1)
+            bounds = np.r_[0, np.cumsum(used.sum(axis=1))].astype(np.int32)
+            flat = pa.array(both[used].view(np.int64))
             yield pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks(), table["copy_key"].combine_chunks(), pa.ListArray.from_arrays(pa.array(bounds), flat)], names=["doc_id", "copy_key", "keys"])
 
     return run
@@ -153,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, least: float = 0.8,
     firsts = signed.where(F.size("keys") > 0).groupBy("copy_key").agg(F.min("doc_id").alias("node"), F.any_value("keys").alias("keys"))
     firsts = materialize(firsts, "distinct-texts")
 
-    buckets = firsts.select("node", F.explode("keys").alias("key"))
+    buckets = firsts.select("node", F.explode(F.array_distinct("keys")).alias("key"))
     pivots = buckets.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     shared = materialize(buckets.join(pivots.select("key", "pivot"), "key"), "shared-buckets")
     candidates = texts.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -33,5 +33,14 @@ def test_equals_comparing_all_pairs(documents, odd_texts):
     assert found == _expected(rows)
 
 
+def test_a_passage_repeated_in_one_copy_only(documents):
+    rows = []
+    for pair in range(40):  # invented: 20 words stand 1000 times in one text and once in the other, which lacks 12 words at its end
+        words = [f"p{pair}w{i}" for i in range(120)]
+        rows += [(2 * pair, " ".join(words[:20] * 1000 + words[20:])), (2 * pair + 1, " ".join(words[:108]))]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(rows)).collect()}
+    assert found == _expected(rows) == {i: i - i % 2 for i in range(80)}
+
+
 def test_empty_table_and_missing_ids(documents):
     assert near_duplicate_classes(documents([(None, "a")])).collect() == []
