@@ -42,8 +42,9 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         ends = mix(sums[words.offsets[short + 1]] - sums[words.offsets[short]])
     owner = np.r_[text[at], short]
     values = np.r_[window_hashes(hashes, width)[at] if len(at) else ends[:0], ends]
-    # A slice has fewer than 2**20 texts, so text and hash fit in one sort key.
-    _, first, counts = np.unique(owner.astype(np.uint64) << np.uint64(44) | values >> np.uint64(20), return_index=True, return_counts=True)
+    # Text and hash share one sort key. The texts can be the lines of one long document, so their number has no fixed bound.
+    bits = max(20, len(words.counts).bit_length())
+    _, first, counts = np.unique(owner.astype(np.uint64) << np.uint64(64 - bits) | values >> np.uint64(bits), return_index=True, return_counts=True)
     return owner[first], values[first], counts
 
 

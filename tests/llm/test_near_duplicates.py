@@ -1,6 +1,9 @@
 import random
 
-from geolake.llm.near_duplicates import near_duplicate_classes
+import pyarrow as pa
+
+from geolake.llm.near_duplicates import near_duplicate_classes, shingles
+from geolake.llm.words import split_words
 
 
 def _shingles(text):
@@ -44,3 +47,9 @@ def test_a_passage_repeated_in_one_copy_only(documents):
 
 def test_empty_table_and_missing_ids(documents):
     assert near_duplicate_classes(documents([(None, "a")])).collect() == []
+
+
+def test_shingles_of_more_than_a_million_texts():
+    n = (1 << 20) + 5
+    text, _, counts = shingles(split_words(pa.chunked_array([["same line"] * n])), 5)
+    assert (text == range(n)).all() and (counts == 1).all()
