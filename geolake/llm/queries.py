@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.llm import decontamination, language_model, line_duplicates, mixing, near_duplicates, passages, quality_classifier, quality_rules
+from geolake.llm import (
+    collocations,
+    decontamination,
+    exact_duplicates,
+    filter_audit,
+    language_model,
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    passages,
+    quality_classifier,
+    quality_rules,
+)
+from geolake.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +84,21 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a model learned from four fifths of them."""
     scored = language_model.score_texts(_table(spark, folder, "documents"), _id_remainder() != 1)
     return scored.withColumn("held_out", _id_remainder() == 1)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, at each place of every order they could be applied in."""
+    return filter_audit.audit_text_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that occur most often as a whole, compared with their parts."""
+    return collocations.top_collocations(_table(spark, folder, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents stay when exact copies go, found with a new digest index."""
+    index = f"text_digests_{uuid.uuid4().hex[:12]}"
+    exact_duplicates.open_index(spark, index, scratch_path(spark, index))
+    found = exact_duplicates.deduplicate(_table(spark, folder, "documents"), index)
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
