@@ -166,7 +166,7 @@ def _count_phrases(pieces: DataFrame, least: int, longest: int, shards: int, slo
     return counts.where(F.col("n") >= least).select("key", "n")
 
 
-def mine_collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered_percent: int = 80, shards: int = 3, slots: int = 1 << 26) -> DataFrame:
+def mine_collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered_percent: int = 80, shards: int = 3, slots: int = 1 << 27) -> DataFrame:
     """``lang, phrase, a, l, r, n, score`` of each phrase of 2 to ``longest`` words that occurs at least ``least`` times.
 
     Texts are cut at punctuation and line breaks, and phrases lie within a piece; A-Z count as a-z. ``a`` is how
@@ -174,14 +174,16 @@ def mine_collocations(docs: DataFrame, least: int = 30, longest: int = 4, covere
     occur ``l`` and ``r`` times and a score of 2,000,000 ``a / (l + r)``, rounded down; the cut with the lowest score counts, the first
     of equal ones. A phrase inside a longer frequent one is left out if that occurs at least ``covered_percent`` percent as often.
 
-    Each shard is read about ``longest + 1`` times. ``slots`` is the size in bits of the bitmap of frequent phrases that every task gets: a
-    power of two, best about 16 times their number. A null text has no words; a null language is ``und``. Repeated rows each count. Other
+    Each shard is read about ``longest + 1`` times. ``slots`` limits the size in bits of the bitmap of frequent phrases that every task gets; it
+    is a power of two. Smaller inputs use about one bit for eight words. A null text has no words; a null language is ``und``. Repeated rows each count. Other
     columns are ignored. An empty table gives an empty table.
     """
     path = scratch_path(docs.sparkSession, "pieces")
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     texts.mapInArrow(_encode(shards), _PIECES).write.option("compression", "zstd").parquet(path)
     pieces = docs.sparkSession.read.schema(_PIECES).parquet(path)
+    n_words = pieces.agg(F.sum("n")).first()[0] or 0
+    slots = min(slots, max(64, 1 << (n_words // 8).bit_length()))
     counts = _count_phrases(pieces, least, longest, shards, slots)
 
     spelt = pieces.select("lang", "words", "codes").mapInArrow(_spell(longest, _bitmap(counts, slots)), "lang string, phrase string, key long, size int, inner array<long>")
