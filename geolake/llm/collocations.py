@@ -76,13 +76,16 @@ class _Phrases:
         return self.ends_before[size - 1 : n] == self.ends_before[: max(0, n - size + 1)]
 
 
+def _word_hashes(lang: str, words: pa.Array) -> np.ndarray:
+    """A hash of each word; the same word in two languages is two words."""
+    salt = np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), np.uint64)
+    return mix(split_words(pa.chunked_array([words]), np.ones(256, bool)).hashes() ^ salt)
+
+
 def _phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[_Phrases]:
-    whole = np.ones(256, bool)
     for batch in batches:
         for lang, words, codes in zip(batch["lang"], batch["words"], batch["codes"]):
-            # The same words in two languages are two phrases.
-            salt = np.frombuffer(hashlib.blake2b(lang.as_py().encode(), digest_size=8).digest(), np.uint64)
-            hashes = mix(split_words(pa.chunked_array([words.values]), whole).hashes() ^ salt)
+            hashes = _word_hashes(lang.as_py(), words.values)
             codes = np.frombuffer(codes.as_buffer(), "<i4")
             ends = np.r_[0, np.cumsum(codes < 0, dtype=np.int32)]
             codes = np.where(codes < 0, ~codes, codes)
@@ -132,24 +135,35 @@ def _count_active(longest: int, single_words: bool, reached: np.ndarray, reached
 
 
 def _spell(longest: int, frequent: np.ndarray):
-    """The words of the phrases in ``frequent``, each once a row of pieces, with the hashes of all shorter phrases inside."""
+    """The words of the phrases in ``frequent``, each once a task, or more often if a task has millions of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(0, np.uint64)
         for phrases in _phrases(batches, longest):
             for size in range(2, longest + 1):
                 at = np.flatnonzero(_has(frequent, phrases.keys[size - 1]) & phrases.in_one_piece(size))
+                at = at[~np.isin(phrases.keys[size - 1][at], sent)]
                 keys, first = np.unique(phrases.keys[size - 1][at], return_index=True)
-                at = at[first]
-                words = [phrases.words.take(pa.array(phrases.codes[at + k])) for k in range(size)]
-                inner = [(start, n) for n in range(1, size) for start in range(size - n + 1)]
-                hashes = np.stack([phrases.keys[n - 1][at + start] for start, n in inner], 1).view(np.int64)
-                names = {"lang": pa.array([phrases.lang] * len(at), pa.string()), "phrase": pc.binary_join_element_wise(*words, " "), "key": pa.array(keys.view(np.int64)), "size": pa.array(np.full(len(at), size, np.int32))}
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * len(inner)), pa.array(hashes.ravel()))
-                yield pa.RecordBatch.from_arrays([*names.values(), lists], names=[*names, "inner"])
+                sent = np.concatenate([sent if len(sent) < _COUNTED_AT_ONCE else sent[:0], keys])
+                words = [phrases.words.take(pa.array(phrases.codes[at[first] + k])) for k in range(size)]
+                columns = [pa.array([phrases.lang] * len(keys), pa.string()), pc.binary_join_element_wise(*words, " "), pa.array(keys.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "key"])
 
     return run
 
 
+def _inner_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each phrase's ``size`` and, as ``inner``, the hashes of all shorter phrases inside, by length and then by place."""
+    for batch in batches:
+        sizes, inner = [], []
+        for lang, phrase in zip(batch["lang"], batch["phrase"]):
+            hashes = _word_hashes(lang.as_py(), pa.array(phrase.as_py().split(" ")))
+            sizes.append(len(hashes))
+            inner.append(np.concatenate([window_hashes(hashes, n) for n in range(1, len(hashes))]).view(np.int64))
+        columns = [*batch.columns, pa.array(sizes, pa.int32()), pa.array(inner, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "size", "inner"])
+
+
 def _count_phrases(pieces: DataFrame, least: int, longest: int, shards: int, slots: int) -> DataFrame:
     """``key, n`` of all phrases of up to ``longest`` words that occur at least ``least`` times."""
     nothing = np.zeros(slots // 64, np.uint64)
@@ -166,7 +180,7 @@ def _count_phrases(pieces: DataFrame, least: int, longest: int, shards: int, slo
     return counts.where(F.col("n") >= least).select("key", "n")
 
 
-def mine_collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered_percent: int = 80, shards: int = 3, slots: int = 1 << 27) -> DataFrame:
+def mine_collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered_percent: int = 80, shards: int = 2, slots: int = 1 << 27) -> DataFrame:
     """``lang, phrase, a, l, r, n, score`` of each phrase of 2 to ``longest`` words that occurs at least ``least`` times.
 
     Texts are cut at punctuation and line breaks, and phrases lie within a piece; A-Z count as a-z. ``a`` is how
@@ -186,8 +200,9 @@ def mine_collocations(docs: DataFrame, least: int = 30, longest: int = 4, covere
     slots = min(slots, max(64, 1 << (n_words // 8).bit_length()))
     counts = _count_phrases(pieces, least, longest, shards, slots)
 
-    spelt = pieces.select("lang", "words", "codes").mapInArrow(_spell(longest, _bitmap(counts, slots)), "lang string, phrase string, key long, size int, inner array<long>")
-    found = materialize(spelt.join(counts, "key").dropDuplicates(["key"]).withColumnRenamed("n", "a"), "phrases")
+    spelt = pieces.select("lang", "words", "codes").mapInArrow(_spell(longest, _bitmap(counts, slots)), "lang string, phrase string, key long")
+    found = spelt.dropDuplicates(["key"]).join(counts, "key").select("lang", "phrase", "key", F.col("n").alias("a"))
+    found = materialize(found.mapInArrow(_inner_phrases, "lang string, phrase string, key long, a long, size int, inner array<long>"), "phrases")
 
     # ``inner`` has the shorter phrases by length, then by place: all but the single words can be covered by this one.
     longer = found.select("a", F.explode(F.slice("inner", F.col("size") + 1, F.size("inner"))).alias("key"))

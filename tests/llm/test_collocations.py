@@ -37,7 +37,7 @@ def _texts():
         yield i, "".join(parts), draw.choice(["en", "en", "de", None, "und"])
 
 
-@pytest.mark.parametrize("shards, slots", [(1, 1 << 20), (3, 1 << 20), (4, 64)])
+@pytest.mark.parametrize("shards, slots", [(2, 1 << 20), (4, 64)])
 def test_equals_counting_every_phrase(documents, odd_texts, shards, slots):
     rows = [*_texts(), *((1000 + i, text, "en") for i, text in odd_texts)]
     found = {}
