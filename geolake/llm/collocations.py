@@ -142,8 +142,9 @@ def _spell(longest: int, frequent: np.ndarray):
         for phrases in _phrases(batches, longest):
             for size in range(2, longest + 1):
                 at = np.flatnonzero(_has(frequent, phrases.keys[size - 1]) & phrases.in_one_piece(size))
-                at = at[~np.isin(phrases.keys[size - 1][at], sent)]
                 keys, first = np.unique(phrases.keys[size - 1][at], return_index=True)
+                new = ~np.isin(keys, sent)
+                keys, first = keys[new], first[new]
                 sent = np.concatenate([sent if len(sent) < _COUNTED_AT_ONCE else sent[:0], keys])
                 words = [phrases.words.take(pa.array(phrases.codes[at[first] + k])) for k in range(size)]
                 columns = [pa.array([phrases.lang] * len(keys), pa.string()), pc.binary_join_element_wise(*words, " "), pa.array(keys.view(np.int64))]
@@ -155,13 +156,18 @@ def _spell(longest: int, frequent: np.ndarray):
 def _inner_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each phrase's ``size`` and, as ``inner``, the hashes of all shorter phrases inside, by length and then by place."""
     for batch in batches:
-        sizes, inner = [], []
-        for lang, phrase in zip(batch["lang"], batch["phrase"]):
-            hashes = _word_hashes(lang.as_py(), pa.array(phrase.as_py().split(" ")))
-            sizes.append(len(hashes))
-            inner.append(np.concatenate([window_hashes(hashes, n) for n in range(1, len(hashes))]).view(np.int64))
-        columns = [*batch.columns, pa.array(sizes, pa.int32()), pa.array(inner, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "size", "inner"])
+        for lang in pc.unique(batch["lang"]):
+            rows = batch.filter(pc.equal(batch["lang"], lang))
+            words = pc.split_pattern(rows["phrase"], " ")
+            sizes, begin = pc.list_value_length(words).to_numpy(), words.offsets.to_numpy()[:-1]
+            hashes = _word_hashes(lang.as_py(), words.values)
+            shorter = [window_hashes(hashes, n) for n in range(1, int(sizes.max()))]
+            for size in np.unique(sizes):
+                chosen = np.flatnonzero(sizes == size)
+                inner = np.stack([shorter[n - 1][begin[chosen] + start] for n in range(1, size) for start in range(size - n + 1)], 1)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(inner.ravel().view(np.int64)), inner.shape[1]).cast(pa.list_(pa.int64()))
+                columns = [*rows.take(pa.array(chosen)).columns, pa.array(np.full(len(chosen), size, np.int32)), lists]
+                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "size", "inner"])
 
 
 def _count_phrases(pieces: DataFrame, least: int, longest: int, shards: int, slots: int) -> DataFrame:
