@@ -543,6 +543,14 @@ def duplicate_place_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pairs.select("id_a", "id_b", F.col("key").alias("name"), "distance_m")
 
 
+def link_places_to_buildings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The building that each place of the default release lies in, or else the nearest one, with the distance."""
+    from geolake.operators.nearest import link_to_nearest
+
+    places, buildings = (read_feature_table(spark, sf_dir, d).where(F.col("release") == DEFAULT_RELEASE) for d in (PLACES, BUILDINGS))
+    return link_to_nearest(places, buildings)
+
+
 def connect_boundary_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Administrative boundary lines joined into chains through shared end points."""
     from geolake.functions.geometry import line_endpoints
