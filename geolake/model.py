@@ -42,6 +42,9 @@ class Region:
 CANADA = Region(-141.0, 41.7, -52.6, 83.1)
 DEFAULT_REGION = CANADA
 
+# A rough outline of the same country within that box.
+CANADA_OUTLINE = "POLYGON ((-141 60, -123 49, -95 49, -83 42, -66 43.5, -52.6 47, -62 83, -90 83, -141 69.7, -141 60))"
+
 
 @dataclass(frozen=True)
 class Dataset:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from geolake.functions.outline import reaches_into
 from geolake.model import DEFAULT_REGION, DEFAULT_RELEASE, Dataset, Region, extract_path, publish_uri, resolve_datasets
 from geolake.operators.bbox import filter_region
 from geolake.sinks import list_files, path_exists, write_parquet
@@ -205,6 +206,29 @@ def extract_all(
     return manifest_frame(spark, results)
 
 
+def extract_by_outline(
+    spark: SparkSession,
+    source: FeatureSource,
+    out_dir: str,
+    outline: str,
+    datasets: Sequence = (),
+    release: str = DEFAULT_RELEASE,
+    region: Region = DEFAULT_REGION,
+) -> list[ExtractResult]:
+    """Extract the features that lie in an outline and not just in the region around it.
+
+    ``outline`` is a POLYGON or MULTIPOLYGON in well-known text within ``region``. The region's box test comes first and
+    reaches the reader, so only features near the outline are decoded. Features that cross the
+    edge are kept whole; those that only touch it, and those without a readable geometry, are left out.
+    """
+    results = []
+    for position, dataset in enumerate(resolve_datasets(datasets)):
+        frame = extract_frame(spark, source, dataset, release, region).where(reaches_into(F.col("geometry"), outline))
+        path = extract_path(out_dir, dataset)
+        results.append(ExtractResult(position, dataset, path, write_parquet(frame, path)))
+    return results
+
+
 def copy_parquet(spark: SparkSession, src: str, dst: str) -> int:
     """Copy a Parquet dataset unchanged (rows and schema) with a distributed read and write."""
     return write_parquet(spark.read.parquet(src), dst)

@@ -106,6 +106,14 @@ def publish_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_plans.publish_extracts(spark, f"{work}/staging", f"{work}/bucket", "canada/raw")
 
 
+def extract_by_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features of the default release that lie in the country's outline, extracted; one row each."""
+    from geolake.model import CANADA_OUTLINE
+
+    results = extract_plans.extract_by_outline(spark, _source(sf_dir), scratch_path(spark, "outline"), CANADA_OUTLINE)
+    return reports.union_all([spark.read.parquet(r.path).select("theme", "id", "version") for r in results])
+
+
 def region_row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Features of the default release inside the default region, counted per dataset."""
     return reports.region_row_count(spark, _source(sf_dir))
@@ -356,6 +364,13 @@ def release_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.union_all(frames).select("theme", "id", "change", "old_version", "new_version")
 
 
+def feature_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every feature's versions over all releases, with the releases in which each was valid."""
+    from geolake.plans.history import feature_history
+
+    return feature_history(_features(spark, sf_dir))
+
+
 def late_source_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Features whose source records were updated after their release date."""
     from geolake.plans import analytics
