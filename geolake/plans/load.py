@@ -62,7 +62,7 @@ def replace_table(
         observation = Observation(f"rows_loaded_{uuid.uuid4().hex}")
         (
             df.observe(observation, F.count(F.lit(1)).alias("rows"))
-            .writeTo(f"{database}.{table}")
+            .writeTo(qualified(database, table))
             .tableProperty("write.format.default", "parquet")
             .tableProperty("write.parquet.compression-codec", "zstd")
             .tableProperty("write.target-file-size-bytes", str(target_file_bytes))

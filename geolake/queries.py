@@ -270,6 +270,26 @@ def incremental_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.incremental_crawl(_listing(spark, sf_dir), datetime(2025, 1, 24, 3, 0, tzinfo=timezone.utc))
 
 
+def crawl_changed_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The catalogue of the default release after three crawls, of which the later two read only changed folders."""
+    from datetime import datetime, timezone
+
+    from geolake.plans.crawl import crawl_changes
+
+    work, database = scratch_path(spark, "crawl"), _new_database("crawl")
+    for at in (datetime(2025, 1, 20, 12), datetime(2025, 1, 21), datetime(2025, 2, 1)):
+        catalogue = crawl_changes(_listing(spark, sf_dir), at.replace(tzinfo=timezone.utc), f"{work}/state", database, f"{work}/storage")
+    return catalogue
+
+
+def refresh_region_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw and loaded tables of the default region and release, brought up to date in one run."""
+    from geolake.plans.refresh import refresh_region_tables as refresh
+
+    work = scratch_path(spark, "refresh")
+    return refresh(spark, _source(sf_dir), f"{work}/staging", f"{work}/bucket", "canada/raw", _new_database(), database_location=f"{work}/warehouse")
+
+
 # ------------------------------------------------------------------ feature quality and geometry
 
 

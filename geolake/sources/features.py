@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolake.model import DEFAULT_RELEASE, Dataset, join_path, qualified
+from geolake.sources.schemas import common_schema
 
 
 def feature_table_path(root: str, dataset: Dataset) -> str:
@@ -45,12 +47,19 @@ def read_release_folder(spark: SparkSession, root: str, dataset: Dataset, releas
     """Read a dataset from the partitioned layout ``release/{release}/theme={t}/type={y}``.
 
     Only the dataset's leaf folder is listed, so other themes are neither scanned nor
-    used for schema inference; ``basePath`` keeps ``theme`` and ``type`` as columns. Columns
-    that only some files have are kept, with NULL elsewhere; a column with two types is an error that names it.
+    used for schema inference; ``basePath`` keeps ``theme`` and ``type`` as columns. Columns that only
+    some files have are kept, with NULL elsewhere. If numbers differ in width, every row gets the widest
+    type; any other difference in type is an error that names the column.
     """
     base = release_folder(root, release)
     leaf = join_path(base, f"theme={dataset.theme}", f"type={dataset.type}")
-    return spark.read.option("basePath", base).option("mergeSchema", "true").parquet(leaf)
+    reader = spark.read.option("basePath", base)
+    try:
+        return reader.option("mergeSchema", "true").parquet(leaf)
+    except Py4JJavaError as error:  # not one of the errors that PySpark translates
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    return reader.schema(common_schema(spark, leaf)).parquet(leaf)
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
