@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from geolake.functions.outline import reaches_into
 from geolake.model import DEFAULT_REGION, DEFAULT_RELEASE, Dataset, Region, extract_path, publish_uri, resolve_datasets
 from geolake.operators.bbox import filter_region
-from geolake.sinks import list_files, path_exists, write_parquet
+from geolake.sinks import list_files, path_exists, write_clustered, write_parquet
 from geolake.sources.features import read_feature_table, read_release_folder, scan_release
 
 
@@ -94,15 +94,19 @@ def extract_dataset(
     region: Region = DEFAULT_REGION,
     position: int = 0,
     sort_within_files: bool = False,
+    clustered_files: int | None = None,
 ) -> ExtractResult:
     """Extract one dataset to ``{out_dir}/{theme}_{type}.parquet``, replacing earlier output.
 
     With ``sort_within_files`` each output file is sorted by ``bbox.xmin`` (no
     shuffle), so the row-group statistics let later box filters skip most of a
-    file; without it rows keep their input order.
+    file; without it rows keep their input order. With ``clustered_files`` the rows are
+    shuffled into at most that many files, each with neighbouring features, so that filters skip whole files.
     """
     path = extract_path(out_dir, dataset)
     frame = extract_frame(spark, source, dataset, release, region)
+    if clustered_files:
+        return ExtractResult(position, dataset, path, write_clustered(frame, path, clustered_files))
     if sort_within_files:
         frame = frame.sortWithinPartitions(F.col("bbox.xmin"))
     rows = write_parquet(frame, path)
@@ -137,6 +141,17 @@ def _progress_record(spark: SparkSession, out_dir: str, dataset: Dataset):
     return rows[0] if len(rows) == 1 else None
 
 
+def _is_written(spark: SparkSession, path: str) -> bool:
+    """Whether there is an output at ``path``; if Arrow can't tell, Spark lists the folder."""
+    known = path_exists(path)
+    if known is None:
+        try:
+            return not list_files(spark, path).isEmpty()
+        except AnalysisException:
+            return False
+    return known
+
+
 def extract_datasets(
     spark: SparkSession,
     source: FeatureSource,
@@ -166,7 +181,7 @@ def extract_datasets(
     for position, dataset in enumerate(resolved):
         key = _run_key(source, dataset, release, region, sort_within_files)
         record = _progress_record(spark, out_dir, dataset)
-        written = path_exists(extract_path(out_dir, dataset)) is not False
+        written = _is_written(spark, extract_path(out_dir, dataset))
         if resume and written and record is not None and record["state"] == "done" and record["run_key"] == key:
             result = ExtractResult(position, dataset, extract_path(out_dir, dataset), int(record["row_count"]))
         else:

@@ -107,27 +107,25 @@ def region_counts_by_release(
 def _first_rows(df: DataFrame, n: int, ordered: bool) -> DataFrame:
     """Any ``n`` rows, or with ``ordered`` the ``n`` smallest ids (a repeatable preview).
 
-    The ordered form stays a top-k (``TakeOrderedAndProject``); the single
+    Any rows are read at once, in growing rounds of splits until there are enough, and come back as a
+    table of their own. So a preview reads a few splits, also when it is written. The ordered form stays a top-k (``TakeOrderedAndProject``); the single
     partition after it keeps the geometry UDF from turning it into a full sort.
     """
     if ordered:
         return df.orderBy("id").limit(n).coalesce(1)
-    return df.limit(n)
+    return df.sparkSession.createDataFrame(df.head(n), df.schema)
+
+
+def place_fields(table: DataFrame) -> DataFrame:
+    """What a preview shows of places, with the geometry as stored."""
+    return table.select(
+        "id", F.col("names.primary").alias("name"), F.col("categories.primary").alias("category"), "confidence", "geometry"
+    )
 
 
 def preview_places(table: DataFrame, n: int = 100, ordered: bool = False) -> DataFrame:
     """Up to ``n`` places: id, name, category, confidence and WKT geometry."""
-    kept = _first_rows(
-        table.select(
-            "id",
-            F.col("names.primary").alias("name"),
-            F.col("categories.primary").alias("category"),
-            "confidence",
-            "geometry",
-        ),
-        n,
-        ordered,
-    )
+    kept = _first_rows(place_fields(table), n, ordered)
     return kept.select("id", "name", "category", "confidence", geometry_to_wkt("geometry").alias("wkt_geom"))
 
 

@@ -52,6 +52,13 @@ def _extract_one(spark: SparkSession, sf_dir: str, dataset: Dataset) -> DataFram
     return spark.read.parquet(result.path)
 
 
+def cluster_extract_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The buildings extract in 64 files of neighbouring features: each row's file and corner."""
+    result = extract_plans.extract_dataset(spark, _source(sf_dir), BUILDINGS, scratch_path(spark, "clustered"), clustered_files=64)
+    corner = (F.col(f"bbox.{name}").alias(name) for name in ("xmin", "ymin"))
+    return spark.read.parquet(result.path).select(F.col("_metadata.file_name").alias("file"), "id", "version", *corner)
+
+
 def extract_places(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Places of the default release inside the default region, written as zstd Parquet."""
     return _extract_one(spark, sf_dir, PLACES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,6 +40,31 @@ def write_parquet(
     return int(observation.get["rows"])
 
 
+def write_clustered(df: DataFrame, path: str, files: int = 64, x: str = "bbox.xmin", y: str = "bbox.ymin", compression: str = "zstd") -> int:
+    """Write ``df`` as Parquet so that neighbours share files; return the number of rows written.
+
+    The rows are cut into strips of equal row counts by ``x``, and each strip into pieces of equal row counts by ``y``, at most ``files`` in
+    all. Each piece becomes one file, of up to about ``rows / files`` rows, however unevenly the rows lie. A reader that
+    filters on a small box then skips most files by their statistics. Rows at one and the same
+    spot are spread by a hash of their values. Positions must not be NULL. The data is read three times, twice of it only its positions.
+    """
+    strips = max(1, math.isqrt(files))
+    pieces = max(1, files // strips)
+    # Less than the gap between two 32-bit coordinates, but enough to tell equal ones apart.
+    spread = F.xxhash64(*(c for c, t in df.dtypes if "map<" not in t)) / 2.0**63 * 1e-9
+    cut = lambda column, parts: F.percentile_approx(column, F.array(*(F.lit(i / parts) for i in range(1, parts))), F.lit(200 * parts)) if parts > 1 else F.array().cast("array<double>")
+    passed = lambda cuts, column: F.size(F.filter(cuts, lambda c: c < column))
+
+    placed = df.withColumns({"__x": F.col(x).cast("double") + spread, "__y": F.col(y).cast("double") + spread})
+    x_cuts = placed.agg(cut(F.col("__x"), strips)).first()[0] or []
+    placed = placed.withColumn("__strip", passed(F.lit(x_cuts).cast("array<double>"), F.col("__x")))
+    found = {row[0]: row[1] for row in placed.groupBy("__strip").agg(cut(F.col("__y"), pieces)).collect()}
+    y_cuts = F.array(*(F.lit(found.get(i, [])).cast("array<double>") for i in range(strips)))
+    number = F.col("__strip") * pieces + passed(F.get(y_cuts, F.col("__strip")), F.col("__y"))
+    dealt = placed.withColumn("__file", number.cast("int")).repartitionById(strips * pieces, "__file")
+    return write_parquet(dealt.select(*df.columns), path, compression=compression)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every visible file under ``root`` (recursively): path, length, modificationTime.
 

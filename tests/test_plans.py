@@ -32,7 +32,7 @@ def test_row_count_reads_only_box_and_release(spark, sf001):
 
 
 def test_preview_reads_only_needed_nested_fields(spark, sf001):
-    plan = formatted(reports.preview_places(read_feature_table(spark, sf001, PLACES)))
+    plan = formatted(reports.place_fields(read_feature_table(spark, sf001, PLACES)))
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "names:struct<primary:string>" in schema and "websites" not in schema and "addresses" not in schema
 
@@ -43,3 +43,35 @@ def test_ordered_preview_keeps_top_k_below_the_udf(spark, sf001):
     assert "TakeOrderedAndProject" in tree
     assert tree.index("ArrowEvalPython") < tree.index("TakeOrderedAndProject")
     assert "Sort " not in tree.split("TakeOrderedAndProject")[1]
+
+
+def test_a_written_preview_reads_few_splits(spark, sf001, tmp):
+    from pathlib import Path
+
+    from pyspark import TaskContext
+    from pyspark.sql import functions as F
+
+    read_feature_table(spark, sf001, BUILDINGS).repartition(64).write.parquet(f"{tmp}/many")
+    splits = Path(tmp) / "splits"
+    splits.mkdir()
+
+    def counted(batches):
+        (splits / str(TaskContext.get().partitionId())).touch()
+        yield from batches
+
+    with_conf = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.files.openCostInBytes": "1m"}
+    before = {name: spark.conf.get(name) for name in with_conf}
+    try:
+        for name, value in with_conf.items():
+            spark.conf.set(name, value)
+        table = spark.read.parquet(f"{tmp}/many")
+        preview = reports.preview_buildings(table.mapInArrow(counted, table.schema))
+        preview.write.parquet(f"{tmp}/preview")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    shown = spark.read.parquet(f"{tmp}/preview")
+    assert shown.count() == 100 and 0 < len(list(splits.iterdir())) <= 8
+    # Each row shown is a row of the table.
+    assert shown.select("id", "height", "num_floors", "class").exceptAll(table.select("id", "height", "num_floors", "class")).count() == 0
+    assert shown.where(F.col("wkt_geom").isNotNull()).count() > 0
