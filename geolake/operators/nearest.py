@@ -84,9 +84,14 @@ def _bounds(cube: Column, width: float) -> tuple[Column, Column]:
 
 
 def _closest(candidates: DataFrame) -> DataFrame:
-    """Keep the candidates of each point that are not surely farther than another one."""
-    best = F.min("far").over(Window.partitionBy("point"))
-    return candidates.withColumn("best", best).where(F.col("near") <= F.col("best") * (1 + 1e-9) + 1e-12).drop("near", "far", "best")
+    """Keep the candidates of each point that are not surely farther than another one.
+
+    ``best`` is the distance within which the point surely has a polygon. What is known of it rules out most
+    candidates before they are brought together.
+    """
+    possible = F.col("near") <= F.col("best") * (1 + 1e-9) + 1e-12
+    best = F.least("best", F.min("far").over(Window.partitionBy("point")))
+    return candidates.where(possible).withColumn("best", best).where(possible).drop("near", "far")
 
 
 def nearest_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
@@ -109,17 +114,18 @@ def nearest_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     tree = materialize(held.groupBy("level", "cube").agg(F.collect_list(F.struct(F.col("inner").alias("cube"), "reach")).alias("inner")), "polygon-tree")
 
     x, y, z = unit_vector(F.col("lon"), F.col("lat"))
-    left = points.select("point", "lon", "lat", x.alias("x"), y.alias("y"), z.alias("z")).withColumn("cube", F.lit(0).cast("long"))
+    left = points.select("point", "lon", "lat", x.alias("x"), y.alias("y"), z.alias("z")).withColumns({"cube": F.lit(0).cast("long"), "best": F.lit(2.0)})
     for level in range(levels, 0, -1):
         inner = tree.where(F.col("level") == level).select("cube", "inner")
         opened = left.join(inner, "cube").drop("cube").withColumn("inner", F.explode("inner"))
         near, far = _bounds(F.col("inner.cube"), _width(level - 1, levels))
-        left = _closest(opened.select("point", "lon", "lat", "x", "y", "z", F.col("inner.cube").alias("cube"), (near - F.col("inner.reach")).alias("near"), far.alias("far")))
+        opened = opened.select("point", "lon", "lat", "x", "y", "z", "best", F.col("inner.cube").alias("cube"), (near - F.col("inner.reach")).alias("near"), far.alias("far"))
+        left = _closest(opened)
     left = materialize(left, "nearest-cubes")
 
     corner = balls.select("polygon", "geometry", _cube(levels).alias("cube"), *(F.col(axis).alias(f"of_{axis}") for axis in "xyz"), "reach")
     away = F.sqrt(sum(((F.col(axis) - F.col(f"of_{axis}")) ** 2 for axis in "xyz"), F.lit(0.0)))
-    pairs = left.join(corner, "cube").select("point", "lon", "lat", "polygon", "geometry", (away - F.col("reach")).alias("near"), away.alias("far"))
+    pairs = left.join(corner, "cube").select("point", "lon", "lat", "best", "polygon", "geometry", (away - F.col("reach")).alias("near"), away.alias("far"))
     measured = _closest(pairs).select("point", F.struct(_distance("lon", "lat", "geometry").alias("distance_m"), "polygon").alias("found"))
     return measured.groupBy("point").agg(F.min("found").alias("found")).select("point", "found.polygon", "found.distance_m")
 
