@@ -143,9 +143,12 @@ def _spell(longest: int, frequent: np.ndarray):
             for size in range(2, longest + 1):
                 at = np.flatnonzero(_has(frequent, phrases.keys[size - 1]) & phrases.in_one_piece(size))
                 keys, first = np.unique(phrases.keys[size - 1][at], return_index=True)
-                new = ~np.isin(keys, sent)
+                sent = sent if len(sent) < _COUNTED_AT_ONCE else sent[:0]
+                place = np.searchsorted(sent, keys)
+                new = np.append(sent, np.uint64(0))[place] != keys
+                new |= place == len(sent)
                 keys, first = keys[new], first[new]
-                sent = np.concatenate([sent if len(sent) < _COUNTED_AT_ONCE else sent[:0], keys])
+                sent = np.insert(sent, place[new], keys)
                 words = [phrases.words.take(pa.array(phrases.codes[at[first] + k])) for k in range(size)]
                 columns = [pa.array([phrases.lang] * len(keys), pa.string()), pc.binary_join_element_wise(*words, " "), pa.array(keys.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "key"])
