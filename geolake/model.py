@@ -124,6 +124,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """An SQL string in single quotes."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def qualified(database: str, table: str) -> str:
     """A table's full name; dots in ``database`` part the catalog from the namespace."""
     return ".".join(quote(part) for part in database.split(".")) + "." + quote(table)

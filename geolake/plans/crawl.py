@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geolake.model import qualified, quote
+from geolake.model import qualified, quote, text_literal
 from geolake.plans.catalog import RELEASE_PREFIX, discover_datasets, schema_ddl
 from geolake.plans.load import create_database, register_external_table
 from geolake.sources.listing import data_files, is_data_file, list_storage
@@ -43,7 +43,7 @@ def crawl_table(spark: SparkSession, folder: str, database: str, table: str) ->
     create_database(spark, database)
     if not spark.catalog.tableExists(name):
         columns = ", ".join([schema_ddl(_columns(found)), *(f"{quote(key)} string" for key in keys)])
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(map(quote, keys))}) LOCATION '{folder}'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(map(quote, keys))}) LOCATION {text_literal(folder)}")
     known = {field.name.lower(): field.dataType for field in spark.table(name).schema}
     for field in found:
         kind = known.get(field.name.lower())
@@ -53,8 +53,8 @@ def crawl_table(spark: SparkSession, folder: str, database: str, table: str) ->
     if new:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema_ddl(_columns(T.StructType(new)))})")
     for row, partition in zip(files, partitions):
-        values = ", ".join("{} = '{}'".format(quote(key), unquote(value).replace("'", "\\'")) for key, value in partition)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({values}) LOCATION '{folder.rstrip('/')}/{row['folder']}'")
+        values = ", ".join(f"{quote(key)} = {text_literal(unquote(value))}" for key, value in partition)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({values}) LOCATION {text_literal(folder.rstrip('/') + '/' + row['folder'])}")
     spark.catalog.refreshTable(name)
 
 

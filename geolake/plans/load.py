@@ -11,16 +11,18 @@ version, and a write that fails midway leaves the old table untouched.
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geolake.model import qualified, quote
+from geolake.model import qualified, quote, text_literal
 from geolake.operators.stamp import load_time, stamp_ingestion
 from geolake.sinks import TARGET_FILE_BYTES, files_bytes, records_per_file, write_parquet
 
@@ -29,7 +31,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     """Create the namespace if it is absent, optionally at an explicit location."""
     statement = f"CREATE DATABASE IF NOT EXISTS {'.'.join(quote(p) for p in database.split('.'))}"
     if location:
-        statement += f" LOCATION '{location}'"
+        statement += f" LOCATION {text_literal(location)}"
     spark.sql(statement)
 
 
@@ -72,10 +74,52 @@ def replace_table(
     version = f"v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     location = f"{database_location(spark, database)}/{table}/{version}"
     rows = write_parquet(df, location, max_records_per_file=records_per_file)
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, table)} AS SELECT * FROM parquet.`{location}`")
+    _show_version(spark, database, table, [location, *_versions(spark, database, table)][:_KEPT_VERSIONS])
     return location, rows
 
 
+#: Loads that a table remembers, the current one included.
+_KEPT_VERSIONS = 10
+_VERSIONS = "geolake.versions"
+
+
+def _versions(spark: SparkSession, database: str, table: str) -> list[str]:
+    """Where the table's current load and those before it lie, newest first."""
+    name = qualified(database, table)
+    if not spark.catalog.tableExists(name):
+        return []
+    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return json.loads(properties.get(_VERSIONS, "[]"))
+
+
+def _show_version(spark: SparkSession, database: str, table: str, versions: list[str]) -> None:
+    """Let the table's name stand for the first of ``versions``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, table)} TBLPROPERTIES ('{_VERSIONS}' = {text_literal(json.dumps(versions))}) AS SELECT * FROM parquet.`{versions[0]}`")
+
+
+def restore_previous_load(spark: SparkSession, database: str, tables: Sequence[str]) -> None:
+    """Bring each table back to the load before its current one: rows, columns, types and stamp.
+
+    If any of them has no earlier load, or that load's files are gone, nothing changes and the error names
+    the table. Restoring again goes back one more load. Tables of a catalog with its own versions are restored with that catalog's means.
+    """
+    if _uses_v2_catalog(spark, database):
+        raise ValueError(f"{database} keeps versions itself; roll its tables back there")
+    versions = {table: _versions(spark, database, table) for table in tables}
+    for table, known in versions.items():
+        if len(known) < 2 or not _is_readable(spark, known[1]):
+            raise ValueError(f"table {database}.{table} has no earlier load to go back to")
+    for table, known in versions.items():
+        _show_version(spark, database, table, known[1:])
+
+
+def _is_readable(spark: SparkSession, location: str) -> bool:
+    try:
+        return bool(spark.read.parquet(location).columns)
+    except AnalysisException:
+        return False
+
+
 LOAD_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -138,4 +182,4 @@ def register_external_table(spark: SparkSession, database: str, table: str, loca
     """Register Parquet data at ``location`` as ``database.table``, replacing an older entry."""
     columns = f"({schema_ddl}) " if schema_ddl else ""
     spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
-    spark.sql(f"CREATE TABLE {qualified(database, table)} {columns}USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {qualified(database, table)} {columns}USING parquet LOCATION {text_literal(location)}")

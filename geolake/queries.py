@@ -150,6 +150,21 @@ def load_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def restore_previous_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The loaded tables after two loads, of the previous and the default release, of which the second was undone."""
+    from geolake.model import PREVIOUS_RELEASE
+
+    work, database = scratch_path(spark, "restore"), _new_database()
+    for release in (PREVIOUS_RELEASE, DEFAULT_RELEASE):
+        results = extract_plans.extract_datasets(spark, _source(sf_dir), f"{work}/{release}", release=release)
+        load_plans.load_tables(spark, [(r.dataset, r.path, r.row_count) for r in results], database, database_location=f"{work}/warehouse")
+    names = [d.name for d in DEFAULT_DATASETS]
+    load_plans.restore_previous_load(spark, database, names)
+    return reports.union_all(
+        [read_table(spark, database, name).select(F.lit(name).alias("table_name"), "id", "version", F.col("_ingested_at").alias("ingested_at")) for name in names]
+    )
+
+
 def count_by_theme(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of the three loaded feature tables, one row per theme, largest first."""
     return reports.count_by_theme(spark, build_loaded_tables(spark, sf_dir))
