@@ -12,12 +12,12 @@ table of fixed size. Tokens that share a slot look equally common, which costs s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geolake.llm.near_duplicates import can_match, shingles, similar_pairs
@@ -29,6 +29,11 @@ _SLOTS = 1 << 16
 _SLICE = 1 << 20
 
 
+def with_lines(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the text's lines. They are split once a text, however often ``use`` refers to them."""
+    return F.get(F.transform(F.array(F.split(text, "\n")), use), F.lit(0))
+
+
 def _lines(table: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.ChunkedArray]:
     """Row, number and text of each line."""
     parts = pc.split_pattern(pc.fill_null(table["text"], ""), "\n").combine_chunks()
@@ -82,10 +87,11 @@ def _prefixes(width: int, least: float, scale: np.ndarray):
 
 
 def _pack(buckets: int):
-    """Prefix tokens with their line and place, in one row of arrays a partition."""
+    """Prefix tokens with their line and place, in one row of arrays a partition; equal lines of a batch go once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.take(pa.array(np.unique(batch["line_key"].to_numpy(), return_index=True)[1]))
             lists = batch["prefix"]
             owner = pc.list_parent_indices(lists).to_numpy()
             tokens = lists.flatten().to_numpy().view(np.uint64)
@@ -103,11 +109,12 @@ def _pack(buckets: int):
 
 
 def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The prefix tokens of one partition that more than one line has."""
+    """The prefix tokens of one partition that different lines share, once for each of the lines."""
     rows = [[np.frombuffer(x.as_buffer(), t) for x, t in zip(row, ("<u8", "<i8", "<i4", "<i4"))] for b in batches for row in zip(*(b[c] for c in ("tokens", "keys", "sizes", "places")))]
     if rows:
         tokens, *rest = (np.concatenate(x) for x in zip(*rows))
-        order = np.argsort(tokens)
+        order = np.lexsort((rest[0], tokens))
+        order = order[np.r_[True, (np.diff(tokens[order]) != 0) | (np.diff(rest[0][order]) != 0)]]
         same = np.diff(tokens[order]) == 0
         order = order[np.r_[same, False] | np.r_[False, same]]
         yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (tokens.view(np.int64), *rest)], names=["token", "line_key", "size", "place"])
@@ -129,13 +136,12 @@ def repeated_line_numbers(docs: DataFrame, width: int = 5, least: float = 0.8) -
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = lines.select("line_key", "size", "prefix").mapInArrow(_pack(buckets), "bucket int, tokens binary, keys binary, sizes binary, places binary")
     shared = packed.repartitionById(buckets, "bucket").mapInArrow(_shared_tokens, "token long, line_key long, size int, place int")
-    shared = shared.groupBy("token", "line_key").agg(F.any_value("size").alias("size"), F.any_value("place").alias("place"))
     firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     shared = materialize(shared.join(firsts, "line_key"), "shared-tokens")
 
-    wanted = shared.select("line_key", "first.*").distinct()
-    texts_of = texts.join(wanted, "doc_id").select(F.col("line_key").alias("doc_id"), F.get(F.split("text", "\n"), "line").alias("text")).dropDuplicates(["doc_id"])
-    line_texts = materialize(texts_of, "line-texts")
+    wanted = shared.select("line_key", "first.*").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_key")).alias("wanted"))
+    picked = with_lines(F.col("text"), lambda lines: F.transform("wanted", lambda w: F.struct(w["line_key"].alias("doc_id"), F.get(lines, w["line"]).alias("text"))))
+    line_texts = materialize(texts.join(wanted, "doc_id").select(F.inline(picked)).dropDuplicates(["doc_id"]), "line-texts")
 
     # Each line is first compared with the earliest line of each of its tokens, then those without a match with all others.
     lead = shared.groupBy("token").agg(F.min(F.struct("first", "line_key", "size", "place")).alias("lead"))

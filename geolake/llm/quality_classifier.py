@@ -156,7 +156,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_fit: int = 20_000) ->
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     pooled = materialize(texts.mapInArrow(_pool(word_vectors(texts)), "doc_id long, features array<float>"), "text-vectors")
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    fit = pooled.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit).select("features", "quality").toPandas()
+    labelled = pooled.join(known, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
+    # Each partition sends its first rows to the driver, so rows that can't be among the first of all are left out before.
+    share = min(1.0, (1.1 * max_fit + 1000) / max(1, labelled.count()))
+    drawn = labelled.where(F.col("draw") <= int(share * (2**64 - 1)) - 2**63) if share < 1 else labelled
+    fit = drawn.orderBy("draw", "doc_id").limit(max_fit).select("features", "quality").toPandas()
     y = fit["quality"].to_numpy(float)
     network = Network(np.stack(fit["features"]).astype(float), y) if len(set(y)) == 2 else float(y.mean()) if len(y) else 0.5
     return pooled.mapInArrow(_score(network), "doc_id long, score double")

@@ -27,8 +27,8 @@ def keep_usual_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that are like an earlier line; a document without a word left goes."""
     found = line_duplicates.repeated_line_numbers(docs).where("repeated").groupBy("doc_id").agg(F.collect_set("line").alias("__removed"))
-    lines = F.split("text", "\n")
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__removed"), lambda i: F.get(lines, i))
+    numbers = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__removed")
+    left = line_duplicates.with_lines(F.col("text"), lambda lines: F.transform(numbers(lines), lambda i: F.get(lines, i)))
     joined = docs.join(found, "doc_id", "left")
     cut = _with_text(joined, F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     return cut.where(F.size(words_of(F.col("text"))) > 0).select(*docs.columns)

@@ -1,4 +1,8 @@
+import time
+
+from geolake.llm import stages
 from geolake.llm.line_duplicates import find_repeated_lines
+from geolake.session import materialize
 
 
 def _expected(rows, least=0.8):
@@ -26,3 +30,17 @@ def test_equals_comparing_with_all_earlier_lines(documents, odd_texts):
 
 def test_empty_table(documents):
     assert find_repeated_lines(documents([])).collect() == []
+
+
+def test_time_grows_with_the_lines_of_a_document(spark, documents, tmp):
+    def seconds(lines):
+        # Invented lines, each in two documents with one more word in the second.
+        text = lambda end: "\n".join(" ".join(f"w{i}x{k}" for k in range(12)) + end for i in range(lines))
+        docs = materialize(documents([(1, text("")), (2, text(" z"))]), "long-documents")
+        begin = time.monotonic()
+        left = stages.remove_repeated_lines(spark, docs, tmp).collect()
+        assert [r.doc_id for r in left] == [1] and left[0].text == text("")
+        return time.monotonic() - begin
+
+    seconds(100)
+    assert seconds(40_000) < 3 * seconds(20_000)

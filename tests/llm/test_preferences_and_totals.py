@@ -1,7 +1,10 @@
+import random
+from collections import Counter
+
 import pytest
 
 from geolake.llm.preferences import format_preferences
-from geolake.llm.token_totals import apply_changes, token_totals
+from geolake.llm.token_totals import apply_changes, signed_totals, token_totals
 
 TURNS = "array<struct<role:string,text:string>>"
 
@@ -36,10 +39,35 @@ def test_a_batch_counts_once(spark, tmp):
 def test_an_attempt_without_a_commit_does_not_count(spark, tmp):
     store = f"{tmp}/totals"
     apply_changes(_changes(spark, [("insert", "s", "en", "v1", 5, None)]), store, "one")
-    spark.createDataFrame([("s", "en", "v1", 1, 100, "two", "stopped")], "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string").write.mode("append").parquet(f"{store}/changes")
+    signed_totals(_changes(spark, [("insert", "s", "en", "v1", 100, None)])).write.parquet(f"{store}/changes/stopped")
     assert [r.tokens for r in token_totals(spark, store).collect()] == [5]
 
 
+def test_running_totals_equal_counting_all_changes(spark, tmp):
+    store, draw = f"{tmp}/totals", random.Random(3)
+    held, expected = {}, Counter()
+    for batch in range(7):
+        rows = []
+        for _ in range(30):
+            kind, i = draw.choice(["insert", "revise", "delete"]), draw.randrange(40)
+            key, old = held.get(i, ((draw.choice(["a", "b", None]), draw.choice(["en", None]), "v1"), None))
+            if (kind == "insert") == (i in held):
+                continue
+            new = draw.randint(0, 9)
+            rows.append((kind, *key, old if kind == "delete" else new, old))
+            held[i] = (key, new)
+            if kind == "delete":
+                del held[i]
+        assert apply_changes(_changes(spark, rows), store, str(batch), fold_after=3)
+        assert not apply_changes(_changes(spark, rows), store, str(batch // 2), fold_after=3)
+    for key, tokens in held.values():
+        expected[key] += tokens
+    assert {(r.source, r.lang, r.tokenizer): r.tokens for r in token_totals(spark, store).collect()} == dict(expected)
+    # Six batches are in the running totals, so only the changes of the seventh are read.
+    read = token_totals(spark, store).inputFiles()
+    assert len({path.split("/changes/")[1].split("/")[0] for path in read if "/changes/" in path}) == 1
+
+
 def test_unknown_changes_are_an_error(spark, tmp):
     with pytest.raises(Exception, match="unknown change"):
         apply_changes(_changes(spark, [("drop", "s", "en", "v1", 5, None)]), f"{tmp}/totals", "one")
