@@ -86,9 +86,29 @@ def _read_count(buf: bytes, off: int, endian: str) -> tuple[int, int]:
     return struct.unpack_from(endian + "I", buf, off)[0], off + 4
 
 
-def _parse(buf: bytes, off: int, depth: int) -> tuple[Geometry, int]:
-    if depth > 32:
-        raise WkbError("nesting too deep")
+def _parse(buf: bytes) -> tuple[Geometry, int]:
+    """The geometry at the start of ``buf`` and where it ends; collections may nest to any depth."""
+    off, unfinished = 0, []
+    while True:
+        geom, missing, off = _read_header(buf, off)
+        if missing:
+            unfinished.append([geom, missing])
+            continue
+        while unfinished:
+            whole, missing = unfinished[-1]
+            if geom.kind != MULTI_PART.get(whole.kind, geom.kind):
+                raise WkbError("wrong part type in multi geometry")
+            whole.data.append(geom)
+            unfinished[-1][1] = missing - 1
+            if missing > 1:
+                break
+            geom = unfinished.pop()[0]
+        else:
+            return geom, off
+
+
+def _read_header(buf: bytes, off: int) -> tuple[Geometry, int, int]:
+    """A geometry, the number of parts that follow it and belong to it, and where they start."""
     if off + 5 > len(buf):
         raise WkbError("truncated header")
     order = buf[off]
@@ -121,11 +141,11 @@ def _parse(buf: bytes, off: int, depth: int) -> tuple[Geometry, int]:
     dims = 2 + int(has_z) + int(has_m)
     if base == 1:
         coords, off = _read_coords(buf, off, 1, dims, endian)
-        return Geometry(1, has_z, has_m, coords), off
+        return Geometry(1, has_z, has_m, coords), 0, off
     if base == 2:
         n, off = _read_count(buf, off, endian)
         coords, off = _read_coords(buf, off, n, dims, endian)
-        return Geometry(2, has_z, has_m, coords), off
+        return Geometry(2, has_z, has_m, coords), 0, off
     if base == 3:
         nrings, off = _read_count(buf, off, endian)
         if nrings * 4 > len(buf) - off:
@@ -135,18 +155,11 @@ def _parse(buf: bytes, off: int, depth: int) -> tuple[Geometry, int]:
             n, off = _read_count(buf, off, endian)
             ring, off = _read_coords(buf, off, n, dims, endian)
             rings.append(ring)
-        return Geometry(3, has_z, has_m, rings), off
+        return Geometry(3, has_z, has_m, rings), 0, off
     nparts, off = _read_count(buf, off, endian)
     if nparts * 5 > len(buf) - off:
         raise WkbError("truncated parts")
-    parts = []
-    want = MULTI_PART.get(base)
-    for _ in range(nparts):
-        part, off = _parse(buf, off, depth + 1)
-        if want is not None and part.kind != want:
-            raise WkbError("wrong part type in multi geometry")
-        parts.append(part)
-    return Geometry(base, has_z, has_m, parts), off
+    return Geometry(base, has_z, has_m, []), nparts, off
 
 
 def parse(buf) -> Geometry:
@@ -155,7 +168,7 @@ def parse(buf) -> Geometry:
         buf = buf.tobytes()
     elif isinstance(buf, bytearray):
         buf = bytes(buf)
-    geom, off = _parse(buf, 0, 0)
+    geom, off = _parse(buf)
     if off != len(buf):
         raise WkbError("trailing bytes after geometry")
     return geom
@@ -211,14 +224,24 @@ def _body(geom: Geometry) -> str:
         return "EMPTY"
     if kind == 4:
         return "(" + ", ".join("EMPTY" if _is_empty_point(p.data) else _point_text(p.data[0]) for p in data) + ")"
-    if kind in (5, 6):
-        return "(" + ", ".join(_body(p) for p in data) + ")"
-    return "(" + ", ".join(to_wkt(p) for p in data) + ")"
+    return "(" + ", ".join(_body(p) for p in data) + ")"
 
 
 def to_wkt(geom: Geometry) -> str:
     """Well-known text: upper-case type, dimension label, then coordinates."""
-    return f"{geom.type_name}{geom.dim_label} {_body(geom)}"
+    out, left = [], [geom]
+    while left:
+        item = left.pop()
+        if isinstance(item, str):
+            out.append(item)
+        elif item.kind == 7 and item.data:
+            out.append(f"{item.type_name}{item.dim_label} (")
+            left.append(")")
+            for index, part in reversed(list(enumerate(item.data))):
+                left += [part, ", "] if index else [part]
+        else:
+            out.append(f"{item.type_name}{item.dim_label} {_body(item)}")
+    return "".join(out)
 
 
 def wkb_to_wkt(buf) -> str | None:
@@ -253,15 +276,15 @@ def sequences(geom: Geometry) -> list[tuple[np.ndarray, int]]:
 
 
 def _collect(geom: Geometry, part: int, out: list) -> None:
-    kind, data = geom.kind, geom.data
-    if kind in (1, 2):
-        out.append((data, part))
-    elif kind == 3:
-        for ring in data:
-            out.append((ring, part))
-    else:
-        for sub in data:
-            _collect(sub, part, out)
+    left = [geom]
+    while left:
+        item = left.pop()
+        if item.kind in (1, 2):
+            out.append((item.data, part))
+        elif item.kind == 3:
+            out.extend((ring, part) for ring in item.data)
+        else:
+            left.extend(reversed(item.data))
 
 
 def decode(buf) -> dict | None:

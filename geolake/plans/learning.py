@@ -243,15 +243,17 @@ def place_category_classifier(places: DataFrame, release: str = DEFAULT_RELEASE,
 def place_hotspots(
     places: DataFrame,
     cell_degrees: float = 0.1,
-    min_places: int = 1,
+    density: float = 3.0,
     release: str = DEFAULT_RELEASE,
     region: Region = DEFAULT_REGION,
 ) -> DataFrame:
-    """Clusters of dense grid cells: cluster_id, centre_lon, centre_lat, places, cells.
+    """Clusters of dense grid cells: cluster_id, centre_lon, centre_lat, places, cells, dense.
 
-    A cell is dense when it holds at least ``min_places`` places (box centres);
-    dense cells touching by side or corner form one cluster (connected components
-    over the cell graph). The centre is the mean position of the cluster's places.
+    A cell is dense when it holds at least ``density`` times as many places (box centres)
+    as occupied cells do on average, so clusters don't grow together as places are added.
+    Dense cells touching by side or corner form one cluster (connected components
+    over the cell graph). Every other cell is a row of its own with ``dense`` false, so that each
+    place is counted once. The centre is the mean position of the row's places.
     """
     inside = in_release_and_region(places.select("release", "id", "bbox"), release, region)
     box = F.col("bbox")
@@ -264,17 +266,21 @@ def place_hotspots(
     cells = points.groupBy("cx", "cy").agg(
         F.count(F.lit(1)).alias("n"), F.sum("lon").alias("sum_lon"), F.sum("lat").alias("sum_lat")
     )
-    dense = cells.where(F.col("n") >= min_places).withColumn("node", F.format_string("%d:%d", "cx", "cy"))
+    # One row per occupied cell; both the average and the clusters need them.
+    cells = materialize(cells.withColumn("node", F.format_string("%d:%d", "cx", "cy")), "place-cells")
+    average = cells.agg(F.avg("n")).first()[0] or 0.0
+    dense = cells.where(F.col("n") >= density * average)
     steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)])
     neighbours = dense.select("node", "cx", "cy", F.explode(steps).alias("s")).select(
         F.col("node").alias("u"), F.format_string("%d:%d", F.col("cx") + F.col("s.dx"), F.col("cy") + F.col("s.dy")).alias("v")
     )
     edges = neighbours.join(dense.select(F.col("node").alias("v")), "v").select("u", "v")
     labels = connected_components(dense.select("node"), edges)
-    clustered = dense.join(labels, "node")
-    return clustered.groupBy(F.col("component").alias("cluster_id")).agg(
+    clustered = cells.join(labels, "node", "left")
+    return clustered.groupBy(F.coalesce("component", "node").alias("cluster_id")).agg(
         (F.sum("sum_lon") / F.sum("n")).alias("centre_lon"),
         (F.sum("sum_lat") / F.sum("n")).alias("centre_lat"),
         F.sum("n").cast("bigint").alias("places"),
         F.count(F.lit(1)).alias("cells"),
+        F.any_value(F.col("component").isNotNull()).alias("dense"),
     )

@@ -600,6 +600,13 @@ def duplicate_place_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pairs.select("id_a", "id_b", F.col("key").alias("name"), "distance_m")
 
 
+def merge_duplicate_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One record for each place of the default release, with the ids, names and contacts of all its duplicates."""
+    from geolake.plans.duplicates import merge_places
+
+    return merge_places(read_feature_table(spark, sf_dir, PLACES).where(F.col("release") == DEFAULT_RELEASE))
+
+
 def link_places_to_buildings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The building that each place of the default release lies in, or else the nearest one, with the distance."""
     from geolake.operators.nearest import link_to_nearest

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from geolake.model import BUILDINGS, PLACES
+from geolake.model import BUILDINGS, DEFAULT_RELEASE, PLACES
 from geolake.plans import learning
 from geolake.sources.features import read_feature_table
 
@@ -58,7 +58,7 @@ def test_only_places_without_any_label_are_predicted(spark, sf001):
 
 def test_hotspots_find_the_dense_city(spark, data_root):
     df = read_feature_table(spark, str(data_root / "sf0.1"), PLACES)
-    top = learning.place_hotspots(df).orderBy(F.desc("places")).first()
+    top = learning.place_hotspots(df).where("dense").orderBy(F.desc("places")).first()
     assert abs(top.centre_lon - (-88.35)) < 0.5 and abs(top.centre_lat - 48.41) < 0.5
 
 
@@ -102,3 +102,15 @@ def test_naive_bayes_matches_brute_force(spark):
     model = learning.fit_category_model(train)
     got = {r.id: r.predicted_category for r in learning.predict_category(model, rows).collect()}
     assert got == {i: brute(n) for i, n in unlabelled}
+
+
+def test_hotspots_stay_apart_and_count_every_place(spark):
+    # Invented places: a thin spread over 10 x 10 cells, and two crowded cells with one sparse cell between them.
+    spread = [(x / 10 - 99.95, y / 10 + 50.05) for x in range(10) for y in range(10)]
+    crowds = [(x / 10 - 99.95, 50.55) for x in (3, 5) for _ in range(20)]
+    for times in (1, 10):
+        rows = [(DEFAULT_RELEASE, str(i), (x, x, y, y)) for i, (x, y) in enumerate((spread + crowds) * times)]
+        places = spark.createDataFrame(rows, "release string, id string, bbox struct<xmin:float,xmax:float,ymin:float,ymax:float>")
+        found = learning.place_hotspots(places).collect()
+        assert [(r.places, r.cells) for r in found if r.dense] == [(21 * times, 1)] * 2
+        assert len(found) == 100 and sum(r.places for r in found) == len(rows)
