@@ -1,6 +1,6 @@
 import time
 
-from geolake.llm import stages
+from geolake.llm import line_duplicates, stages
 from geolake.llm.line_duplicates import find_repeated_lines
 from geolake.session import materialize
 
@@ -32,6 +32,17 @@ def test_empty_table(documents):
     assert find_repeated_lines(documents([])).collect() == []
 
 
+def test_lines_with_a_common_half_are_told_apart_before_their_texts_are_compared(documents, monkeypatch):
+    compared = []
+    compare = line_duplicates.similar_pairs
+    monkeypatch.setattr(line_duplicates, "similar_pairs", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    # Invented lines: each half is in 20 lines.
+    half = lambda side, i: " ".join(f"{side}{i}x{k}" for k in range(60))
+    rows = [(20 * i + j, f"{half('a', i)} {half('b', j)}") for i in range(20) for j in range(20)]
+    assert all(r.n_removed == 0 for r in find_repeated_lines(documents(rows)).collect())
+    assert sum(compared) < len(rows)
+
+
 def test_time_grows_with_the_lines_of_a_document(spark, documents, tmp):
     def seconds(lines):
         # Invented lines, each in two documents with one more word in the second.
