@@ -2,9 +2,9 @@
 
 Polygons are kept in a tree of cubes around the globe: one cube that holds everything,
 cut into 64 again and again, down to about 200 metres or less. Each cube knows how far its polygons
-reach beyond it. Points walk down the tree together, one level a step. At each level a point
-keeps the cubes that could still hold its nearest polygon: those not farther than the far end of another one.
-So a point next to a dense city follows a few cubes and never meets the whole
+reach beyond it. Points walk down the tree together, one level a step, and do so twice. First each follows one
+cube a level and so finds some polygon near it. Then it follows all cubes that could hold a nearer one, which are few.
+So a point next to a dense city never meets the whole
 city, and a point in the middle of an ocean needs no wider search than any other.
 
 Cubes know no antimeridian and no poles. All steps but the final distances are DataFrame expressions.
@@ -26,6 +26,8 @@ from geolake.session import materialize
 _LEVELS = (8, 9, 10)
 #: The tree gets another level when a smallest cube holds more polygons than this.
 _MOST_IN_A_CUBE = 256
+#: A level of the tree with at most this many cubes goes to all tasks, so that the points stay where they are.
+_SENT_CUBES = 200_000
 
 
 def _numbers(*names: str) -> T.StructType:
@@ -83,15 +85,14 @@ def _bounds(cube: Column, width: float) -> tuple[Column, Column]:
     return length(near), length(far)
 
 
-def _closest(candidates: DataFrame) -> DataFrame:
-    """Keep the candidates of each point that are not surely farther than another one.
+def _possible() -> Column:
+    """Whether something at least ``near`` away can be the nearest; ``best`` is a distance within which the point surely has a polygon."""
+    return F.col("near") <= F.col("best") * (1 + 1e-9) + 1e-12
 
-    ``best`` is the distance within which the point surely has a polygon. What is known of it rules out most
-    candidates before they are brought together.
-    """
-    possible = F.col("near") <= F.col("best") * (1 + 1e-9) + 1e-12
-    best = F.least("best", F.min("far").over(Window.partitionBy("point")))
-    return candidates.where(possible).withColumn("best", best).where(possible).drop("near", "far")
+
+def _placed(points: DataFrame) -> DataFrame:
+    """The points with their places on the globe, which are cheaper to work out than to send along."""
+    return points.withColumns(dict(zip("xyz", unit_vector(F.col("lon"), F.col("lat")))))
 
 
 def nearest_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
@@ -113,20 +114,28 @@ def nearest_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     held = held.groupBy("level", "cube", "inner").agg(F.max("reach").alias("reach"))
     tree = materialize(held.groupBy("level", "cube").agg(F.collect_list(F.struct(F.col("inner").alias("cube"), "reach")).alias("inner")), "polygon-tree")
 
-    x, y, z = unit_vector(F.col("lon"), F.col("lat"))
-    left = points.select("point", "lon", "lat", x.alias("x"), y.alias("y"), z.alias("z")).withColumns({"cube": F.lit(0).cast("long"), "best": F.lit(2.0)})
-    for level in range(levels, 0, -1):
+    sizes = {row["level"]: row["n"] for row in tree.groupBy("level").agg(F.sum(F.size("inner")).alias("n")).collect()}
+
+    def opened(left: DataFrame, level: int) -> DataFrame:
         inner = tree.where(F.col("level") == level).select("cube", "inner")
-        opened = left.join(inner, "cube").drop("cube").withColumn("inner", F.explode("inner"))
-        near, far = _bounds(F.col("inner.cube"), _width(level - 1, levels))
-        opened = opened.select("point", "lon", "lat", "x", "y", "z", "best", F.col("inner.cube").alias("cube"), (near - F.col("inner.reach")).alias("near"), far.alias("far"))
-        left = _closest(opened)
-    left = materialize(left, "nearest-cubes")
+        return _placed(left.join(F.broadcast(inner) if sizes.get(level, 0) <= _SENT_CUBES else inner, "cube").drop("cube")).withColumn("inner", F.explode("inner"))
 
+    top = F.lit(0).cast("long").alias("cube")
+    first = points.select("point", "lon", "lat", top)
+    for level in range(levels, 0, -1):
+        far = _bounds(F.col("inner.cube"), _width(level - 1, levels))[1]
+        first = opened(first, level).groupBy("point", "lon", "lat").agg(F.min_by("inner.cube", far).alias("cube"))
     corner = balls.select("polygon", "geometry", _cube(levels).alias("cube"), *(F.col(axis).alias(f"of_{axis}") for axis in "xyz"), "reach")
     away = F.sqrt(sum(((F.col(axis) - F.col(f"of_{axis}")) ** 2 for axis in "xyz"), F.lit(0.0)))
-    pairs = left.join(corner, "cube").select("point", "lon", "lat", "best", "polygon", "geometry", (away - F.col("reach")).alias("near"), away.alias("far"))
-    measured = _closest(pairs).select("point", F.struct(_distance("lon", "lat", "geometry").alias("distance_m"), "polygon").alias("found"))
+    known = _placed(first.join(corner.drop("polygon", "geometry", "reach"), "cube")).groupBy("point", "lon", "lat").agg(F.min(away).alias("best"))
+
+    left = materialize(known, "first-distances").select("point", "lon", "lat", "best", top)
+    for level in range(levels, 0, -1):
+        near = _bounds(F.col("inner.cube"), _width(level - 1, levels))[0] - F.col("inner.reach")
+        left = opened(left, level).withColumn("near", near).where(_possible()).select("point", "lon", "lat", "best", F.col("inner.cube").alias("cube"))
+
+    pairs = _placed(left.join(corner, "cube")).withColumn("near", away - F.col("reach")).where(_possible())
+    measured = pairs.select("point", F.struct(_distance("lon", "lat", "geometry").alias("distance_m"), "polygon").alias("found"))
     return measured.groupBy("point").agg(F.min("found").alias("found")).select("point", "found.polygon", "found.distance_m")
 
 

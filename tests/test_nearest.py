@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from geolake.operators import nearest
 from geolake.operators.nearest import link_to_nearest
 from geolake.operators.proximity import EARTH_RADIUS_M
 
@@ -72,3 +73,20 @@ def test_holes_versions_and_missing_geometries(spark):
     assert found == {"wall": ("ring", 0), "second": ("parts", 0), "two": ("ring", 0), "null": (None, None), "empty": (None, None), "line": (None, None)}
     assert {r.building_id for r in link_to_nearest(table(places), table([])).collect()} == {None}
     assert link_to_nearest(table([]), table(buildings)).collect() == []
+
+
+def test_points_are_not_shuffled_at_every_level(spark, monkeypatch):
+    steps, store = [], nearest.materialize
+    monkeypatch.setattr(nearest, "materialize", lambda df, name: steps.append(df) or store(df, name))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        points = spark.createDataFrame([(1, 0.0, 0.0), (2, 90.0, 10.0)], "point int, lon double, lat double")
+        polygons = spark.createDataFrame([("a", bytearray(polygon(box(0, 0, 1, 1)))), ("b", bytearray(polygon(box(80, 0, 81, 1))))], "polygon string, geometry binary")
+        found = nearest.nearest_polygons(points, polygons)
+        assert {r.point: r.polygon for r in found.collect()} == {1: "a", 2: "b"}
+        shuffles = [df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") for df in [*steps, found]]
+        assert sum(shuffles) < 12, shuffles
+    finally:
+        spark.conf.set(threshold, before)
