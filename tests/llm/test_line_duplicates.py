@@ -43,6 +43,15 @@ def test_lines_with_a_common_half_are_told_apart_before_their_texts_are_compared
     assert sum(compared) < len(rows)
 
 
+def test_only_wanted_lines_leave_their_documents(documents):
+    # Invented: 400 documents of 50 lines, of which one line each in every tenth is wanted.
+    docs = documents([(i, "\n".join(f"line {k} of {i}" for k in range(50))) for i in range(400)])
+    wanted = documents([(i, None) for i in range(0, 400, 10)]).selectExpr("doc_id", "cast(doc_id % 50 as int) as line")
+    found = {(r.doc_id, r.line): r.text for r in line_duplicates._texts_of_lines(docs.select("doc_id", "text"), wanted).collect()}
+    assert all(found[i, i % 50] == f"line {i % 50} of {i}" for i in range(0, 400, 10))
+    assert len(found) < 400
+
+
 def test_time_grows_with_the_lines_of_a_document(spark, documents, tmp):
     def seconds(lines):
         # Invented lines, each in two documents with one more word in the second.
