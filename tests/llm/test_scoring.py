@@ -1,9 +1,12 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from geolake.llm import language_model
 from geolake.llm.context_tree import ContextTree
 from geolake.llm.language_model import score_texts
 from geolake.llm.quality_classifier import score_quality
@@ -45,6 +48,22 @@ def test_rare_words_are_learned_at_any_corpus_size(documents):
     assert scores[2] > sum(r.base_score for r in scored) - 20 * 41
 
 
+def test_counting_holds_little_besides_its_counts():
+    # Invented: 6 MB of random letters in words of seven.
+    letters = np.random.default_rng(4).integers(97, 123, (600, 10_000), dtype=np.uint8)
+    letters[:, ::8] = 32
+    batch = pa.RecordBatch.from_arrays([pa.array([x.tobytes().decode() for x in letters])], names=["text"])
+    tracemalloc.start()
+    try:
+        positions = sum(int(b["n"].to_numpy().sum()) for b in language_model._counts(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # Every text has 1,250 words, and a byte run for each letter, each space after a word and its end.
+    assert positions == 600 * (1250 + 8750 + 1250 + 1)
+    assert peak < 250e6
+
+
 def test_tree_is_a_distribution_and_learns_contexts():
     text = np.frombuffer(b"abcabcabcabdabcabc" * 20, np.uint8).astype(np.uint64)
     runs, counts = [], []
