@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from geolake.llm import language_model
-from geolake.llm.context_tree import ContextTree
+from geolake.llm.context_tree import ContextTree, refine
 from geolake.llm.language_model import score_texts
 from geolake.llm.quality_classifier import score_quality
 
@@ -48,6 +48,26 @@ def test_rare_words_are_learned_at_any_corpus_size(documents):
     assert scores[2] > sum(r.base_score for r in scored) - 20 * 41
 
 
+def test_byte_runs_seen_once_are_learned_in_a_large_corpus(documents):
+    # Invented: 900,000 letters a to e, and one text with other letters; both held-out words are new.
+    letters = np.random.default_rng(5).choice(list("abcde "), (300, 3000))
+    rows = [*((i, "".join(x)) for i, x in enumerate(letters)), (300, "qzxvkjwpqy"), (1000, "zxvkjwpq"), (1001, "qwzpkxjv")]
+    scores = {r.doc_id: r.score for r in score_texts(documents(rows), F.col("doc_id") < 1000).where("doc_id >= 1000").collect()}
+    assert scores[1000] > scores[1001] + 3
+
+
+def test_longer_contexts_are_distributions():
+    # Invented counts of the 256 bytes after three contexts that share their last bytes.
+    contexts = np.array([int.from_bytes(x) << 8 for x in (b"abcdef", b"xbcdef", b"xycdef")], np.uint64)
+    runs = (contexts[:, None] + np.arange(256, dtype=np.uint64)).reshape(-1)
+    counts = np.zeros(len(runs), np.int64)
+    counts[[97, 98, 256 + 97]] = 1000, 1, 3
+    p = 10 ** refine(runs, counts, np.full(len(runs), -math.log10(256))).reshape(3, 256)
+    assert np.allclose(p.sum(axis=1), 1)
+    assert p[0, 97] > 0.95 and p[0, 98] > p[0, 99]
+    assert p[2, 97] > 0.9
+
+
 def test_counting_holds_little_besides_its_counts():
     # Invented: 6 MB of random letters in words of seven.
     letters = np.random.default_rng(4).integers(97, 123, (600, 10_000), dtype=np.uint8)
